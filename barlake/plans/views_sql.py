@@ -11,20 +11,24 @@ from __future__ import annotations
 TICKER = "AAAAA.XQ"
 
 # Bars of the star, then every per-bar indicator.  c and pc are closes in cents.
-PANEL_CTE = """
+STAR_BARS_CTE = """
 bars AS (
     SELECT f.date, s.ticker, s.company AS company_name, sec.sector_name, f.stock_id,
-           f.open, f.high, f.low, f.close, f.volume,
-           CAST(round(f.close * 100) AS HUGEINT) AS c
+           f.open, f.high, f.low, f.close, f.volume
     FROM fact_prices f
     JOIN dim_stock s ON f.stock_id = s.stock_id
     JOIN dim_sector sec ON s.sector_id = sec.sector_id
+)"""
+
+PANEL_BODY = """
+centbars AS (
+    SELECT *, CAST(round(close * 100) AS HUGEINT) AS c FROM __BARS__
 ),
 lagged AS (
     SELECT *,
            lag(c) OVER (PARTITION BY stock_id ORDER BY date) AS pc,
            lag(close) OVER (PARTITION BY stock_id ORDER BY date) AS prev_close
-    FROM bars
+    FROM centbars
 ),
 win AS (
     SELECT *,
@@ -57,6 +61,15 @@ panel AS (
 """
 
 
+def panel_cte(bars: str = "bars") -> str:
+    """The panel CTEs over a CTE or table `bars` (date, ticker, company_name,
+    sector_name, stock_id, open, high, low, close, volume)."""
+    return PANEL_BODY.replace("__BARS__", bars)
+
+
+PANEL_CTE = STAR_BARS_CTE + "," + panel_cte()
+
+
 def _with_panel(select: str) -> str:
     return f"WITH {PANEL_CTE}\n{select}"
 
