@@ -351,3 +351,11 @@ VIEW_SQL = {
     "anomaly_tickers": ANOMALY_TICKERS_SQL,
     "latest_spikes": LATEST_SPIKES_SQL,
 }
+
+PUBLISH_VIEWS_SQL = f"WITH {PANEL_CTE}\n" + """
+SELECT 'vw_moving_averages' AS view_name, count(*) AS n_rows FROM panel
+UNION ALL SELECT 'vw_daily_returns', count(*) FROM panel
+UNION ALL SELECT 'vw_volatility', count(*) FROM panel
+UNION ALL SELECT 'vw_volume_anomaly', count(*) FROM panel
+UNION ALL SELECT 'vw_sector_performance', count(*) FROM (SELECT DISTINCT date, sector_name FROM panel)
+"""
