@@ -17,10 +17,12 @@ next run.  Pass a processing-time trigger to run continuously.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from decimal import Decimal
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,10 @@ from barlake.plans.warehouse import Load, Warehouse, facts_with_ticker
 from barlake.session import new_work_dir
 from barlake.sources.tables import FACT_PRICES, FEED_ROWS, RAW_BARS, read_table
 
+# The per-stock state function runs in executor Python workers; ship this
+# module's functions by value so workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # ---------------------------------------------------------------- sources
 
 
