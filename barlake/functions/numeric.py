@@ -50,6 +50,28 @@ def round_ratio(num: Column, den: Column, places: int = 0) -> Column:
     return F.when(d != 0, signed.cast("double") / F.lit(float(10 ** places)))
 
 
+def long_div(a: Column, b: Column) -> Column:
+    """Integer division of longs, truncating toward zero; NULL when b is 0."""
+    return F.call_function("div", a, b)
+
+
+def round_ratio_long(num: Column, den: Column) -> Column:
+    """num / den rounded half away from zero to an integer, in long arithmetic.
+
+    For long inputs whose doubled magnitude fits a long, which callers prove
+    from their types (2-place prices below 10^10 give cents below 10^12).
+    Under ANSI mode an overflow fails the query rather than rounding wrongly.
+    NULL when either is NULL or `den` is zero.
+    """
+    mag = long_div(F.abs(num) * F.lit(2) + F.abs(den), F.abs(den) * F.lit(2))
+    return F.when(den != 0, F.when((num < 0) != (den < 0), -mag).otherwise(mag))
+
+
+def cents_long(price: Column) -> Column:
+    """A decimal(12,2) price as a long count of cents (exact: below 10^12)."""
+    return (price * F.lit(100)).cast("long")
+
+
 def half_even_double(x: Column, places: int) -> Column:
     """Round a double to `places` with ties to even on the double: rint(x·10^k)/10^k."""
     scale = float(10 ** places)

@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.functions.numeric import as_int, cents, pct_change, round_ratio, rounded_pct_change
+from barlake.functions.numeric import (as_int, cents_long, pct_change, round_ratio,
+                                      round_ratio_long)
 
 SERIES_KEYS = ("stock_id", "ticker")
 LABEL_COLUMNS = ("date", "ticker", "company_name", "sector_name")
@@ -40,10 +41,12 @@ def with_returns(bars: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     previous close is 0.
     """
     prev = F.lag("close").over(series_window(keys))
+    c, p = cents_long(F.col("close")), cents_long(F.col("prev_close"))
+    # |c - p| < 2·10^12 cents, so (c - p)·10^6 and its double fit a long
     return (bars.withColumn("prev_close", prev)
             .withColumn("r", pct_change(F.col("close"), F.col("prev_close")))
             .withColumn("daily_return_pct",
-                        rounded_pct_change(F.col("close"), F.col("prev_close"), 4)))
+                        round_ratio_long((c - p) * F.lit(1_000_000), p) / F.lit(10_000.0)))
 
 
 def indicator_panel(bars: DataFrame, ma_windows=(20, 50), vol_window: int = 30,
@@ -67,26 +70,25 @@ def indicator_panel(bars: DataFrame, ma_windows=(20, 50), vol_window: int = 30,
     view that needs only the moving averages computes only them.  The result
     also carries open, high, low, stock_id and the unrounded return r.
     """
-    df = with_returns(bars)
+    df = with_returns(bars).withColumn("_c", cents_long(F.col("close")))
     vframe = trailing(volume_window)
     helpers = {}
     for n in sorted(set(ma_windows)):
-        helpers[f"_sum_close_{n}"] = F.sum("close").over(trailing(n))
-        helpers[f"_n_close_{n}"] = F.count("close").over(trailing(n))
-    helpers["_sum_vol"] = F.sum(F.col("volume").cast("decimal(20,0)")).over(vframe)
+        helpers[f"_sum_close_{n}"] = F.sum("_c").over(trailing(n))
+        helpers[f"_n_close_{n}"] = F.count("_c").over(trailing(n))
+    helpers["_sum_vol"] = F.sum("volume").over(vframe)
     helpers["_n_vol"] = F.count("volume").over(vframe)
-    helpers["_std_r"] = F.stddev_samp(F.col("r").cast("double")).over(trailing(vol_window))
+    r_double = (F.col("_c") - cents_long(F.col("prev_close"))).cast("double") * F.lit(100.0) \
+        / cents_long(F.col("prev_close")).cast("double")
+    helpers["_std_r"] = F.stddev_samp(F.when(cents_long(F.col("prev_close")) != 0, r_double)) \
+        .over(trailing(vol_window))
     df = df.withColumns(helpers)
-    vol = as_int(F.col("volume"))
-    total, count = F.col("_sum_vol"), as_int(F.col("_n_vol"))
-    out = {f"ma_{n}": round_ratio(cents(F.col(f"_sum_close_{n}")),
-                                  F.col(f"_n_close_{n}") * F.lit(100), 2)
-           for n in ma_windows}
+    # Window sums of cents stay below n·10^12, so the long rounding cannot overflow.
+    out = {f"ma_{n}": round_ratio_long(F.col(f"_sum_close_{n}"), F.col(f"_n_close_{n}"))
+           / F.lit(100.0) for n in ma_windows}
     out[f"volatility_{vol_window}d"] = F.round(F.col("_std_r"), 4)
-    out[f"avg_volume_{volume_window}d"] = round_ratio(total, count, 0).cast("bigint")
-    out["volume_ratio"] = round_ratio(vol * count, total, 2)
-    out["is_volume_spike"] = F.coalesce(
-        (total > 0) & (vol * count > as_int(total) * F.lit(spike_factor)), F.lit(False))
+    out.update(_volume_columns(F.col("volume"), F.col("_sum_vol"), F.col("_n_vol"),
+                               volume_window, spike_factor))
     df = df.withColumns(out)
     return df.select(
         *LABEL_COLUMNS,
@@ -107,6 +109,30 @@ def indicator_panel(bars: DataFrame, ma_windows=(20, 50), vol_window: int = 30,
     )
 
 
+SAFE_VOLUME = 10 ** 15
+
+
+def _volume_columns(vol, total, count, window: int, factor: int) -> dict:
+    """Mean volume, ratio and spike flag from the window's exact sum and count.
+
+    Volumes up to 10^15 take the long path (v · count · 200 fits a long);
+    larger ones fall back to 38-digit decimals, so the result is exact for
+    every input.  The window sum itself is a long; an overflow fails the
+    query under ANSI mode.
+    """
+    small = vol <= F.lit(SAFE_VOLUME)
+    ratio_long = round_ratio_long(vol * count * F.lit(100), total) / F.lit(100.0)
+    ratio_wide = round_ratio(as_int(vol) * as_int(count), total, 2)
+    spike_long = vol * count > total * F.lit(factor)
+    spike_wide = as_int(vol) * as_int(count) > as_int(total) * F.lit(factor)
+    return {
+        f"avg_volume_{window}d": round_ratio_long(total, count),
+        "volume_ratio": F.when(small, ratio_long).otherwise(ratio_wide),
+        "is_volume_spike": F.coalesce(
+            (total > 0) & F.when(small, spike_long).otherwise(spike_wide), F.lit(False)),
+    }
+
+
 PANEL_COLUMNS = ("date", "ticker", "company_name", "sector_name", "close", "ma_20", "ma_50",
                  "prev_close_price", "daily_return_pct", "volatility_30d", "actual_volume",
                  "avg_volume_20d", "volume_ratio", "is_volume_spike")
