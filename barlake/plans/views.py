@@ -6,7 +6,7 @@ and returns a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.operators import indicators as ind
@@ -73,6 +73,18 @@ def defined_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return vol.join(sectors, "ticker").select("date", "ticker", "sector_name", "volatility_30d")
 
 
+def latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's most recent bar with every indicator: a snapshot per ticker.
+
+    The latest date is a whole-partition max on the same window partitioning
+    as the indicators, so the snapshot costs no extra shuffle.
+    """
+    p = panel(spark, data_dir)
+    last = F.max("date").over(Window.partitionBy(*ind.SERIES_KEYS))
+    return p.withColumn("_last", last).where(F.col("date") == F.col("_last")).select(
+        *ind.PANEL_COLUMNS)
+
+
 VIEW_NAMES = {
     "vw_moving_averages": ind.moving_averages,
     "vw_daily_returns": ind.daily_returns,

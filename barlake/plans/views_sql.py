@@ -313,6 +313,14 @@ SELECT {_ANOM}, CAST(row_number() OVER (ORDER BY date DESC, ticker) AS INTEGER)
 FROM panel WHERE is_volume_spike ORDER BY date DESC, ticker LIMIT 20
 """)
 
+LATEST_INDICATORS_SQL = _with_panel("""
+SELECT date, ticker, company_name, sector_name, close, ma_20, ma_50, prev_close_price,
+       daily_return_pct, volatility_30d, actual_volume, avg_volume_20d, volume_ratio,
+       is_volume_spike
+FROM (SELECT *, max(date) OVER (PARTITION BY stock_id) AS last_date FROM panel)
+WHERE date = last_date
+""")
+
 VIEW_SQL = {
     "star_join": STAR_JOIN_SQL,
     "moving_averages": MOVING_AVERAGES_SQL,
@@ -350,6 +358,7 @@ VIEW_SQL = {
     "anomaly_counts": ANOMALY_COUNTS_SQL,
     "anomaly_tickers": ANOMALY_TICKERS_SQL,
     "latest_spikes": LATEST_SPIKES_SQL,
+    "latest_indicators": LATEST_INDICATORS_SQL,
 }
 
 PUBLISH_VIEWS_SQL = f"WITH {PANEL_CTE}\n" + """

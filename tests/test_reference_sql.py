@@ -51,6 +51,7 @@ JOBS = {
     "anomaly_counts": dashboard.anomaly_counts,
     "anomaly_tickers": dashboard.anomaly_tickers,
     "latest_spikes": dashboard.latest_spikes,
+    "latest_indicators": views.latest_indicators,
     "type_fact_rows": loading.type_fact_rows,
     "new_rows": loading.new_rows,
     "load_warehouse": loading.load_warehouse,
