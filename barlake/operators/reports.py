@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.numeric import half_even_double, int_div, mean_rounded
+from barlake.session import cut_lineage
 
 
 def rank_by(df: DataFrame, *order) -> DataFrame:
@@ -26,14 +27,17 @@ def rank_by(df: DataFrame, *order) -> DataFrame:
 def with_position(df: DataFrame, order: list, name: str) -> DataFrame:
     """Global 1-based row position under `order` without a single-partition window.
 
-    The sort is range-partitioned.  monotonically_increasing_id numbers each
-    sorted partition in order (partition index in the upper bits), per-partition
-    counts (one row per partition) give prefix offsets, and a broadcast join of
-    those offsets turns local numbers into global positions.
+    The sort is range-partitioned and monotonically_increasing_id numbers each
+    sorted partition in order (partition index in the upper bits).  That
+    numbered result is checkpointed to the shared checkpoint folder once, so
+    the per-partition counts (one row per partition) and the final join read
+    the same rows instead of recomputing the upstream plan; a broadcast of the
+    prefix offsets then turns local numbers into global positions.
     """
     ids = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
     ids = (ids.withColumn("_part", F.shiftrightunsigned("_id", 33))
            .withColumn("_local", F.col("_id") - F.shiftleft(F.col("_part"), 33) + 1))
+    ids = cut_lineage(ids)
     counts = ids.groupBy("_part").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

@@ -16,6 +16,7 @@ from barlake.operators import indicators as ind
 from barlake.operators import reports as rep
 from barlake.operators import sectors as sec
 from barlake.plans.views import bars, panel
+from barlake.session import cut_lineage
 from barlake.sources.tables import read_table
 
 DEFAULT_TICKER = "AAAAA.XQ"
@@ -51,7 +52,7 @@ def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     three parts share one read of the joined bars.
     """
     b = bars(spark, data_dir)
-    totals = rep.total_return(b)
+    totals = cut_lineage(rep.total_return(b))
     k = rep.market_kpis(b)
     kpi = k.select(F.explode(F.array(
         F.struct(F.lit("n_stocks").alias("key"), F.col("n_stocks").cast("string").alias("label"),
@@ -206,9 +207,10 @@ def anomaly_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
     section 'kpi' holds the headline figures, 'count' the spike days per
     stock, and 'timeline' every spike bar newest first (the detail table is
-    that timeline filtered by ticker).  The spike set is computed once.
+    that timeline filtered by ticker).  The per-bar anomaly rows are computed
+    once and checkpointed, and every section reads them.
     """
-    spikes = _anomaly(spark, data_dir)
+    spikes = cut_lineage(_anomaly(spark, data_dir))
     k = rep.anomaly_kpis(spikes)
     kpi = k.select(F.explode(F.array(
         F.struct(F.lit("n_days").alias("key"), F.col("n_days").cast("double").alias("value")),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "barlake",
@@ -57,3 +57,18 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder below the shared root for one run."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise `df` once in the shared checkpoint folder and read it from there.
+
+    The folder is the session's `spark.checkpoint.dir`.  Without one the plan
+    is returned as is: still correct, but evaluated again by each consumer.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            return df
+        sc.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
