@@ -145,9 +145,12 @@ def new_rows(typed: DataFrame, stocks: DataFrame, stored_facts: DataFrame) -> Da
     """The rows the load inserts: first storable per key, not already stored.
 
     `stocks` maps every batch ticker to its stock_id (stored or newly seeded).
-    The stored side is limited to the batch's date range (one small aggregate
-    read to the driver) before the anti join, so the filter reaches the
-    Parquet scan and row groups outside the range are skipped.
+    The stored side is cut down before the anti join in two steps: a literal
+    filter on the batch's overall date range (one small aggregate read to the
+    driver) that reaches the Parquet scan, then a join to each batch stock's
+    own date range, so a newly listed stock's long history does not pull in
+    every other stock's stored bars.  The per-stock ranges are one row per
+    stock; adaptive execution broadcasts them when small.
     """
     winners = first_storable_rows(typed).join(stocks.select("ticker", "stock_id"), "ticker")
     span = typed.agg(F.min("bar_date").alias("lo"), F.max("bar_date").alias("hi")).first()
@@ -156,6 +159,11 @@ def new_rows(typed: DataFrame, stocks: DataFrame, stored_facts: DataFrame) -> Da
         stored = stored.where(F.lit(False))
     else:
         stored = stored.where(F.col("bar_date").between(F.lit(span["lo"]), F.lit(span["hi"])))
+    ranges = winners.groupBy("stock_id").agg(F.min("bar_date").alias("_lo"),
+                                             F.max("bar_date").alias("_hi"))
+    stored = (stored.join(ranges, "stock_id")
+              .where(F.col("bar_date").between(F.col("_lo"), F.col("_hi")))
+              .select("stock_id", "bar_date"))
     return winners.join(stored, ["stock_id", "bar_date"], "left_anti")
 
 

@@ -75,13 +75,18 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return df.where(F.col("attempt").isin(attempts))
 
-    def table(self, name: str) -> DataFrame:
-        """The current table: base rows plus committed batches, declared columns only."""
+    def table(self, name: str, committed: dict | None = None) -> DataFrame:
+        """The current table: base rows plus committed batches, declared columns only.
+
+        `committed` (from `committed()`) saves re-reading the log when one
+        caller reads several tables of the same state.
+        """
         cols = [f.name for f in SCHEMAS[name].fields]
+        committed = self.committed() if committed is None else committed
         parts = []
         if self.base_dir:
             parts.append(read_table(self.spark, self.base_dir, name))
-        parts.append(self.batches(name, set(self.committed().values())).select(*cols))
+        parts.append(self.batches(name, set(committed.values())).select(*cols))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -125,9 +130,9 @@ class Load:
         runs = [r.run_date for r in self.raw.select("run_date").distinct().collect()]
         self.pending = sorted(r for r in runs if r not in done)
         self.batch = self.raw.where(F.col("run_date").isin(self.pending))
-        self.dim_sector = wh.table("dim_sector")
-        self.dim_stock = wh.table("dim_stock")
-        self.fact = wh.table("fact_prices")
+        self.dim_sector = wh.table("dim_sector", done)
+        self.dim_stock = wh.table("dim_stock", done)
+        self.fact = wh.table("fact_prices", done)
 
     def seed_dimensions(self) -> None:
         """Append new sector names, then new tickers, each with fresh unique keys."""
@@ -180,14 +185,16 @@ def load_runs(warehouse: Warehouse, raw: DataFrame, company_names: DataFrame) ->
 
 def facts_with_ticker(warehouse: Warehouse) -> DataFrame:
     """Final fact rows whose stock is in the final stock table, with the ticker."""
-    stocks = warehouse.table("dim_stock").select("stock_id", "ticker")
-    return warehouse.table("fact_prices").join(stocks, "stock_id").select(
+    done = warehouse.committed()
+    stocks = warehouse.table("dim_stock", done).select("stock_id", "ticker")
+    return warehouse.table("fact_prices", done).join(stocks, "stock_id").select(
         "ticker", "date", "open", "high", "low", "close", "volume")
 
 
 def table_counts(warehouse: Warehouse) -> DataFrame:
     """Row counts of the three warehouse tables."""
-    parts = [warehouse.table(t).agg(F.count("*").alias("n_rows"))
+    done = warehouse.committed()
+    parts = [warehouse.table(t, done).agg(F.count("*").alias("n_rows"))
              .select(F.lit(t).alias("table_name"), "n_rows") for t in WAREHOUSE_TABLES]
     out = parts[0]
     for p in parts[1:]:
