@@ -227,4 +227,4 @@ def latest(df: DataFrame, k: int, *order) -> DataFrame:
     """
     top = df.orderBy(*order).limit(k)
     w = Window.orderBy(*order)
-    return top.withColumn("rank_no", F.row_number().over(w).cast("int"))
+    return top.withColumn("rank_no", F.row_number().over(w).cast("int")).orderBy("rank_no")

@@ -74,6 +74,7 @@ def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- stock detail
+# Single-stock series come back in date order; sorting one stock's bars is cheap.
 
 def stock_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.stock_options(read_table(spark, data_dir, "dim_stock"))
@@ -81,24 +82,25 @@ def stock_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_moving_averages(spark: SparkSession, data_dir: str,
                            ticker: str = DEFAULT_TICKER) -> DataFrame:
-    return _one(panel(spark, data_dir), ticker).select("date", "close", "ma_20", "ma_50")
+    return (_one(panel(spark, data_dir), ticker).select("date", "close", "ma_20", "ma_50")
+            .orderBy("date"))
 
 
 def ticker_daily_returns(spark: SparkSession, data_dir: str,
                          ticker: str = DEFAULT_TICKER) -> DataFrame:
-    return _one(panel(spark, data_dir), ticker).select("date", "daily_return_pct")
+    return _one(panel(spark, data_dir), ticker).select("date", "daily_return_pct").orderBy("date")
 
 
 def ticker_volatility(spark: SparkSession, data_dir: str,
                       ticker: str = DEFAULT_TICKER) -> DataFrame:
-    return _one(panel(spark, data_dir), ticker).select("date", "volatility_30d")
+    return _one(panel(spark, data_dir), ticker).select("date", "volatility_30d").orderBy("date")
 
 
 def stock_detail_report(spark: SparkSession, data_dir: str,
                         ticker: str = DEFAULT_TICKER) -> DataFrame:
     """The stock page's series in one table: close, both averages, return, volatility."""
     return _one(panel(spark, data_dir), ticker).select(
-        "date", "close", "ma_20", "ma_50", "daily_return_pct", "volatility_30d")
+        "date", "close", "ma_20", "ma_50", "daily_return_pct", "volatility_30d").orderBy("date")
 
 
 def return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
