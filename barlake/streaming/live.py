@@ -21,6 +21,7 @@ import sys
 from collections.abc import Iterator
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
@@ -101,8 +102,62 @@ LIVE_SCHEMA = T.StructType([
 ])
 
 
+def _round_div_array(n: np.ndarray, d: np.ndarray) -> np.ndarray:
+    """Element-wise n / d rounded half away from zero, for int64 arrays with d != 0."""
+    q = (2 * np.abs(n) + np.abs(d)) // (2 * np.abs(d))
+    return np.where((n < 0) != (d < 0), -q, q)
+
+
+def _nullable(values) -> tuple[np.ndarray, np.ndarray]:
+    """Python ints or None → (int64 values with 0 for NULL, mask of present values)."""
+    arr = pd.array(values, dtype="Int64")
+    return arr.to_numpy(dtype="int64", na_value=0), ~np.asarray(arr.isna())
+
+
 def _recompute(dates, closes, volumes, start: int, window: int = 20, factor: int = 2):
-    """Return and volume-spike values of bars start… of one stock's date-ordered series."""
+    """Return and volume-spike columns for bars start… of one stock's date-ordered series.
+
+    Vectorised over the series in exact int64 arithmetic: cents below 10^12
+    keep (c − p)·10^6 and the volume products within range (volumes above
+    10^12 take the exact Python path instead).
+    """
+    c, cm = _nullable(closes)
+    v, vm = _nullable(volumes)
+    if v.max(initial=0) > 10 ** 12:
+        return _recompute_exact(dates, closes, volumes, start, window, factor)
+    n = len(dates)
+    p = np.concatenate([[0], c[:-1]]).astype(np.int64)
+    pm = np.concatenate([[False], cm[:-1]])
+    ok = cm & pm & (p != 0)
+    ret = np.full(n, np.nan)
+    ret[ok] = _round_div_array((c - p)[ok] * 1_000_000, p[ok]) / 10_000
+    csum = np.cumsum(np.where(vm, v, 0))
+    ccnt = np.cumsum(vm.astype(np.int64))
+    total, count = csum.copy(), ccnt.copy()
+    total[window:] -= csum[:-window]
+    count[window:] -= ccnt[:-window]
+    avg = np.zeros(n, dtype=np.int64)
+    has = count > 0
+    avg[has] = _round_div_array(total[has], count[has])
+    ratio = np.full(n, np.nan)
+    rok = vm & (total != 0)
+    ratio[rok] = _round_div_array(v[rok] * count[rok] * 100, total[rok]) / 100
+    spike = vm & (total > 0) & (v * count > factor * total)
+    sl = slice(start, n)
+    return pd.DataFrame({
+        "date": list(dates[sl]),
+        "close": np.where(cm, c / 100, np.nan)[sl],
+        "prev_close_price": np.where(pm, p / 100, np.nan)[sl],
+        "daily_return_pct": ret[sl],
+        "actual_volume": pd.Series(v[sl], dtype="Int64").mask(~vm[sl]),
+        "avg_volume_20d": pd.Series(avg[sl], dtype="Int64").mask(~has[sl]),
+        "volume_ratio": ratio[sl],
+        "is_volume_spike": spike[sl],
+    })
+
+
+def _recompute_exact(dates, closes, volumes, start: int, window: int = 20, factor: int = 2):
+    """The same columns with Python integers, for volumes too large for int64 products."""
     out = []
     for i in range(start, len(dates)):
         c = closes[i]
@@ -119,7 +174,9 @@ def _recompute(dates, closes, volumes, start: int, window: int = 20, factor: int
         spike = bool(v is not None and s > 0 and v * n > factor * s)
         out.append((dates[i], None if c is None else c / 100, None if p is None else p / 100,
                     ret, v, avg, ratio, spike))
-    return out
+    return pd.DataFrame(out, columns=["date", "close", "prev_close_price", "daily_return_pct",
+                                      "actual_volume", "avg_volume_20d", "volume_ratio",
+                                      "is_volume_spike"])
 
 
 def _update_stock(key, batches: Iterator[pd.DataFrame], state: GroupState):
@@ -131,13 +188,16 @@ def _update_stock(key, batches: Iterator[pd.DataFrame], state: GroupState):
         series, ticker, company, sector, version = {}, None, None, None, 0
     first_new = None
     for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            d = row.date.date() if hasattr(row.date, "date") else row.date
+        days = [d.date() if hasattr(d, "date") else d for d in pdf["date"]]
+        cents = [_cents(x) for x in pdf["close"]]
+        vols = [None if pd.isna(x) else int(x) for x in pdf["volume"]]
+        for d, c, v in zip(days, cents, vols):
             if d not in series:
-                series[d] = (_cents(row.close),
-                             None if pd.isna(row.volume) else int(row.volume))
+                series[d] = (c, v)
                 first_new = d if first_new is None or d < first_new else first_new
-            ticker, company, sector = row.ticker, row.company_name, row.sector_name
+        if len(pdf):
+            last = pdf.iloc[-1]
+            ticker, company, sector = last["ticker"], last["company_name"], last["sector_name"]
     if first_new is None:
         return
     dates = sorted(series)
@@ -145,12 +205,12 @@ def _update_stock(key, batches: Iterator[pd.DataFrame], state: GroupState):
     volumes = [series[d][1] for d in dates]
     version += 1
     state.update((dates, closes, volumes, ticker, company, sector, version))
-    start = dates.index(first_new)
-    rows = _recompute(dates, closes, volumes, start)
-    yield pd.DataFrame(
-        [(d, ticker, company, sector, c, p, r, v, a, q, s, version)
-         for d, c, p, r, v, a, q, s in rows],
-        columns=[f.name for f in LIVE_SCHEMA.fields])
+    out = _recompute(np.array(dates, dtype=object), closes, volumes, dates.index(first_new))
+    out.insert(1, "ticker", ticker)
+    out.insert(2, "company_name", company)
+    out.insert(3, "sector_name", sector)
+    out["version"] = version
+    yield out[[f.name for f in LIVE_SCHEMA.fields]]
 
 
 def live_indicators(bars: DataFrame) -> DataFrame:
