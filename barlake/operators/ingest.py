@@ -48,6 +48,36 @@ def normalize_columns(feed: DataFrame) -> DataFrame:
     return feed.select(*cols)
 
 
+def union_feeds(frames: list[DataFrame]) -> DataFrame:
+    """Concatenate feeds by column name, keeping duplicates; missing columns become NULL."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
+def trailing_window(rows: DataFrame, as_of, days: int = 730, date_col: str = "date") -> DataFrame:
+    """Keep as_of − days ≤ date < as_of; `as_of` is a date, a column name or a Column.
+
+    The end is exclusive.  With a literal as_of the filter reaches the scan.
+    """
+    end = F.col(as_of) if isinstance(as_of, str) else (as_of if isinstance(as_of, Column)
+                                                         else F.lit(as_of))
+    day = F.col(date_col)
+    return rows.where((day >= F.date_sub(end, days)) & (day < end))
+
+
+def clean_bars(rows: DataFrame) -> DataFrame:
+    """Cut date_text to its day and round the four prices to 2 places (ties to even).
+
+    NaN prices and volumes become NULL; the volume is otherwise kept as given.
+    """
+    out = rows.withColumn("date", leading_day(F.col("date_text")))
+    prices = {c: half_even_double(nan_to_null(F.col(c)), 2) for c in PRICE_COLUMNS}
+    prices["volume"] = nan_to_null(F.col("volume"))
+    return out.withColumns(prices)
+
+
 def feed_scan(feed: DataFrame, universe: DataFrame) -> DataFrame:
     """Landed rows of requested tickers only, renamed, tagged with the universe sector.
 
@@ -101,12 +131,8 @@ def ingest_feeds(feed: DataFrame, universe: DataFrame, days: int = 730) -> DataF
     as given, NaN becoming NULL.
     """
     rows = _with_download_failed(feed_scan(feed, universe)).where(~F.col("download_failed"))
-    rows = rows.withColumn("date", leading_day(F.col("date_text")))
-    rows = rows.where((F.col("date") >= F.date_sub("run_date", days))
-                      & (F.col("date") < F.col("run_date")))
-    prices = {c: half_even_double(nan_to_null(F.col(c)), 2).alias(c) for c in PRICE_COLUMNS}
-    return rows.select("run_date", "date", "ticker", "sector", *prices.values(),
-                       nan_to_null(F.col("volume")).alias("volume"))
+    rows = trailing_window(clean_bars(rows), "run_date", days)
+    return rows.select("run_date", "date", "ticker", "sector", *PRICE_COLUMNS, "volume")
 
 
 def ingest_summary(batch: DataFrame) -> DataFrame:

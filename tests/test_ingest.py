@@ -89,3 +89,32 @@ def test_normalize_fills_missing_columns(spark):
                                    "run_date date, ticker string, Date string, Close double")
     row = ig.normalize_columns(narrow).collect()[0]
     assert row.close == 1.5 and row.open is None and row.volume is None
+
+
+def test_trailing_window_bounds(spark):
+    rows = spark.createDataFrame([(dt.date(2023, 11, 5),), (dt.date(2025, 11, 4),),
+                                  (dt.date(2025, 11, 5),)], "date date")
+    kept = [r.date for r in ig.trailing_window(rows, dt.date(2025, 11, 5)).collect()]
+    assert sorted(kept) == [dt.date(2023, 11, 5), dt.date(2025, 11, 4)]
+
+
+def test_day_is_cut_not_shifted_in_any_time_zone(spark):
+    rows = spark.createDataFrame([("2025-01-02 00:00:00+05:30",), ("2025-01-02T00:00:00-04:00",)],
+                                 "date_text string")
+    for zone in ("UTC", "Asia/Kolkata", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        days = {r.d for r in rows.select(ig.leading_day(rows.date_text).alias("d")).collect()}
+        assert days == {dt.date(2025, 1, 2)}
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_union_feeds_by_name(spark):
+    a = spark.createDataFrame([(R, "AAA", "2026-06-19", 1.0)],
+                              "run_date date, ticker string, Date string, Close double")
+    b = spark.createDataFrame([(R, "BBB", 2.0, "2026-06-18", 5.0)],
+                              "run_date date, ticker string, Open double, Date string, "
+                              "Dividends double")
+    both = ig.union_feeds([a, b, a])
+    assert both.count() == 3
+    row = ig.normalize_columns(both).where("ticker = 'BBB'").collect()[0]
+    assert (row.open, row.close, row.date_text) == (2.0, None, "2026-06-18")
