@@ -92,10 +92,12 @@ def test_normalize_fills_missing_columns(spark):
 
 
 def test_trailing_window_bounds(spark):
-    rows = spark.createDataFrame([(dt.date(2023, 11, 5),), (dt.date(2025, 11, 4),),
-                                  (dt.date(2025, 11, 5),)], "date date")
-    kept = [r.date for r in ig.trailing_window(rows, dt.date(2025, 11, 5)).collect()]
-    assert sorted(kept) == [dt.date(2023, 11, 5), dt.date(2025, 11, 4)]
+    as_of = dt.date(2025, 11, 5)
+    first = as_of - dt.timedelta(days=730)
+    rows = spark.createDataFrame([(first - dt.timedelta(days=1),), (first,),
+                                  (as_of - dt.timedelta(days=1),), (as_of,)], "date date")
+    kept = [r.date for r in ig.trailing_window(rows, as_of).collect()]
+    assert sorted(kept) == [first, as_of - dt.timedelta(days=1)]
 
 
 def test_day_is_cut_not_shifted_in_any_time_zone(spark):
