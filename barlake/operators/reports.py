@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.functions.numeric import half_even_double, int_div, mean_rounded
+from barlake.functions.numeric import half_even_double, int_div, mean_rounded, round_ratio_long
 from barlake.session import cut_lineage
 
 
@@ -161,6 +161,43 @@ def return_quantiles(returns: DataFrame, key: str = "ticker", accuracy: int = 10
     return agg.select(key, "n", *[F.col("q")[i].alias(nm) for i, nm in enumerate(names)])
 
 
+# ---------------------------------------------------------------- risk
+
+def stock_drawdown(bars: DataFrame, keys=("stock_id", "ticker")) -> DataFrame:
+    """Each stock's maximum drawdown: the deepest fall of its close below the running peak.
+
+    dd = (close − running peak) / running peak × 100 over the stock's non-NULL
+    closes in date order.  max_drawdown_pct is the lowest dd rounded half away
+    from zero to 4 places (0 when the close never falls below its peak);
+    trough_date is the earliest date with that lowest dd and peak_date the day
+    the peak in force at the trough was first reached.  Stocks whose closes are
+    all NULL get NULLs.  The running windows share the indicators'
+    partitioning, and the per-stock aggregate needs no further shuffle.
+    """
+    w = Window.partitionBy(*keys).orderBy("date")
+    c = (F.col("close") * F.lit(100)).cast("long")
+    df = bars.withColumn("_c", c)
+    prior_peak = F.max("_c").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    df = df.withColumn("_new_peak", F.col("_c").isNotNull()
+                       & (prior_peak.isNull() | (F.col("_c") > prior_peak)))
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    df = (df.withColumn("_peak", F.max("_c").over(run))
+          .withColumn("_peak_date", F.last(F.when(F.col("_new_peak"), F.col("date")),
+                                           ignorenulls=True).over(run)))
+    dd_exact = F.try_divide((F.col("_c") - F.col("_peak")) * F.lit(100),
+                            F.col("_peak").cast("decimal(20,0)"))
+    df = df.withColumn("_dd", F.when(F.col("_c").isNotNull(), dd_exact))
+    worst = F.min(F.when(F.col("_dd").isNotNull(),
+                         F.struct(F.col("_dd"), F.col("date"), F.col("_peak_date"),
+                                  F.col("_c"), F.col("_peak"))))
+    agg = df.groupBy(*keys, "sector_name").agg(worst.alias("w"))
+    rounded = round_ratio_long((F.col("w._c") - F.col("w._peak")) * F.lit(1_000_000),
+                               F.col("w._peak")) / F.lit(10_000.0)
+    return agg.select("ticker", "sector_name", rounded.alias("max_drawdown_pct"),
+                      F.col("w._peak_date").alias("peak_date"),
+                      F.col("w.date").alias("trough_date"))
+
+
 # ---------------------------------------------------------------- anomaly page
 
 ANOMALY_COLUMNS = ("date", "ticker", "sector_name", "actual_volume", "avg_volume_20d",

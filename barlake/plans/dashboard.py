@@ -73,6 +73,11 @@ def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.select(*cols).unionByName(sectors.select(*cols)).unionByName(stocks.select(*cols))
 
 
+def stock_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's maximum drawdown with its peak and trough dates."""
+    return rep.stock_drawdown(bars(spark, data_dir))
+
+
 # ---------------------------------------------------------------- stock detail
 # Single-stock series come back in date order; sorting one stock's bars is cheap.
 

@@ -321,6 +321,42 @@ FROM (SELECT *, max(date) OVER (PARTITION BY stock_id) AS last_date FROM panel)
 WHERE date = last_date
 """)
 
+STOCK_DRAWDOWN_SQL = f"WITH {STAR_BARS_CTE}" + """,
+c AS (
+    SELECT ticker, sector_name, stock_id, date, CAST(round(close * 100) AS BIGINT) AS c FROM bars
+),
+peaks AS (
+    SELECT *,
+           max(c) OVER (PARTITION BY stock_id ORDER BY date
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak,
+           max(c) OVER (PARTITION BY stock_id ORDER BY date
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_peak
+    FROM c
+),
+marked AS (
+    SELECT *,
+           last_value(CASE WHEN c IS NOT NULL AND (prior_peak IS NULL OR c > prior_peak)
+                           THEN date END IGNORE NULLS)
+               OVER (PARTITION BY stock_id ORDER BY date
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak_date,
+           CASE WHEN c IS NOT NULL THEN CAST(c - peak AS HUGEINT) * 1000000 END AS n
+    FROM peaks
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY stock_id
+                                 ORDER BY CASE WHEN n IS NULL THEN 1 ELSE 0 END,
+                                          CAST(n AS DOUBLE) / peak, date) AS rn
+    FROM marked
+)
+SELECT ticker, sector_name,
+       CASE WHEN n IS NOT NULL THEN
+            CAST(sign(n) * ((2 * abs(n) + peak) // (2 * peak)) AS DOUBLE) / 10000 END
+           AS max_drawdown_pct,
+       CASE WHEN n IS NOT NULL THEN peak_date END AS peak_date,
+       CASE WHEN n IS NOT NULL THEN date END AS trough_date
+FROM ranked WHERE rn = 1
+"""
+
 VIEW_SQL = {
     "star_join": STAR_JOIN_SQL,
     "moving_averages": MOVING_AVERAGES_SQL,
@@ -359,6 +395,7 @@ VIEW_SQL = {
     "anomaly_tickers": ANOMALY_TICKERS_SQL,
     "latest_spikes": LATEST_SPIKES_SQL,
     "latest_indicators": LATEST_INDICATORS_SQL,
+    "stock_drawdown": STOCK_DRAWDOWN_SQL,
 }
 
 PUBLISH_VIEWS_SQL = f"WITH {PANEL_CTE}\n" + """

@@ -179,3 +179,15 @@ def test_result_independent_of_partitioning(spark, golden):
     base = sorted(ind.indicator_panel(golden).collect())
     shuffled = sorted(ind.indicator_panel(golden.repartition(5).orderBy(F.rand(1))).collect())
     assert base == shuffled
+
+
+def test_stock_drawdown(spark):
+    bars = [("S", f"2024-01-0{i + 1}", c, 1) for i, c in enumerate([10, 12, 9, 11, 6, 13])]
+    bars += [("F", "2024-01-01", 5, 1), ("F", "2024-01-02", 6, 1)]   # never below its peak
+    bars += [("N", "2024-01-01", None, 1)]                            # no close at all
+    rows = {r.ticker: r for r in rep.stock_drawdown(star_join(*star(spark, bars))).collect()}
+    s = rows["S"]
+    assert (s.max_drawdown_pct, s.peak_date.day, s.trough_date.day) == (-50.0, 2, 5)
+    f = rows["F"]
+    assert (f.max_drawdown_pct, f.peak_date.day, f.trough_date.day) == (0.0, 1, 1)
+    assert rows["N"].max_drawdown_pct is None and rows["N"].trough_date is None

@@ -52,6 +52,7 @@ JOBS = {
     "anomaly_tickers": dashboard.anomaly_tickers,
     "latest_spikes": dashboard.latest_spikes,
     "latest_indicators": views.latest_indicators,
+    "stock_drawdown": dashboard.stock_drawdown,
     "type_fact_rows": loading.type_fact_rows,
     "new_rows": loading.new_rows,
     "load_warehouse": loading.load_warehouse,
