@@ -9,7 +9,7 @@ before the run, cuts the day out of the Date text and rounds prices.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.numeric import half_even_double
@@ -89,14 +89,15 @@ def feed_scan(feed: DataFrame, universe: DataFrame) -> DataFrame:
                          "close", "volume")
 
 
-def _with_download_failed(scanned: DataFrame) -> DataFrame:
-    """Flag every row of a download that holds any row without a valid leading day.
+def failed_downloads(scanned: DataFrame) -> DataFrame:
+    """(run_date, ticker) of every download holding a row without a valid leading day.
 
-    A download holds one row per provider day, so its window group is small.
+    A grouped aggregate that combines map-side, so repeated copies of one
+    download are pre-aggregated before the shuffle.
     """
     bad = leading_day(F.col("date_text")).isNull()
-    download = Window.partitionBy("run_date", "ticker")
-    return scanned.withColumn("download_failed", F.max(bad).over(download))
+    return (scanned.groupBy("run_date", "ticker").agg(F.max(bad).alias("failed"))
+            .where(F.col("failed")).select("run_date", "ticker"))
 
 
 def feed_status(feed: DataFrame, universe: DataFrame) -> DataFrame:
@@ -124,13 +125,16 @@ def feed_status(feed: DataFrame, universe: DataFrame) -> DataFrame:
 def ingest_feeds(feed: DataFrame, universe: DataFrame, days: int = 730) -> DataFrame:
     """Each run's raw-bars batch: run_date, date, ticker, sector, open…close, volume.
 
-    Failed downloads are left out whole and the rest of the run goes on.  The
+    Failed downloads are left out whole (a left-anti join against the failed
+    set, which adaptive execution broadcasts when small) and the rest of the
+    run goes on.  The
     day comes from the first ten characters of Date; rows outside
     run_date − days ≤ date < run_date are dropped.  Prices are rounded to 2
     places with ties to even on the double; NaN becomes NULL; volume is kept
     as given, NaN becoming NULL.
     """
-    rows = _with_download_failed(feed_scan(feed, universe)).where(~F.col("download_failed"))
+    scanned = feed_scan(feed, universe)
+    rows = scanned.join(failed_downloads(scanned), ["run_date", "ticker"], "left_anti")
     rows = trailing_window(clean_bars(rows), "run_date", days)
     return rows.select("run_date", "date", "ticker", "sector", *PRICE_COLUMNS, "volume")
 
