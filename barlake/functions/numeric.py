@@ -86,11 +86,6 @@ def pct_change(new: Column, old: Column) -> Column:
     return F.try_divide((new - old) * F.lit(100), old)
 
 
-def rounded_pct_change(new: Column, old: Column, places: int = 4) -> Column:
-    """pct_change rounded half away from zero to `places`, exactly, as a double."""
-    return round_ratio((cents(new) - cents(old)) * F.lit(100), cents(old), places)
-
-
 def mean_rounded(total: Column, count: Column, total_scale: int, places: int) -> Column:
     """Exact mean total / count rounded half away from zero to `places`.
 

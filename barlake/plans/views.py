@@ -83,11 +83,3 @@ def latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     last = F.max("date").over(Window.partitionBy(*ind.SERIES_KEYS))
     return p.withColumn("_last", last).where(F.col("date") == F.col("_last")).select(
         *ind.PANEL_COLUMNS)
-
-
-VIEW_NAMES = {
-    "vw_moving_averages": ind.moving_averages,
-    "vw_daily_returns": ind.daily_returns,
-    "vw_volatility": ind.rolling_volatility,
-    "vw_volume_anomaly": ind.volume_anomaly,
-}

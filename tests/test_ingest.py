@@ -120,3 +120,21 @@ def test_union_feeds_by_name(spark):
     assert both.count() == 3
     row = ig.normalize_columns(both).where("ticker = 'BBB'").collect()[0]
     assert (row.open, row.close, row.date_text) == (2.0, None, "2026-06-18")
+
+
+def test_landed_folders_read_as_one_feed(spark, scratch_dir):
+    # Made-up downloads landed as <root>/run_date=…/ticker=…/ files of different shape.
+    root = f"{scratch_dir}/landed"
+    spark.createDataFrame([("2026-06-19", 1.0, 1.0, 1.0, 1.5, 10.0, 0.0)],
+                          "Date string, Open double, High double, Low double, Close double, "
+                          "Volume double, Dividends double") \
+        .write.parquet(f"{root}/run_date=2026-06-22/ticker=AAA")
+    spark.createDataFrame([("2026-06-19 00:00:00", 2.0, 2.0, 2.0, 2.5, 20.0)],
+                          "Date string, Open double, High double, Low double, Close double, "
+                          "Volume double") \
+        .write.parquet(f"{root}/run_date=2026-06-22/ticker=BBB")
+    from barlake.sources.files import read_feed_folders
+    feed = read_feed_folders(spark, root)
+    rows = {r.ticker: r for r in ig.feed_scan(feed, _universe(spark)).collect()}
+    assert set(rows) == {"AAA", "BBB"} and rows["BBB"].close == 2.5
+    assert rows["AAA"].run_date == R
