@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from barlake.sources.tables import SCHEMAS, table_path
 
-# round(n / d) half away from zero, divided by scale; n and d are integer decimals
+# round(n / d) half away from zero, divided by scale; n and d are integers
 _RATIO = ("CASE WHEN ({d}) <> 0 THEN CAST(CASE WHEN (({n}) < 0) <> (({d}) < 0) "
           "THEN -((2 * abs({n}) + abs({d})) div (2 * abs({d}))) "
           "ELSE (2 * abs({n}) + abs({d})) div (2 * abs({d})) END AS DOUBLE) / {scale} END")
@@ -30,26 +30,26 @@ def _ratio(n: str, d: str, scale: int) -> str:
 
 _W = "PARTITION BY stock_id, ticker ORDER BY date"
 
+# Prices are decimal(12,2): cents stay below 10^12, so window sums of cents and
+# (c - pc) * 10^6 fit a bigint.  Volumes above 10^15 take 38-digit decimals.
 _PANEL = f"""
 WITH bars AS (
     SELECT f.date, s.ticker, s.company AS company_name, sec.sector_name, f.stock_id,
-           f.open, f.high, f.low, f.close, f.volume
+           f.open, f.high, f.low, f.close, f.volume,
+           CAST(f.close * 100 AS BIGINT) AS c
     FROM fact_prices f
     JOIN dim_stock s ON f.stock_id = s.stock_id
     JOIN dim_sector sec ON s.sector_id = sec.sector_id
 ),
 lagged AS (
-    SELECT *, lag(close) OVER ({_W}) AS prev_close FROM bars
+    SELECT *, lag(close) OVER ({_W}) AS prev_close, lag(c) OVER ({_W}) AS pc FROM bars
 ),
 win AS (
     SELECT *,
            try_divide((close - prev_close) * 100, prev_close) AS r,
-           CAST(close * 100 AS DECIMAL(38,0)) AS c,
-           CAST(prev_close * 100 AS DECIMAL(38,0)) AS pc,
-           CAST(sum(close) OVER w20 * 100 AS DECIMAL(38,0)) AS s20, count(close) OVER w20 AS n20,
-           CAST(sum(close) OVER w50 * 100 AS DECIMAL(38,0)) AS s50, count(close) OVER w50 AS n50,
-           CAST(sum(CAST(volume AS DECIMAL(20,0))) OVER w20 AS DECIMAL(38,0)) AS sv,
-           CAST(count(volume) OVER w20 AS DECIMAL(38,0)) AS nv
+           sum(c) OVER w20 AS s20, count(c) OVER w20 AS n20,
+           sum(c) OVER w50 AS s50, count(c) OVER w50 AS n50,
+           sum(volume) OVER w20 AS sv, count(volume) OVER w20 AS nv
     FROM lagged
     WINDOW w20 AS ({_W} ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
            w50 AS ({_W} ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
@@ -60,11 +60,17 @@ panel AS (
            {_ratio("s50", "n50", 100)} AS ma_50,
            CAST(prev_close AS DOUBLE) AS prev_close_price,
            {_ratio("(c - pc) * 1000000", "pc", 10000)} AS daily_return_pct,
-           round(stddev_samp(CAST(r AS DOUBLE)) OVER ({_W} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW), 4)
-               AS volatility_30d,
+           round(stddev_samp(CASE WHEN pc <> 0 THEN CAST(c - pc AS DOUBLE) * 100 / pc END)
+                 OVER ({_W} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW), 4) AS volatility_30d,
            CAST({_ratio("sv", "nv", 1)} AS BIGINT) AS avg_volume_20d,
-           {_ratio("CAST(volume AS DECIMAL(38,0)) * nv * 100", "sv", 100)} AS volume_ratio,
-           coalesce(sv > 0 AND CAST(volume AS DECIMAL(38,0)) * nv > sv * 2, false) AS is_volume_spike
+           CASE WHEN volume <= 1000000000000000
+                THEN {_ratio("volume * nv * 100", "sv", 100)}
+                ELSE {_ratio("CAST(volume AS DECIMAL(38,0)) * nv * 100",
+                             "CAST(sv AS DECIMAL(38,0))", 100)} END AS volume_ratio,
+           coalesce(sv > 0 AND CASE WHEN volume <= 1000000000000000 THEN volume * nv > sv * 2
+                                    ELSE CAST(volume AS DECIMAL(38,0)) * nv
+                                         > CAST(sv AS DECIMAL(38,0)) * 2 END,
+                    false) AS is_volume_spike
     FROM win
 )
 """
