@@ -37,9 +37,13 @@ LOG_SCHEMA = T.StructType([
     T.StructField("n_attempted", T.LongType()),
     T.StructField("n_inserted", T.LongType()),
     T.StructField("n_skipped", T.LongType()),
+    T.StructField("next_sector_id", T.LongType()),
+    T.StructField("next_stock_id", T.LongType()),
     T.StructField("attempt", T.StringType()),
 ])
 
+REPORT_COLUMNS = ("run_date", "n_read", "n_rejected", "n_attempted", "n_inserted", "n_skipped")
+
 BATCH_FIELDS = [T.StructField("load_run", T.StringType()), T.StructField("attempt", T.StringType())]
 
 
@@ -59,6 +63,12 @@ class Warehouse:
         except AnalysisException:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
+    def key_marks(self) -> tuple[int | None, int | None]:
+        """The next free sector and stock keys recorded by committed loads (None if none)."""
+        row = self.log().agg(F.max("next_sector_id").alias("s"),
+                             F.max("next_stock_id").alias("k")).first()
+        return (row["s"], row["k"]) if row else (None, None)
+
     def committed(self) -> dict:
         """run_date → attempt id of every committed run (one row per run, read to the driver)."""
         return {r.run_date: r.attempt for r in self.log().select("run_date", "attempt").collect()}
@@ -133,18 +143,32 @@ class Load:
         self.dim_sector = wh.table("dim_sector", done)
         self.dim_stock = wh.table("dim_stock", done)
         self.fact = wh.table("fact_prices", done)
+        self.sector_base, self.stock_base = wh.key_marks() if done else (None, None)
+
+    def _base(self, value: int) -> DataFrame:
+        return self.warehouse.spark.createDataFrame([(value,)], "_base long")
 
     def seed_dimensions(self) -> None:
-        """Append new sector names, then new tickers, each with fresh unique keys."""
+        """Append new sector names, then new tickers, each with fresh unique keys.
+
+        New keys start above every key in use.  The first load of a warehouse
+        finds that mark by scanning the stored keys (the facts included, as
+        orphan bars may use keys no stock has); every commit records the next
+        free keys, so later loads read them from the log instead.
+        """
         wh, a = self.warehouse, self.attempt
-        sector_base = ld.next_key_base((self.dim_sector, "sector_id"),
-                                       (self.dim_stock, "sector_id"))
-        wh.append("dim_sector", ld.new_sectors(self.batch, self.dim_sector, sector_base), a)
+        if self.sector_base is None:
+            self.sector_base = ld.next_key_base((self.dim_sector, "sector_id"),
+                                                (self.dim_stock, "sector_id")).first()["_base"]
+        wh.append("dim_sector", ld.new_sectors(self.batch, self.dim_sector,
+                                               self._base(self.sector_base)), a)
         all_sectors = self.dim_sector.unionByName(
             wh.batches("dim_sector", [a]).select("sector_id", "sector_name"))
-        stock_base = ld.next_key_base((self.dim_stock, "stock_id"), (self.fact, "stock_id"))
+        if self.stock_base is None:
+            self.stock_base = ld.next_key_base((self.dim_stock, "stock_id"),
+                                               (self.fact, "stock_id")).first()["_base"]
         stocks = ld.new_stocks(self.batch, self.company_names, self.dim_stock, all_sectors,
-                               stock_base)
+                               self._base(self.stock_base))
         wh.append("dim_stock", stocks, a)
 
     def insert_facts(self) -> None:
@@ -164,14 +188,24 @@ class Load:
         return ld.load_counts(ld.type_fact_rows(self.batch), inserted)
 
     def commit(self) -> None:
-        self.warehouse.commit(self.report(), self.attempt)
+        """Write the log rows, with the next free keys after this attempt's new rows."""
+        wh, a = self.warehouse, self.attempt
+        new_sector = wh.batches("dim_sector", [a]).agg(F.max("sector_id")).first()[0]
+        new_stock = wh.batches("dim_stock", [a]).agg(F.max("stock_id")).first()[0]
+        next_sector = max(self.sector_base, new_sector + 1 if new_sector is not None else 0)
+        next_stock = max(self.stock_base, new_stock + 1 if new_stock is not None else 0)
+        report = self.report().select(*REPORT_COLUMNS,
+                                      F.lit(next_sector).cast("bigint").alias("next_sector_id"),
+                                      F.lit(next_stock).cast("bigint").alias("next_stock_id"))
+        wh.commit(report, a)
 
     def run(self) -> DataFrame:
         if self.pending:
             self.seed_dimensions()
             self.insert_facts()
             self.commit()
-        return self.warehouse.log().where(F.col("attempt") == F.lit(self.attempt)).drop("attempt")
+        return (self.warehouse.log().where(F.col("attempt") == F.lit(self.attempt))
+                .select(*REPORT_COLUMNS))
 
 
 def load_runs(warehouse: Warehouse, raw: DataFrame, company_names: DataFrame) -> DataFrame:

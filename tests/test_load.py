@@ -112,8 +112,10 @@ def test_stopped_attempt_is_invisible_and_restart_completes(spark, base, names,
     assert wh.table("dim_stock").where("ticker = 'aaa'").count() == 0
     assert sorted(resume_load(wh, _batch(spark), names).collect()) == expected
     assert sorted(resume_load(wh, _batch(spark), names).collect()) == expected
-    stocks = [r.ticker for r in wh.table("dim_stock").collect()]
-    assert len(stocks) == len(set(stocks))
+    stocks = wh.table("dim_stock").collect()
+    assert len({r.ticker for r in stocks}) == len(stocks)
+    ids = [r.stock_id for r in stocks]          # second load took its keys from the log
+    assert len(set(ids)) == len(ids) and 7 not in ids
 
 
 def test_split_input_gives_same_rows(spark, base, names, scratch_dir):
