@@ -198,6 +198,31 @@ def stock_drawdown(bars: DataFrame, keys=("stock_id", "ticker")) -> DataFrame:
                       F.col("w.date").alias("trough_date"))
 
 
+def sector_drawdown(avg_close: DataFrame) -> DataFrame:
+    """Each sector's maximum drawdown of its price-weighted mean close.
+
+    Over the sector's days in date order (days without a mean close skipped),
+    dd = (value / running peak − 1) × 100 on the unrounded means;
+    max_drawdown_pct is the lowest dd rounded to 4 places, with the trough's
+    date and the date its peak was first reached.  The input has one row per
+    (sector, day), so each sector's window holds at most one row per day.
+    """
+    w = Window.partitionBy("sector_name").orderBy("date")
+    v = avg_close.where(F.col("avg_close").isNotNull())
+    prior = F.max("avg_close").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    v = (v.withColumn("_new_peak", prior.isNull() | (F.col("avg_close") > prior))
+         .withColumn("_peak", F.max("avg_close").over(run))
+         .withColumn("_peak_date", F.last(F.when(F.col("_new_peak"), F.col("date")),
+                                          ignorenulls=True).over(run))
+         .withColumn("_dd", (F.col("avg_close") / F.col("_peak") - F.lit(1.0)) * F.lit(100.0)))
+    worst = v.groupBy("sector_name").agg(
+        F.min(F.struct("_dd", "date", "_peak_date")).alias("w"))
+    return worst.select("sector_name", F.round(F.col("w._dd"), 4).alias("max_drawdown_pct"),
+                        F.col("w._peak_date").alias("peak_date"),
+                        F.col("w.date").alias("trough_date"))
+
+
 # ---------------------------------------------------------------- anomaly page
 
 ANOMALY_COLUMNS = ("date", "ticker", "sector_name", "actual_volume", "avg_volume_20d",

@@ -164,6 +164,11 @@ def sector_compare_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "sector_name", "date", "avg_close", "normalized", "avg_annualised_volatility")
 
 
+def sector_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sector's maximum drawdown of its price-weighted index, with its dates."""
+    return rep.sector_drawdown(sec.sector_avg_close(bars(spark, data_dir)))
+
+
 def latest_sector_performance(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
     rows = sec.sector_performance(bars(spark, data_dir))
     return rep.latest(rows, k, F.desc("date"), F.asc("sector_name"))

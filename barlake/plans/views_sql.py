@@ -357,6 +357,30 @@ SELECT ticker, sector_name,
 FROM ranked WHERE rn = 1
 """
 
+SECTOR_DRAWDOWN_SQL = f"WITH {PANEL_CTE}," + """
+daily AS (
+    SELECT sector_name, date, avg(close) AS v FROM panel GROUP BY sector_name, date
+), runs AS (
+    SELECT *,
+           max(v) OVER (PARTITION BY sector_name ORDER BY date
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak,
+           max(v) OVER (PARTITION BY sector_name ORDER BY date
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_peak
+    FROM daily WHERE v IS NOT NULL
+), marked AS (
+    SELECT *,
+           last_value(CASE WHEN prior_peak IS NULL OR v > prior_peak THEN date END IGNORE NULLS)
+               OVER (PARTITION BY sector_name ORDER BY date
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak_date,
+           (v / peak - 1) * 100 AS dd
+    FROM runs
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY sector_name ORDER BY dd, date) AS rn FROM marked
+)
+SELECT sector_name, round(dd, 4) AS max_drawdown_pct, peak_date, date AS trough_date
+FROM ranked WHERE rn = 1
+"""
+
 VIEW_SQL = {
     "star_join": STAR_JOIN_SQL,
     "moving_averages": MOVING_AVERAGES_SQL,
@@ -396,6 +420,7 @@ VIEW_SQL = {
     "latest_spikes": LATEST_SPIKES_SQL,
     "latest_indicators": LATEST_INDICATORS_SQL,
     "stock_drawdown": STOCK_DRAWDOWN_SQL,
+    "sector_drawdown": SECTOR_DRAWDOWN_SQL,
 }
 
 PUBLISH_VIEWS_SQL = f"WITH {PANEL_CTE}\n" + """

@@ -191,3 +191,17 @@ def test_stock_drawdown(spark):
     f = rows["F"]
     assert (f.max_drawdown_pct, f.peak_date.day, f.trough_date.day) == (0.0, 1, 1)
     assert rows["N"].max_drawdown_pct is None and rows["N"].trough_date is None
+
+
+def test_sector_drawdown(spark):
+    bars = [("A", "2024-01-01", 10, 1), ("B", "2024-01-01", 30, 1),
+            ("A", "2024-01-02", 11, 1), ("A", "2024-01-03", 12, 1),
+            ("B", "2024-01-03", 33, 1)]
+    row = rep.sector_drawdown(sec.sector_avg_close(star_join(*star(spark, bars)))).collect()[0]
+    # means 20, 11, 22.5: the member missing on day 2 makes the index fall 45 %
+    assert (row.max_drawdown_pct, row.peak_date.day, row.trough_date.day) == (-45.0, 1, 2)
+
+
+def test_sector_drawdown_never_below_peak(spark, golden):
+    row = rep.sector_drawdown(sec.sector_avg_close(golden)).collect()[0]
+    assert (row.max_drawdown_pct, row.peak_date.day, row.trough_date.day) == (0.0, 2, 2)

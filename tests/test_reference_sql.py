@@ -53,6 +53,7 @@ JOBS = {
     "latest_spikes": dashboard.latest_spikes,
     "latest_indicators": views.latest_indicators,
     "stock_drawdown": dashboard.stock_drawdown,
+    "sector_drawdown": dashboard.sector_drawdown,
     "type_fact_rows": loading.type_fact_rows,
     "new_rows": loading.new_rows,
     "load_warehouse": loading.load_warehouse,
