@@ -72,3 +72,22 @@ def sector_volatility(volatility: DataFrame, periods: int = 252) -> DataFrame:
     return agg.select("sector_name",
                       F.round(mean * F.sqrt(F.lit(float(periods))), 4)
                       .alias("avg_annualised_volatility"))
+
+
+def sector_correlation(panel: DataFrame, n: int = 30, keys=("stock_id", "ticker")) -> DataFrame:
+    """n-bar correlation of each stock's daily return with its sector's mean return.
+
+    The sector's mean return of a day is the equal-weighted mean of its
+    stocks' unrounded returns (the stock itself included).  The correlation
+    pairs the stock's return with that mean over the current and up to n − 1
+    earlier bars with both values, rounded to 4 places; NULL with fewer than
+    two pairs or no variation.  The bars are computed once: the day's mean is
+    a window over (sector, day), whose group holds one row per stock of the
+    sector that day, and the correlation a trailing window per stock.
+    """
+    r = panel.select(*keys, "date", "sector_name", F.col("r").cast("double").alias("_r"))
+    r = r.withColumn("_m", F.avg("_r").over(Window.partitionBy("sector_name", "date")))
+    frame = (Window.partitionBy(*keys).orderBy("date")
+             .rowsBetween(-(n - 1), Window.currentRow))
+    return r.select("date", "ticker", "sector_name",
+                    F.round(F.corr("_r", "_m").over(frame), 4).alias(f"return_corr_{n}d"))

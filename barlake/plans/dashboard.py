@@ -169,6 +169,11 @@ def sector_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.sector_drawdown(sec.sector_avg_close(bars(spark, data_dir)))
 
 
+def sector_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """30-bar correlation of each stock's daily return with its sector's mean return."""
+    return sec.sector_correlation(panel(spark, data_dir))
+
+
 def latest_sector_performance(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
     rows = sec.sector_performance(bars(spark, data_dir))
     return rep.latest(rows, k, F.desc("date"), F.asc("sector_name"))

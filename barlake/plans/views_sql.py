@@ -381,6 +381,17 @@ SELECT sector_name, round(dd, 4) AS max_drawdown_pct, peak_date, date AS trough_
 FROM ranked WHERE rn = 1
 """
 
+SECTOR_CORRELATION_SQL = f"WITH {PANEL_CTE}," + """
+means AS (
+    SELECT sector_name, date, avg(r) AS m FROM panel GROUP BY sector_name, date
+)
+SELECT p.date, p.ticker, p.sector_name,
+       round(corr(p.r, m.m) OVER (PARTITION BY p.stock_id ORDER BY p.date
+                                  ROWS BETWEEN 29 PRECEDING AND CURRENT ROW), 4)
+           AS return_corr_30d
+FROM panel p JOIN means m ON p.sector_name = m.sector_name AND p.date = m.date
+"""
+
 VIEW_SQL = {
     "star_join": STAR_JOIN_SQL,
     "moving_averages": MOVING_AVERAGES_SQL,
@@ -421,6 +432,7 @@ VIEW_SQL = {
     "latest_indicators": LATEST_INDICATORS_SQL,
     "stock_drawdown": STOCK_DRAWDOWN_SQL,
     "sector_drawdown": SECTOR_DRAWDOWN_SQL,
+    "sector_correlation": SECTOR_CORRELATION_SQL,
 }
 
 PUBLISH_VIEWS_SQL = f"WITH {PANEL_CTE}\n" + """

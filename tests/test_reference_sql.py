@@ -54,6 +54,7 @@ JOBS = {
     "latest_indicators": views.latest_indicators,
     "stock_drawdown": dashboard.stock_drawdown,
     "sector_drawdown": dashboard.sector_drawdown,
+    "sector_correlation": dashboard.sector_correlation,
     "type_fact_rows": loading.type_fact_rows,
     "new_rows": loading.new_rows,
     "load_warehouse": loading.load_warehouse,
@@ -86,7 +87,7 @@ SQL["stream_load_prices"] = live_sql.STREAM_LOAD_PRICES_SQL
 # Values that sit within 1e-9 of a rounding boundary may differ by one unit
 # in the last place (a standard deviation and a mean of unrounded returns).
 LOOSE = {"volatility_30d": 1.01e-4, "avg_daily_return_pct": 1.01e-4,
-         "avg_annualised_volatility": 1.01e-4}
+         "avg_annualised_volatility": 1.01e-4, "return_corr_30d": 1.01e-4}
 
 DATASETS = ("odd", "sf0.001")
 
