@@ -281,6 +281,25 @@ def anomaly_detail(anomaly: DataFrame, ticker: str | None = None,
     return rank_by(rows.select(*ANOMALY_COLUMNS), *order)
 
 
+def spike_streaks(panel: DataFrame, keys=("stock_id", "ticker")) -> DataFrame:
+    """Runs of consecutive volume-spike bars of each stock, with their span and size.
+
+    Consecutive means adjacent bars of the stock, however far apart in days.
+    A running count of non-spike bars labels each run (it stays constant
+    along a run), so one window on the indicators' own partitioning and a
+    grouped aggregate on the same keys find every run without another shuffle.
+    """
+    w = (Window.partitionBy(*keys).orderBy("date")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    runs = panel.withColumn("_run", F.sum(F.when(~F.col("is_volume_spike"), 1).otherwise(0))
+                            .over(w))
+    spikes = runs.where(F.col("is_volume_spike"))
+    return (spikes.groupBy(*keys, "sector_name", "_run")
+            .agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"),
+                 F.count("*").alias("n_bars"), F.max("volume_ratio").alias("max_ratio"))
+            .select("ticker", "sector_name", "start_date", "end_date", "n_bars", "max_ratio"))
+
+
 def latest(df: DataFrame, k: int, *order) -> DataFrame:
     """The first k rows under `order` (a top-k report), with rank_no.
 

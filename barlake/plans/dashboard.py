@@ -214,6 +214,11 @@ def anomaly_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.anomaly_tickers(_anomaly(spark, data_dir))
 
 
+def volume_spike_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive spike bars per stock: start, end, length and peak ratio."""
+    return rep.spike_streaks(panel(spark, data_dir))
+
+
 def latest_spikes(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     rows = _anomaly(spark, data_dir).where(F.col("is_volume_spike")).select(*rep.ANOMALY_COLUMNS)
     return rep.latest(rows, k, F.desc("date"), F.asc("ticker"))

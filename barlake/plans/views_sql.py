@@ -392,6 +392,19 @@ SELECT p.date, p.ticker, p.sector_name,
 FROM panel p JOIN means m ON p.sector_name = m.sector_name AND p.date = m.date
 """
 
+VOLUME_SPIKE_STREAKS_SQL = f"WITH {PANEL_CTE}," + """
+runs AS (
+    SELECT *, sum(CASE WHEN is_volume_spike THEN 0 ELSE 1 END)
+                  OVER (PARTITION BY stock_id ORDER BY date
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+    FROM panel
+)
+SELECT ticker, sector_name, min(date) AS start_date, max(date) AS end_date,
+       count(*) AS n_bars, max(volume_ratio) AS max_ratio
+FROM runs WHERE is_volume_spike
+GROUP BY stock_id, ticker, sector_name, run
+"""
+
 VIEW_SQL = {
     "star_join": STAR_JOIN_SQL,
     "moving_averages": MOVING_AVERAGES_SQL,
@@ -433,6 +446,7 @@ VIEW_SQL = {
     "stock_drawdown": STOCK_DRAWDOWN_SQL,
     "sector_drawdown": SECTOR_DRAWDOWN_SQL,
     "sector_correlation": SECTOR_CORRELATION_SQL,
+    "volume_spike_streaks": VOLUME_SPIKE_STREAKS_SQL,
 }
 
 PUBLISH_VIEWS_SQL = f"WITH {PANEL_CTE}\n" + """

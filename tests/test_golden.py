@@ -205,3 +205,15 @@ def test_sector_drawdown(spark):
 def test_sector_drawdown_never_below_peak(spark, golden):
     row = rep.sector_drawdown(sec.sector_avg_close(golden)).collect()[0]
     assert (row.max_drawdown_pct, row.peak_date.day, row.trough_date.day) == (0.0, 2, 2)
+
+
+def test_spike_streaks(spark):
+    vols = [100, 100, 1000, 2000, 100, 100, 5000, 100]
+    closes = [1.0] * len(vols)
+    rows = _series(spark, closes, volumes=vols)
+    spikes = [r.is_volume_spike for r in rows]
+    assert spikes == [False, False, True, True, False, False, True, False]
+    panel = ind.indicator_panel(star_join(*star(spark, [("S", r.date.isoformat(), 1.0, v)
+                                                        for r, v in zip(rows, vols)])))
+    streaks = sorted((r.n_bars, r.start_date.day) for r in rep.spike_streaks(panel).collect())
+    assert streaks == [(1, 7), (2, 3)]

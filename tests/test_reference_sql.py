@@ -55,6 +55,7 @@ JOBS = {
     "stock_drawdown": dashboard.stock_drawdown,
     "sector_drawdown": dashboard.sector_drawdown,
     "sector_correlation": dashboard.sector_correlation,
+    "volume_spike_streaks": dashboard.volume_spike_streaks,
     "type_fact_rows": loading.type_fact_rows,
     "new_rows": loading.new_rows,
     "load_warehouse": loading.load_warehouse,
