@@ -95,3 +95,20 @@ def mean_rounded(total: Column, count: Column, total_scale: int, places: int) ->
     num = as_int(total * F.lit(10 ** total_scale).cast(WIDE))
     den = as_int(count) * F.lit(10 ** total_scale).cast(WIDE)
     return round_ratio(num, den, places)
+
+
+def weekdays_between(start: Column, end: Column) -> Column:
+    """Number of Monday-to-Friday days in [start, end]; 0 when end < start.
+
+    Closed form: 5 per whole week of the span plus the weekdays among the
+    remaining r days, which start on start's weekday d (0 = Monday); of
+    those r days, Saturday falls among them when (5 − d) mod 7 < r and
+    Sunday when (6 − d) mod 7 < r.
+    """
+    n = F.datediff(end, start) + 1
+    r = F.pmod(n, F.lit(7))
+    d = F.weekday(start)
+    weekend = (F.when(F.pmod(F.lit(5) - d, F.lit(7)) < r, 1).otherwise(0)
+               + F.when(F.pmod(F.lit(6) - d, F.lit(7)) < r, 1).otherwise(0))
+    count = F.floor(n / 7).cast("long") * 5 + r - weekend
+    return F.when(n > 0, count).otherwise(F.lit(0)).cast("long")

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.functions.numeric import half_even_double, int_div, mean_rounded, round_ratio_long
+from barlake.functions.numeric import (half_even_double, int_div, mean_rounded,
+                                      round_ratio_long, weekdays_between)
 from barlake.session import cut_lineage
 
 
@@ -300,6 +301,25 @@ def spike_streaks(panel: DataFrame, keys=("stock_id", "ticker")) -> DataFrame:
             .select("ticker", "sector_name", "start_date", "end_date", "n_bars", "max_ratio"))
 
 
+def bar_gaps(bars: DataFrame, keys=("stock_id", "ticker")) -> DataFrame:
+    """Stretches of missing weekday bars between a stock's consecutive stored bars.
+
+    For each pair of adjacent bars (after_date, before_date) of a stock,
+    missing_weekdays counts the Monday-to-Friday days strictly between them
+    (exchange holidays are not known, so they count as missing).  Only pairs
+    with at least one missing weekday are returned.  The previous bar is a lag
+    on the indicators' own partitioning, so no extra shuffle is needed.
+    """
+    w = Window.partitionBy(*keys).orderBy("date")
+    pairs = bars.select(*keys, "sector_name", F.col("date").alias("before_date"),
+                        F.lag("date").over(w).alias("after_date"))
+    missing = weekdays_between(F.date_add("after_date", 1), F.date_sub("before_date", 1))
+    return (pairs.where(F.col("after_date").isNotNull())
+            .withColumn("missing_weekdays", missing)
+            .where(F.col("missing_weekdays") > 0)
+            .select("ticker", "sector_name", "after_date", "before_date", "missing_weekdays"))
+
+
 def latest(df: DataFrame, k: int, *order) -> DataFrame:
     """The first k rows under `order` (a top-k report), with rank_no.
 

@@ -78,6 +78,11 @@ def stock_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.stock_drawdown(bars(spark, data_dir))
 
 
+def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of missing weekday bars of each stock between its stored bars."""
+    return rep.bar_gaps(bars(spark, data_dir))
+
+
 # ---------------------------------------------------------------- stock detail
 # Single-stock series come back in date order; sorting one stock's bars is cheap.
 

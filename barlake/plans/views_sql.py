@@ -405,6 +405,23 @@ FROM runs WHERE is_volume_spike
 GROUP BY stock_id, ticker, sector_name, run
 """
 
+BAR_GAPS_SQL = f"WITH {STAR_BARS_CTE}," + """
+pairs AS (
+    SELECT ticker, sector_name, stock_id, date AS before_date,
+           lag(date) OVER (PARTITION BY stock_id ORDER BY date) AS after_date
+    FROM bars
+),
+counted AS (
+    SELECT p.ticker, p.sector_name, p.after_date, p.before_date,
+           (SELECT count(*) FROM generate_series(p.after_date + 1, p.before_date - 1,
+                                                 INTERVAL 1 DAY) g(d)
+            WHERE isodow(g.d) <= 5) AS missing_weekdays
+    FROM pairs p WHERE p.after_date IS NOT NULL
+)
+SELECT ticker, sector_name, after_date, before_date, missing_weekdays
+FROM counted WHERE missing_weekdays > 0
+"""
+
 VIEW_SQL = {
     "star_join": STAR_JOIN_SQL,
     "moving_averages": MOVING_AVERAGES_SQL,
@@ -447,6 +464,7 @@ VIEW_SQL = {
     "sector_drawdown": SECTOR_DRAWDOWN_SQL,
     "sector_correlation": SECTOR_CORRELATION_SQL,
     "volume_spike_streaks": VOLUME_SPIKE_STREAKS_SQL,
+    "bar_gaps": BAR_GAPS_SQL,
 }
 
 PUBLISH_VIEWS_SQL = f"WITH {PANEL_CTE}\n" + """

@@ -217,3 +217,32 @@ def test_spike_streaks(spark):
                                                         for r, v in zip(rows, vols)])))
     streaks = sorted((r.n_bars, r.start_date.day) for r in rep.spike_streaks(panel).collect())
     assert streaks == [(1, 7), (2, 3)]
+
+
+def test_weekdays_between_matches_counting_days(spark):
+    import datetime as dt
+    import random
+
+    from barlake.functions.numeric import weekdays_between
+    rng = random.Random(11)
+    pairs = []
+    for _ in range(300):
+        a = dt.date(2024, 1, 1) + dt.timedelta(days=rng.randrange(800))
+        pairs.append((a, a + dt.timedelta(days=rng.randrange(-3, 40))))
+    df = spark.createDataFrame(pairs, "a date, b date")
+    got = {(r.a, r.b): r.n for r in df.select("a", "b", weekdays_between(F.col("a"), F.col("b"))
+                                              .alias("n")).collect()}
+    for a, b in pairs:
+        brute = sum(1 for k in range((b - a).days + 1)
+                    if (a + dt.timedelta(days=k)).weekday() < 5)
+        assert got[(a, b)] == brute, (a, b)
+
+
+def test_bar_gaps(spark):
+    # Thu 4 → Fri 5 and Fri 5 → Mon 8 miss nothing; Mon 8 → Tue 16 misses
+    # Tue 9 … Fri 12 and Mon 15: five weekdays.
+    bars = [("S", "2024-01-04", 1, 1), ("S", "2024-01-05", 1, 1), ("S", "2024-01-08", 1, 1),
+            ("S", "2024-01-16", 1, 1)]
+    rows = rep.bar_gaps(star_join(*star(spark, bars))).collect()
+    assert [(r.after_date.day, r.before_date.day, r.missing_weekdays) for r in rows] == \
+        [(8, 16, 5)]

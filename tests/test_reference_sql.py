@@ -56,6 +56,7 @@ JOBS = {
     "sector_drawdown": dashboard.sector_drawdown,
     "sector_correlation": dashboard.sector_correlation,
     "volume_spike_streaks": dashboard.volume_spike_streaks,
+    "bar_gaps": dashboard.bar_gaps,
     "type_fact_rows": loading.type_fact_rows,
     "new_rows": loading.new_rows,
     "load_warehouse": loading.load_warehouse,
