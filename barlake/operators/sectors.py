@@ -91,3 +91,28 @@ def sector_correlation(panel: DataFrame, n: int = 30, keys=("stock_id", "ticker"
              .rowsBetween(-(n - 1), Window.currentRow))
     return r.select("date", "ticker", "sector_name",
                     F.round(F.corr("_r", "_m").over(frame), 4).alias(f"return_corr_{n}d"))
+
+
+def sector_leadership(bars: DataFrame) -> DataFrame:
+    """Each week's sector ranking by mean daily return, with leader and laggard flags.
+
+    A sector's day return is the equal-weighted mean of its stocks' unrounded
+    returns that day; its week return is the mean of those day returns over
+    the week's days that have one (weeks start on Monday), rounded to 4
+    places.  rank_no orders a week's sectors by that value, best first, ties
+    by sector name.  Day and week aggregates combine map-side; the weekly
+    ranking window holds one row per sector.
+    """
+    df = with_returns(bars).withColumn("_r", F.col("r").cast("double"))
+    daily = df.groupBy("sector_name", "date").agg(F.avg("_r").alias("_day"))
+    weekly = (daily.where(F.col("_day").isNotNull())
+              .groupBy("sector_name", F.date_trunc("week", "date").cast("date").alias("week_start"))
+              .agg(F.avg("_day").alias("_week")))
+    week = Window.partitionBy("week_start")
+    ranked = weekly.withColumn("rank_no", F.row_number().over(
+        week.orderBy(F.desc("_week"), F.asc("sector_name"))).cast("int"))
+    n = F.count("*").over(week)
+    return ranked.select("week_start", "sector_name",
+                         F.round("_week", 4).alias("mean_daily_return_pct"), "rank_no",
+                         (F.col("rank_no") == 1).alias("is_leader"),
+                         (F.col("rank_no") == n).alias("is_laggard"))

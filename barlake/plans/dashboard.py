@@ -179,6 +179,11 @@ def sector_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return sec.sector_correlation(panel(spark, data_dir))
 
 
+def sector_leadership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's sector ranking by mean daily return, with leader and laggard flags."""
+    return sec.sector_leadership(bars(spark, data_dir))
+
+
 def latest_sector_performance(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
     rows = sec.sector_performance(bars(spark, data_dir))
     return rep.latest(rows, k, F.desc("date"), F.asc("sector_name"))

@@ -422,6 +422,26 @@ SELECT ticker, sector_name, after_date, before_date, missing_weekdays
 FROM counted WHERE missing_weekdays > 0
 """
 
+SECTOR_LEADERSHIP_SQL = f"WITH {PANEL_CTE}," + """
+daily AS (
+    SELECT sector_name, date, avg(r) AS day_r FROM panel GROUP BY sector_name, date
+),
+weekly AS (
+    SELECT sector_name, CAST(date_trunc('week', date) AS DATE) AS week_start,
+           avg(day_r) AS week_r
+    FROM daily WHERE day_r IS NOT NULL GROUP BY 1, 2
+),
+ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY week_start
+                                      ORDER BY week_r DESC, sector_name) AS INTEGER) AS rank_no,
+           count(*) OVER (PARTITION BY week_start) AS n
+    FROM weekly
+)
+SELECT week_start, sector_name, round(week_r, 4) AS mean_daily_return_pct, rank_no,
+       rank_no = 1 AS is_leader, rank_no = n AS is_laggard
+FROM ranked
+"""
+
 VIEW_SQL = {
     "star_join": STAR_JOIN_SQL,
     "moving_averages": MOVING_AVERAGES_SQL,
@@ -465,6 +485,7 @@ VIEW_SQL = {
     "sector_correlation": SECTOR_CORRELATION_SQL,
     "volume_spike_streaks": VOLUME_SPIKE_STREAKS_SQL,
     "bar_gaps": BAR_GAPS_SQL,
+    "sector_leadership": SECTOR_LEADERSHIP_SQL,
 }
 
 PUBLISH_VIEWS_SQL = f"WITH {PANEL_CTE}\n" + """

@@ -246,3 +246,11 @@ def test_bar_gaps(spark):
     rows = rep.bar_gaps(star_join(*star(spark, bars))).collect()
     assert [(r.after_date.day, r.before_date.day, r.missing_weekdays) for r in rows] == \
         [(8, 16, 5)]
+
+
+def test_sector_leadership(golden):
+    rows = sorted(sec.sector_leadership(golden).collect())
+    # day returns: Jan 3 → 5; Jan 6 → 0; Jan 7 → 5 (Jan 2 has none)
+    assert [(r.week_start.isoformat(), r.mean_daily_return_pct, r.rank_no, r.is_leader,
+             r.is_laggard) for r in rows] == [("2024-12-30", 5.0, 1, True, True),
+                                              ("2025-01-06", 2.5, 1, True, True)]

@@ -57,6 +57,7 @@ JOBS = {
     "sector_correlation": dashboard.sector_correlation,
     "volume_spike_streaks": dashboard.volume_spike_streaks,
     "bar_gaps": dashboard.bar_gaps,
+    "sector_leadership": dashboard.sector_leadership,
     "type_fact_rows": loading.type_fact_rows,
     "new_rows": loading.new_rows,
     "load_warehouse": loading.load_warehouse,
@@ -89,7 +90,8 @@ SQL["stream_load_prices"] = live_sql.STREAM_LOAD_PRICES_SQL
 # Values that sit within 1e-9 of a rounding boundary may differ by one unit
 # in the last place (a standard deviation and a mean of unrounded returns).
 LOOSE = {"volatility_30d": 1.01e-4, "avg_daily_return_pct": 1.01e-4,
-         "avg_annualised_volatility": 1.01e-4, "return_corr_30d": 1.01e-4}
+         "avg_annualised_volatility": 1.01e-4, "return_corr_30d": 1.01e-4,
+         "mean_daily_return_pct": 1.01e-4}
 
 DATASETS = ("odd", "sf0.001")
 
