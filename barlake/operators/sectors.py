@@ -116,3 +116,20 @@ def sector_leadership(bars: DataFrame) -> DataFrame:
                          F.round("_week", 4).alias("mean_daily_return_pct"), "rank_no",
                          (F.col("rank_no") == 1).alias("is_leader"),
                          (F.col("rank_no") == n).alias("is_laggard"))
+
+
+def sector_breadth(panel: DataFrame) -> DataFrame:
+    """Per sector and day, the share of its stocks trading above their 50-bar average.
+
+    Bars with both a close and a 50-bar average count; above is close > ma_50
+    on the rounded average.  breadth_pct = above / counted × 100, rounded half
+    away from zero to 2 places, exactly.  A grouped aggregate that combines
+    map-side.
+    """
+    counted = F.col("close").isNotNull() & F.col("ma_50").isNotNull()
+    agg = panel.groupBy("sector_name", "date").agg(
+        F.count(F.when(counted, 1)).alias("n_counted"),
+        F.count(F.when(counted & (F.col("close") > F.col("ma_50")), 1)).alias("n_above"))
+    return agg.select("sector_name", "date", "n_counted", "n_above",
+                      round_ratio(F.col("n_above") * F.lit(100), F.col("n_counted"), 2)
+                      .alias("breadth_pct"))

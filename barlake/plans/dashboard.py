@@ -184,6 +184,11 @@ def sector_leadership(spark: SparkSession, data_dir: str) -> DataFrame:
     return sec.sector_leadership(bars(spark, data_dir))
 
 
+def sector_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sector and day, the share of stocks trading above their 50-bar average."""
+    return sec.sector_breadth(panel(spark, data_dir))
+
+
 def latest_sector_performance(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
     rows = sec.sector_performance(bars(spark, data_dir))
     return rep.latest(rows, k, F.desc("date"), F.asc("sector_name"))

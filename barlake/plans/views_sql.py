@@ -442,6 +442,18 @@ SELECT week_start, sector_name, round(week_r, 4) AS mean_daily_return_pct, rank_
 FROM ranked
 """
 
+SECTOR_BREADTH_SQL = _with_panel("""
+SELECT sector_name, date, n_counted, n_above,
+       CASE WHEN n_counted > 0 THEN
+            CAST((2 * n_above * 10000 + n_counted) // (2 * n_counted) AS DOUBLE) / 100 END
+           AS breadth_pct
+FROM (SELECT sector_name, date,
+             count(*) FILTER (WHERE close IS NOT NULL AND ma_50 IS NOT NULL) AS n_counted,
+             count(*) FILTER (WHERE close IS NOT NULL AND ma_50 IS NOT NULL AND close > ma_50)
+                 AS n_above
+      FROM panel GROUP BY sector_name, date)
+""")
+
 VIEW_SQL = {
     "star_join": STAR_JOIN_SQL,
     "moving_averages": MOVING_AVERAGES_SQL,
@@ -486,6 +498,7 @@ VIEW_SQL = {
     "volume_spike_streaks": VOLUME_SPIKE_STREAKS_SQL,
     "bar_gaps": BAR_GAPS_SQL,
     "sector_leadership": SECTOR_LEADERSHIP_SQL,
+    "sector_breadth": SECTOR_BREADTH_SQL,
 }
 
 PUBLISH_VIEWS_SQL = f"WITH {PANEL_CTE}\n" + """

@@ -254,3 +254,12 @@ def test_sector_leadership(golden):
     assert [(r.week_start.isoformat(), r.mean_daily_return_pct, r.rank_no, r.is_leader,
              r.is_laggard) for r in rows] == [("2024-12-30", 5.0, 1, True, True),
                                               ("2025-01-06", 2.5, 1, True, True)]
+
+
+def test_sector_breadth(golden):
+    rows = {r.date.isoformat(): r for r in
+            sec.sector_breadth(ind.indicator_panel(golden)).collect()}
+    # AAA 99 < 103 on Jan 6, BBB 1100 > 1033.33: one of two above
+    assert (rows["2025-01-06"].n_counted, rows["2025-01-06"].n_above,
+            rows["2025-01-06"].breadth_pct) == (2, 1, 50.0)
+    assert rows["2025-01-02"].breadth_pct == 0.0

@@ -58,6 +58,7 @@ JOBS = {
     "volume_spike_streaks": dashboard.volume_spike_streaks,
     "bar_gaps": dashboard.bar_gaps,
     "sector_leadership": dashboard.sector_leadership,
+    "sector_breadth": dashboard.sector_breadth,
     "type_fact_rows": loading.type_fact_rows,
     "new_rows": loading.new_rows,
     "load_warehouse": loading.load_warehouse,
