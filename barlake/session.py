@@ -34,7 +34,6 @@ def build_session(master: str | None = None, app_name: str = "barlake",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
@@ -62,13 +61,10 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise `df` once in the shared checkpoint folder and read it from there.
 
-    The folder is the session's `spark.checkpoint.dir`.  Without one the plan
-    is returned as is: still correct, but evaluated again by each consumer.
+    Every later read sees the same rows in the same partitions, also after an
+    executor is lost.  Raises an error when the session has no such folder.
     """
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
-        root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            return df
-        sc.setCheckpointDir(root)
+        sc.setCheckpointDir(shared_root(df.sparkSession))
     return df.checkpoint(eager=True)
