@@ -82,6 +82,13 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id",
                     F.col("component").isNull().alias("kept")))
 
 
+def keep_one_of_each(documents: DataFrame, id_col: str = "doc_id",
+                     text_col: str = "text") -> DataFrame:
+    """`documents` without those that near-duplicate one with a smaller id."""
+    gone = near_duplicates(documents, id_col, text_col).where("NOT kept").select(id_col)
+    return documents.join(gone.distinct(), id_col, "left_anti").select(documents.columns)
+
+
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate classes of all `documents` of a table folder."""
     return near_duplicates(spark.read.parquet(table_path(folder, "documents")))
