@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.components import connected_components
+from barlake.llm.sampling import hashed_sample
 from barlake.session import cut_lineage
 from barlake.sources.tables import table_path
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MIN_COSINE = 0.95
-#: The rotation is learned on this many vectors, the first by a hash of their id.
+#: The rotation is learned on about so many vectors, chosen by a hash of their id.
 SAMPLE_VECTORS = 20_000
 ROUNDS = 30
 PARTS = 4
@@ -56,7 +57,7 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
         return _described(rows, None, None, id_col)
     usable = usable.where(F.size("v") == sizes.n)
     distinct = cut_lineage(usable.groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    sample = (distinct.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_VECTORS).select("v").toArrow())
+    sample = hashed_sample(distinct, "id", SAMPLE_VECTORS).select("v").toArrow()
     model = spark.sparkContext.broadcast(learn_rotation(
         _matrix(sample["v"].combine_chunks()) if len(sample) else np.zeros((0, sizes.n))))
 

@@ -46,7 +46,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, id_col: str = "do
             F.sequence(F.lit(0), F.size("words") - F.col("n")),
             lambda k: _fold(_run("words", k, F.col("n"))))).alias("window"))
         .groupBy("n", "window").agg(F.collect_set("item").alias("items")))
-    lengths = sorted(r[0] for r in windows.select("n").distinct().collect())
+    lengths = sorted(r[0] for r in windows.select("n").distinct().collect()) or [WINDOW_WORDS]
     keys = (items.select(F.explode(_either(
                 [(F.col("n") == n, _runs("words", n, 1)) for n in lengths])).alias("run"))
             .select("run.hash").distinct())

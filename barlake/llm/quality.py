@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.toxicity import held_out
+from barlake.llm.sampling import hashed_sample
 from barlake.llm.words import row_slices, text_bytes
 from barlake.session import cut_lineage
 from barlake.sources.tables import table_path
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Labelled rows that the classifier is fitted on, the first by a hash of their id.
+#: The classifier is fitted on about so many labelled rows, chosen by a hash of their id.
 TRAIN_ROWS = 20_000
 ROUNDS = 25
 PENALTY = 1.0
@@ -96,9 +97,9 @@ def score_quality(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id
     that are null or not 0 or 1 are left out.
     """
     spark = documents.sparkSession
-    marked = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("good"))
-              .where(F.col("good").isin(0, 1) & ~held_out(F.col("id"))).distinct()
-              .orderBy(F.xxhash64("id"), "id", "good").limit(TRAIN_ROWS))
+    marked = hashed_sample(labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("good"))
+        .where(F.col("good").isin(0, 1) & ~held_out(F.col("id"))).distinct(),
+        "id", TRAIN_ROWS)
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def describe(batches):

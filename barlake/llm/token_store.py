@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.llm.best_fit_packing import END_ID, default_tokenizer
+from barlake.llm.sampling import hashed_sample
 from barlake.llm.token_ids import TextEncoder, ship_tokenizer, worker_encoder
 from barlake.llm.words import row_slices
 from barlake.session import new_work_dir
@@ -29,8 +30,8 @@ from barlake.sources.tables import table_path
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Documents that the dictionary is trained on, the first ones by a hash of
-#: their id, and the characters taken of each.  All documents are stored whole.
+#: About so many documents train the dictionary, chosen by a hash of their id,
+#: each with so many characters.  All documents are stored whole.
 SAMPLE_DOCUMENTS = 500
 SAMPLE_CHARS = 10_000
 DICTIONARY_BYTES = 64 << 10
@@ -49,9 +50,8 @@ def write_store(documents: DataFrame, path: str, tokenizer: str, end_id: int = E
 
     spark = documents.sparkSession
     docs = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sample = [r.text for r in docs.where("length(text) > 0").orderBy(F.xxhash64("id"), "id")
-              .select(F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-              .limit(SAMPLE_DOCUMENTS).collect()]
+    sample = [r.text for r in hashed_sample(docs, "id", SAMPLE_DOCUMENTS)
+              .select(F.substring("text", 1, SAMPLE_CHARS).alias("text")).collect()]
     dictionary = _train(sample, TextEncoder(tokenizer), end_id)
     digest = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(digest, bytearray(dictionary))], "hash string, bytes binary") \
@@ -76,7 +76,7 @@ def write_store(documents: DataFrame, path: str, tokenizer: str, end_id: int = E
                     [own, pa.array(at), pa.array(sizes)], names=["id", "at", "n"])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([part]), pa.array([start]), pa.array([len(ids)]),
-                     own[:1], own[-1:], pa.array([digest]),
+                     (own.drop_null() if own[-1].is_valid else own)[:1], own[-1:], pa.array([digest]),
                      pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), index),
                      pa.array([b"".join(frames)], pa.binary())],
                     names=["part", "start", "n_ids", "first_id", "last_id", "dictionary", "index",

@@ -15,12 +15,13 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.llm.sampling import hashed_sample
 from barlake.llm.words import mix, row_slices
 from barlake.sources.tables import table_path
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Labelled rows that the classifier is fitted on, the first by a hash of their id.
+#: The classifier is fitted on about so many labelled rows, chosen by a hash of their id.
 TRAIN_ROWS = 8_000
 SIZES = (4, 6)
 SLOTS = 1 << 20
@@ -96,12 +97,12 @@ def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     """Fit the classifier on labelled documents outside the held-out fold.
 
     Labels that are null or not 0 or 1 are left out, and so are rows without an
-    id.  At most TRAIN_ROWS texts are used; their n-grams are taken on the
+    id.  About TRAIN_ROWS texts are used; their n-grams are taken on the
     executors and only slot numbers reach the driver.
     """
-    marked = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
-              .where(F.col("toxic").isin(0, 1) & ~held_out(F.col("id"))).distinct()
-              .orderBy(F.xxhash64("id"), "id", "toxic").limit(TRAIN_ROWS))
+    marked = hashed_sample(labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
+        .where(F.col("toxic").isin(0, 1) & ~held_out(F.col("id"))).distinct(),
+        "id", TRAIN_ROWS)
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def take(batches):
