@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from barlake.llm.sampling import hashed_sample
 from barlake.llm.words import mix, row_slices
+from barlake.session import cut_lineage
 from barlake.sources.tables import table_path
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -54,22 +55,21 @@ def _distinct(slots: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return pairs % SLOTS, pairs // SLOTS
 
 
-def fit(slots: np.ndarray, rows: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights of all slots and the bias, from the distinct slots of each training text."""
+def fit(slots: np.ndarray, rows: np.ndarray, toxic: np.ndarray,
+        ratio: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights of all slots and the bias, by logistic regression.
+
+    Takes the distinct slots of each training text that have a log-count ratio,
+    and the ratios of all slots.
+    """
     weights = np.zeros(SLOTS, np.float32)
     share = np.clip(toxic.mean() if len(toxic) else 0.0, 1e-6, 1 - 1e-6)
     bias = float(np.log(share / (1 - share)))
     if not 0 < toxic.sum() < len(toxic):
         return weights, bias
-    inside = np.bincount(slots[toxic[rows] == 1], minlength=SLOTS)
-    outside = np.bincount(slots[toxic[rows] == 0], minlength=SLOTS)
-    ratio = (np.log((inside + 1) / (toxic.sum() + 2))
-             - np.log((outside + 1) / ((1 - toxic).sum() + 2)))
-    ratio[(inside + outside < LEAST_TEXTS) | (np.abs(ratio) < LEAST_RATIO)] = 0
     used = np.flatnonzero(ratio)
-    keep = ratio[slots] != 0
-    column, row = np.searchsorted(used, slots[keep]), rows[keep]
-    scaled = ratio[used[column]] if len(used) else np.zeros(0)
+    column, row = np.searchsorted(used, slots), rows
+    scaled = ratio[slots]
     w, moment, speed = np.zeros((3, len(used) + 1))
     for step in range(1, ROUNDS + 1):
         margin = np.bincount(row, scaled * w[column], len(toxic)) + w[-1] + bias
@@ -97,8 +97,8 @@ def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     """Fit the classifier on labelled documents outside the held-out fold.
 
     Labels that are null or not 0 or 1 are left out, and so are rows without an
-    id.  About TRAIN_ROWS texts are used; their n-grams are taken on the
-    executors and only slot numbers reach the driver.
+    id.  About TRAIN_ROWS texts are used; their n-grams are taken and
+    counted on the executors, and the driver gets those that tell the classes apart.
     """
     marked = hashed_sample(labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
         .where(F.col("toxic").isin(0, 1) & ~held_out(F.col("id"))).distinct(),
@@ -115,13 +115,31 @@ def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(slots.astype(np.int32)))],
                     names=["toxic", "slots"])
 
-    table = (texts.join(F.broadcast(marked), "id").select("toxic", "text")
-             .repartition(texts.sparkSession.sparkContext.defaultParallelism)
-             .mapInArrow(take, "toxic int, slots array<int>").toArrow())
+    features = cut_lineage(
+        texts.join(F.broadcast(marked), "id").select("toxic", "text")
+        .repartition(texts.sparkSession.sparkContext.defaultParallelism)
+        .mapInArrow(take, "toxic int, slots array<int>"))
+    total, bad = features.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    ratio = F.log((F.col("bad") + 1) / (bad + 2)) - F.log((F.col("n") - F.col("bad") + 1) / (total - bad + 2))
+    telling = (features.select("toxic", F.explode("slots").alias("slot")).groupBy("slot")
+               .agg(F.count("*").alias("n"), F.sum("toxic").alias("bad"))
+               .where(F.col("n") >= LEAST_TEXTS).select("slot", ratio.alias("ratio"))
+               .where(F.abs("ratio") >= LEAST_RATIO).toArrow())
+    ratios = np.zeros(SLOTS)
+    ratios[telling["slot"].to_numpy()] = telling["ratio"].to_numpy()
+    known = documents.sparkSession.sparkContext.broadcast(ratios != 0)
+
+    def choose(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [batch["toxic"], pa.array([x[known.value[x]] for x in batch["slots"].to_numpy(
+                    zero_copy_only=False)], pa.list_(pa.int32()))], names=["toxic", "slots"])
+
+    table = features.mapInArrow(choose, "toxic int, slots array<int>").toArrow()
     slots = table["slots"].combine_chunks()
     sizes = np.diff(slots.offsets.to_numpy()) if len(slots) else np.zeros(0, np.int64)
     return fit(slots.flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes),
-               table["toxic"].to_numpy())
+               table["toxic"].to_numpy(), ratios)
 
 
 def held_out(doc_id: Column) -> Column:
