@@ -34,7 +34,8 @@ def write_raw_bars_csv(batch: DataFrame, path: str) -> None:
            .select("run_date", "line_no", F.date_format("date", "yyyy-MM-dd").alias("date"),
                    "ticker", "sector", "open", "high", "low", "close", "volume"))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .option("header", True).partitionBy("run_date").csv(path))
+        .option("header", True).option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False).partitionBy("run_date").csv(path))
 
 
 def read_raw_bars_csv(spark: SparkSession, path: str) -> DataFrame:
