@@ -89,8 +89,11 @@ def sector_correlation(panel: DataFrame, n: int = 30, keys=("stock_id", "ticker"
     r = r.withColumn("_m", F.avg("_r").over(Window.partitionBy("sector_name", "date")))
     frame = (Window.partitionBy(*keys).orderBy("date")
              .rowsBetween(-(n - 1), Window.currentRow))
-    return r.select("date", "ticker", "sector_name",
-                    F.round(F.corr("_r", "_m").over(frame), 4).alias(f"return_corr_{n}d"))
+    # The sector's mean exists wherever the stock's return does; pair them by that.
+    paired = F.when(F.col("_r").isNotNull(), F.col("_m"))
+    spread = F.stddev_pop("_r").over(frame) * F.stddev_pop(paired).over(frame)
+    corr = F.try_divide(F.covar_pop("_r", "_m").over(frame), spread)
+    return r.select("date", "ticker", "sector_name", F.round(corr, 4).alias(f"return_corr_{n}d"))
 
 
 def sector_leadership(bars: DataFrame) -> DataFrame:

@@ -50,3 +50,13 @@ def test_market_kpis_label(spark):
                                "ticker string, sector_name string, d string")
     row = rep.market_kpis(df.withColumn("date", F.to_date("d"))).collect()[0]
     assert (row.n_stocks, row.n_sectors, row.date_range) == (2, 2, "2024-01-02 → 2024-03-04")
+
+
+def test_sector_correlation_of_a_constant_close_is_null(spark):
+    from barlake.operators.sectors import sector_correlation
+    # Made-up returns: A never moves, B does.
+    rows = [(1, "A", f"2025-01-0{k}", "S", 0.0) for k in range(1, 6)]
+    rows += [(2, "B", f"2025-01-0{k}", "S", float(k)) for k in range(1, 6)]
+    panel = spark.createDataFrame(rows, "stock_id long, ticker string, date string, sector_name string, r double")
+    found = sector_correlation(panel).orderBy("ticker", "date").collect()
+    assert [r["return_corr_30d"] for r in found] == [None] * 6 + [1.0] * 4
