@@ -7,7 +7,7 @@ warehouse of `data_dir` as the read-only base.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.operators import indicators as ind
@@ -92,70 +92,78 @@ def resolve_stock_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return ld.resolve_stock_keys(_raw(spark, data_dir), read_table(spark, data_dir, "dim_stock"))
 
 
-def _seeded(spark, data_dir):
-    raw = _raw(spark, data_dir)
-    dim_sector = read_table(spark, data_dir, "dim_sector")
-    dim_stock = read_table(spark, data_dir, "dim_stock")
-    fact = read_table(spark, data_dir, "fact_prices")
-    sectors_new = ld.new_sectors(raw, dim_sector, ld.next_key_base(
-        (dim_sector, "sector_id"), (dim_stock, "sector_id")))
-    all_sectors = dim_sector.unionByName(sectors_new.select("sector_id", "sector_name"))
-    stocks_new = ld.new_stocks(raw, _names(spark, data_dir), dim_stock, all_sectors,
-                               ld.next_key_base((dim_stock, "stock_id"), (fact, "stock_id")))
-    return raw, dim_sector, dim_stock, fact, sectors_new, all_sectors, stocks_new
-
-
-def seed_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """dim_sector after seeding every sector name of raw_bars it lacks, with is_new."""
-    _, dim_sector, _, _, sectors_new, _, _ = _seeded(spark, data_dir)
-    return (dim_sector.select("sector_name", "sector_id", F.lit(False).alias("is_new"))
-            .unionByName(sectors_new.select("sector_name", "sector_id",
-                                            F.lit(True).alias("is_new"))))
-
-
-def seed_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """dim_stock after seeding every new ticker of raw_bars, with sector name and is_new."""
-    _, _, dim_stock, _, _, all_sectors, stocks_new = _seeded(spark, data_dir)
-    stocks = (dim_stock.withColumn("is_new", F.lit(False))
-              .unionByName(stocks_new.drop("load_run").withColumn("is_new", F.lit(True))))
-    return stocks.join(all_sectors, "sector_id", "left").select(
+def _load(spark: SparkSession, data_dir: str, target: str | None, label: str) -> Load:
+    """A load of every raw_bars run into the warehouse at `target`, or into a new one."""
+    return Load(Warehouse(spark, target or new_work_dir(spark, label), base_dir=data_dir),
+                _raw(spark, data_dir), _names(spark, data_dir))
+
+
+def seed_sectors(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Append every sector name of raw_bars that dim_sector lacks; returns the table with is_new.
+
+    With the same `target` a second call appends nothing.
+    """
+    load = _load(spark, data_dir, target, "seeds")
+    load.seed_sectors()
+    load.commit_seeds()
+    added = load.warehouse.batches("dim_sector", [load.attempt])
+    return (load.dim_sector.select("sector_name", "sector_id", F.lit(False).alias("is_new"))
+            .unionByName(added.select("sector_name", "sector_id", F.lit(True).alias("is_new"))))
+
+
+def seed_stocks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Append every new ticker of raw_bars to dim_stock (and its sector, if new).
+
+    Returns the table with sector names and is_new.  With the same `target` a
+    second call appends nothing.
+    """
+    load = _load(spark, data_dir, target, "seeds")
+    load.seed_dimensions()
+    load.commit_seeds()
+    added = load.warehouse.batches("dim_stock", [load.attempt]).select(*load.dim_stock.columns)
+    stocks = (load.dim_stock.withColumn("is_new", F.lit(False))
+              .unionByName(added.withColumn("is_new", F.lit(True))))
+    return stocks.join(load.warehouse.table("dim_sector"), "sector_id", "left").select(
         "ticker", "stock_id", "company", "sector_name", "is_new")
 
 
 def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows a load of every raw_bars run inserts, with the winning run and line."""
-    raw, _, dim_stock, fact, _, _, stocks_new = _seeded(spark, data_dir)
-    stocks = dim_stock.select("ticker", "stock_id").unionByName(
-        stocks_new.select("ticker", "stock_id"))
-    rows = ld.new_rows(ld.type_fact_rows(raw), stocks, fact)
-    return rows.select("ticker", "bar_date", "run_date", "line_no", "open", "high", "low",
-                       "close", "volume")
+    load = _load(spark, data_dir, None, "seeds")
+    load.seed_dimensions()
+    return load.new_rows().select("ticker", "bar_date", "run_date", "line_no", "open", "high",
+                                  "low", "close", "volume")
 
 
 # ---------------------------------------------------------------- warehouse load
 
-def _loaded(spark, data_dir, label) -> tuple[Warehouse, DataFrame]:
-    wh = Warehouse(spark, new_work_dir(spark, label), base_dir=data_dir)
-    report = load_runs(wh, _raw(spark, data_dir), _names(spark, data_dir))
-    return wh, report
+def _write_reports(warehouse: Warehouse) -> None:
+    """Keep the current table counts beside the warehouse's load log."""
+    warehouse_counts(warehouse).write.mode("overwrite").parquet(f"{warehouse.root}/table_counts")
 
 
-def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every raw_bars run into a new warehouse on top of the stored tables;
-    returns the final bars of known stocks with their ticker."""
-    wh, _ = _loaded(spark, data_dir, "warehouse")
-    return facts_with_ticker(wh)
+def load_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load every raw_bars run not loaded yet on top of the stored tables.
+
+    The new rows, the load log and `table_counts` go to the folder `target`, or
+    to a new one.  Returns the final bars of known stocks with their ticker.
+    """
+    load = _load(spark, data_dir, target, "warehouse")
+    load.run()
+    _write_reports(load.warehouse)
+    return facts_with_ticker(load.warehouse)
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per loaded run: rows read, rejected, offered, inserted and skipped."""
-    _, report = _loaded(spark, data_dir, "warehouse")
-    return report
+    return _load(spark, data_dir, None, "warehouse").run()
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh, _ = _loaded(spark, data_dir, "warehouse")
-    return warehouse_counts(wh)
+    """Row counts of the three warehouse tables after loading every raw_bars run."""
+    load = _load(spark, data_dir, None, "warehouse")
+    load.run()
+    return warehouse_counts(load.warehouse)
 
 
 def resume_load(warehouse: Warehouse, raw: DataFrame, company_names: DataFrame) -> DataFrame:
@@ -168,37 +176,56 @@ def resume_load(warehouse: Warehouse, raw: DataFrame, company_names: DataFrame)
     return facts_with_ticker(warehouse)
 
 
+#: Earlier bars that the longest indicator window (50 bars) reaches back to.
+EARLIER_BARS = 49
+
+
 def incremental_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """After loading raw_bars, the indicator rows the inserted bars create or change.
 
     For each stock with inserted bars, d0 is its earliest inserted date; the
-    result is that stock's indicator rows dated on or after d0, computed over
-    its whole history in the loaded warehouse.  Only the affected stocks'
-    bars are read into the windows.
+    result is that stock's indicator rows dated on or after d0, equal to a
+    full recomputation.
     """
-    raw = _raw(spark, data_dir)
-    load = Load(Warehouse(spark, new_work_dir(spark, "warehouse"), base_dir=data_dir),
-                raw, _names(spark, data_dir))
+    load = _load(spark, data_dir, None, "warehouse")
     load.run()
     wh = load.warehouse
-    d0 = (wh.batches("fact_prices", [load.attempt]).groupBy("stock_id")
-          .agg(F.min("date").alias("d0")))
-    facts = wh.table("fact_prices").join(d0.select("stock_id"), "stock_id", "left_semi")
-    panel = ind.indicator_panel(star_join(facts, wh.table("dim_stock"), wh.table("dim_sector")))
+    return changed_indicators(wh.table("fact_prices"), wh.batches("fact_prices", [load.attempt]),
+                              wh.table("dim_stock"), wh.table("dim_sector"))
+
+
+def changed_indicators(facts: DataFrame, inserted: DataFrame, dim_stock: DataFrame,
+                       dim_sector: DataFrame) -> DataFrame:
+    """Indicator rows of each stock from its first inserted bar on.
+
+    Only the bars from that date on and the few before it that a window can
+    reach enter the indicator windows; each task drops older bars before they
+    are shuffled.
+    """
+    d0 = inserted.groupBy("stock_id").agg(F.min("date").alias("d0"))
+    bars = facts.join(d0, "stock_id")
+    newest = Window.partitionBy("stock_id").orderBy(F.desc("date"))
+    earlier = (bars.where("date < d0").withColumn("_back", F.row_number().over(newest))
+               .where(F.col("_back") <= EARLIER_BARS).drop("_back"))
+    needed = bars.where("date >= d0").unionByName(earlier).drop("d0")
+    panel = ind.indicator_panel(star_join(needed, dim_stock, dim_sector))
     return (panel.join(d0, "stock_id").where(F.col("date") >= F.col("d0"))
             .select(*ind.PANEL_COLUMNS))
 
 
-def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The scheduled job: ingest every feed run into its raw-bars file, then load the
     files into the warehouse, runs in date order, first write wins.
 
-    Returns the final bars of known stocks with their ticker.  Re-running it
-    on the same folders inserts nothing twice: committed runs are skipped.
+    Files and warehouse go to the folder `target`, or to a new one.  Running it
+    again on the same `target`, also after a stop, inserts nothing twice: runs
+    loaded before are skipped.  Returns the final bars of known stocks with
+    their ticker.
     """
-    work = new_work_dir(spark, "refresh")
+    work = target or new_work_dir(spark, "refresh")
     ingest_feeds(spark, data_dir, out_dir=work)
     raw = read_raw_bars_csv(spark, f"{work}/raw_bars")
     wh = Warehouse(spark, f"{work}/warehouse", base_dir=data_dir)
     load_runs(wh, raw, _names(spark, data_dir))
+    _write_reports(wh)
     return facts_with_ticker(wh)

@@ -5,7 +5,8 @@ Layout under the warehouse root:
     dim_sector.parquet/load_run=<day>/attempt=<id>/part-*.parquet
     dim_stock.parquet/...
     fact_prices.parquet/...
-    load_log.parquet/attempt=<id>/part-*.parquet     one row per committed run
+    load_log.parquet/attempt=<id>/part-*.parquet     one row per committed run, or
+                                                     one without a run for seeds alone
 
 A table is the stored base folder (read-only, optional) plus every partition
 written by a committed attempt.  An attempt writes the dimensions first, then
@@ -56,12 +57,18 @@ class Warehouse:
         self.base_dir = base_dir
 
     # ------------------------------------------------------------ reading
+    def _written(self, name: str, schema: T.StructType) -> DataFrame:
+        """What loads have written of a table; no rows before the first write."""
+        try:
+            return self.spark.read.schema(schema).parquet(table_path(self.root, name))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+
     def log(self) -> DataFrame:
         """The committed runs with their load counts."""
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(table_path(self.root, "load_log"))
-        except AnalysisException:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+        return self._written("load_log", LOG_SCHEMA)
 
     def key_marks(self) -> tuple[int | None, int | None]:
         """The next free sector and stock keys recorded by committed loads (None if none)."""
@@ -69,9 +76,10 @@ class Warehouse:
                              F.max("next_stock_id").alias("k")).first()
         return (row["s"], row["k"]) if row else (None, None)
 
-    def committed(self) -> dict:
-        """run_date → attempt id of every committed run (one row per run, read to the driver)."""
-        return {r.run_date: r.attempt for r in self.log().select("run_date", "attempt").collect()}
+    def committed(self) -> list:
+        """(run_date, attempt) of every committed run (one row each, read to the driver)."""
+        return [(r.run_date, r.attempt)
+                for r in self.log().select("run_date", "attempt").distinct().collect()]
 
     def batches(self, name: str, attempts) -> DataFrame:
         """Rows of `name` written by the given attempts, with load_run and attempt."""
@@ -79,13 +87,9 @@ class Warehouse:
         attempts = sorted(set(attempts))
         if not attempts:
             return self.spark.createDataFrame([], schema)
-        try:
-            df = self.spark.read.schema(schema).parquet(table_path(self.root, name))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-        return df.where(F.col("attempt").isin(attempts))
+        return self._written(name, schema).where(F.col("attempt").isin(attempts))
 
-    def table(self, name: str, committed: dict | None = None) -> DataFrame:
+    def table(self, name: str, committed: list | None = None) -> DataFrame:
         """The current table: base rows plus committed batches, declared columns only.
 
         `committed` (from `committed()`) saves re-reading the log when one
@@ -96,7 +100,7 @@ class Warehouse:
         parts = []
         if self.base_dir:
             parts.append(read_table(self.spark, self.base_dir, name))
-        parts.append(self.batches(name, set(committed.values())).select(*cols))
+        parts.append(self.batches(name, [a for _, a in committed]).select(*cols))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -104,13 +108,16 @@ class Warehouse:
 
     # ------------------------------------------------------------ writing
     def append(self, name: str, rows: DataFrame, attempt: str, sort_cols=()) -> None:
-        """Append rows (with a load_run column) as partitions of one attempt."""
+        """Append rows (with a load_run column) as partitions of one attempt.
+
+        With `sort_cols` the rows are dealt by run first: small runs share a
+        task and a large one is split, so the number of files follows the size.
+        """
         cols = [f.name for f in SCHEMAS[name].fields]
         out = rows.select(*cols, F.col("load_run").cast("string").alias("load_run"),
                           F.lit(attempt).alias("attempt"))
         if sort_cols:
-            out = out.repartition("load_run", sort_cols[0]).sortWithinPartitions(
-                "load_run", *sort_cols)
+            out = out.hint("rebalance", "load_run").sortWithinPartitions("load_run", *sort_cols)
         out.write.mode("append").partitionBy("load_run", "attempt").parquet(
             table_path(self.root, name))
 
@@ -126,19 +133,22 @@ class Load:
 
     `run()` does every step.  The steps are public so that a caller (or a
     recovery drill) can run them one at a time: seed_dimensions, insert_facts,
-    commit.
+    commit.  Runs committed before are skipped; with `whole_runs` false their
+    rows are read again, for callers that get a run in pieces.
     """
 
     warehouse: Warehouse
     raw: DataFrame
     company_names: DataFrame
     attempt: str = field(default_factory=lambda: uuid.uuid4().hex[:16])
+    whole_runs: bool = True
 
     def __post_init__(self):
         wh = self.warehouse
         done = wh.committed()
         runs = [r.run_date for r in self.raw.select("run_date").distinct().collect()]
-        self.pending = sorted(r for r in runs if r not in done)
+        skip = {run for run, _ in done} if self.whole_runs else set()
+        self.pending = sorted(r for r in runs if r not in skip)
         self.batch = self.raw.where(F.col("run_date").isin(self.pending))
         self.dim_sector = wh.table("dim_sector", done)
         self.dim_stock = wh.table("dim_stock", done)
@@ -148,8 +158,8 @@ class Load:
     def _base(self, value: int) -> DataFrame:
         return self.warehouse.spark.createDataFrame([(value,)], "_base long")
 
-    def seed_dimensions(self) -> None:
-        """Append new sector names, then new tickers, each with fresh unique keys.
+    def seed_sectors(self) -> None:
+        """Append the sector names not stored yet, each with a fresh unique key.
 
         New keys start above every key in use.  The first load of a warehouse
         finds that mark by scanning the stored keys (the facts included, as
@@ -162,6 +172,11 @@ class Load:
                                                 (self.dim_stock, "sector_id")).first()["_base"]
         wh.append("dim_sector", ld.new_sectors(self.batch, self.dim_sector,
                                                self._base(self.sector_base)), a)
+
+    def seed_dimensions(self) -> None:
+        """Append new sector names, then new tickers."""
+        wh, a = self.warehouse, self.attempt
+        self.seed_sectors()
         all_sectors = self.dim_sector.unionByName(
             wh.batches("dim_sector", [a]).select("sector_id", "sector_name"))
         if self.stock_base is None:
@@ -171,15 +186,18 @@ class Load:
                                self._base(self.stock_base))
         wh.append("dim_stock", stocks, a)
 
-    def insert_facts(self) -> None:
-        """Append the first storable row of every bar key not stored yet."""
+    def new_rows(self) -> DataFrame:
+        """The first storable row of every bar key not stored yet, after seeding."""
         wh, a = self.warehouse, self.attempt
         stocks = self.dim_stock.unionByName(
             wh.batches("dim_stock", [a]).select(*[f.name for f in SCHEMAS["dim_stock"].fields]))
-        inserted = ld.new_rows(ld.type_fact_rows(self.batch), stocks, self.fact)
-        rows = inserted.select("stock_id", F.col("bar_date").alias("date"), "open", "high",
+        return ld.new_rows(ld.type_fact_rows(self.batch), stocks, self.fact)
+
+    def insert_facts(self) -> None:
+        """Append the new bars."""
+        rows = self.new_rows().select("stock_id", F.col("bar_date").alias("date"), "open", "high",
                                "low", "close", "volume", F.col("run_date").alias("load_run"))
-        wh.append("fact_prices", rows, a, sort_cols=("stock_id", "date"))
+        self.warehouse.append("fact_prices", rows, self.attempt, sort_cols=("stock_id", "date"))
 
     def report(self) -> DataFrame:
         """Per pending run: rows read, rejected, offered, inserted and skipped."""
@@ -187,17 +205,27 @@ class Load:
                     .select(F.col("load_run").cast("date").alias("run_date")))
         return ld.load_counts(ld.type_fact_rows(self.batch), inserted)
 
+    def _next_key(self, name: str, key: str, base: int | None) -> int | None:
+        """The next free key after this attempt's new rows; None where nothing was seeded."""
+        if base is None:
+            return None
+        last = self.warehouse.batches(name, [self.attempt]).agg(F.max(key)).first()[0]
+        return base if last is None else max(base, last + 1)
+
     def commit(self) -> None:
-        """Write the log rows, with the next free keys after this attempt's new rows."""
-        wh, a = self.warehouse, self.attempt
-        new_sector = wh.batches("dim_sector", [a]).agg(F.max("sector_id")).first()[0]
-        new_stock = wh.batches("dim_stock", [a]).agg(F.max("stock_id")).first()[0]
-        next_sector = max(self.sector_base, new_sector + 1 if new_sector is not None else 0)
-        next_stock = max(self.stock_base, new_stock + 1 if new_stock is not None else 0)
-        report = self.report().select(*REPORT_COLUMNS,
-                                      F.lit(next_sector).cast("bigint").alias("next_sector_id"),
-                                      F.lit(next_stock).cast("bigint").alias("next_stock_id"))
-        wh.commit(report, a)
+        """Write the log rows, with the next free keys."""
+        self._commit(self.report())
+
+    def commit_seeds(self) -> None:
+        """Make seeded dimension rows visible without marking any run as loaded."""
+        self._commit(self.warehouse.spark.createDataFrame(
+            [(None, 0, 0, 0, 0, 0)], T.StructType(LOG_SCHEMA.fields[:len(REPORT_COLUMNS)])))
+
+    def _commit(self, report: DataFrame) -> None:
+        keys = {"next_sector_id": self._next_key("dim_sector", "sector_id", self.sector_base),
+                "next_stock_id": self._next_key("dim_stock", "stock_id", self.stock_base)}
+        self.warehouse.commit(report.select(*REPORT_COLUMNS, *[
+            F.lit(value).cast("bigint").alias(name) for name, value in keys.items()]), self.attempt)
 
     def run(self) -> DataFrame:
         if self.pending:

@@ -44,11 +44,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def file_stream(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
                 max_files: int | None = None) -> DataFrame:
-    """A stream of the Parquet files in `folder` whose names match `pattern`."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A stream of the Parquet tables in `folder` whose names match `pattern`.
+
+    A table is one file or a dataset folder of part files; new files of either
+    kind are picked up as they land.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def _star_stream(bars: DataFrame, dim_stock: DataFrame, dim_sector: DataFrame) -> DataFrame:
@@ -306,22 +310,24 @@ def run_feed_monitor(spark: SparkSession, source: str, pattern: str, universe: D
 # ---------------------------------------------------------------- continuous load
 
 def run_stream_load(spark: SparkSession, source: str, pattern: str, warehouse: Warehouse,
-                    company_names: DataFrame, work_dir: str, files_per_batch: int = 1,
+                    company_names: DataFrame, work_dir: str, files_per_batch: int | None = None,
                     trigger=None) -> DataFrame:
-    """Append each arriving raw-bars file to the warehouse, first write wins.
-
-    Each micro-batch is loaded with the batch loader: dimensions first, then
-    bars, then the commit record with the file's load report.  The stream's
-    checkpoint tracks which files were taken, and the warehouse commit log
-    skips runs already committed, so a restart neither skips nor repeats a
-    file.  Returns the final bars of known stocks with their ticker.
+    """Append arriving raw-bars files to the warehouse, first write wins.
+
+    Each micro-batch holds what has landed since the last one (at most
+    `files_per_batch` files) and is loaded with the batch loader: dimensions
+    first, then bars, then the commit record with the load report.  The rows
+    of a run may be spread over files and micro-batches: bars are matched by
+    their key, so none is lost, and a micro-batch repeated after a stop
+    inserts nothing twice.  Returns the final bars of known stocks with their
+    ticker.
     """
     raw = file_stream(spark, source, pattern, RAW_BARS, max_files=files_per_batch)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            Load(warehouse, batch, company_names).run()
+            Load(warehouse, batch, company_names, whole_runs=False).run()
         finally:
             batch.unpersist()
 

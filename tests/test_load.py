@@ -7,10 +7,14 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from barlake.operators import indicators as ind
 from barlake.operators import load as ld
+from barlake.operators.star import star_join
+from barlake.plans import loading
 from barlake.plans.loading import resume_load
 from barlake.plans.warehouse import Load, Warehouse, facts_with_ticker, load_runs, table_counts
-from barlake.sources.tables import COMPANY_NAMES
+from barlake.sources.files import read_raw_bars_csv
+from barlake.sources.tables import COMPANY_NAMES, read_table
 from tests.fixtures import raw_rows, star, write_tables
 
 NAN = math.nan
@@ -150,3 +154,57 @@ def test_dense_keys_after_base(spark):
     base = spark.createDataFrame([(41,)], "_base long")
     keyed = {r.name: r.k for r in ld.assign_keys(new, "k", [F.asc("name")], base).collect()}
     assert keyed == {"a": 41, "b": 42, "c": 43}
+
+
+def _stored(base, names, batch):
+    """The stored tables with a batch and names beside them, as one table folder."""
+    return write_tables(base, raw_bars=batch, company_names=names)
+
+
+def test_seeding_twice_appends_nothing(spark, base, names, scratch_dir):
+    folder = _stored(base, names, _batch(spark))
+    for seed, key in ((loading.seed_sectors, "sector_name"), (loading.seed_stocks, "ticker")):
+        target = f"{scratch_dir}/{seed.__name__}"
+        first = {r[key]: r for r in seed(spark, folder, target).collect()}
+        again = {r[key]: r for r in seed(spark, folder, target).collect()}
+        assert any(r.is_new for r in first.values())
+        assert not any(r.is_new for r in again.values())
+        assert {k: r[1] for k, r in first.items()} == {k: r[1] for k, r in again.items()}
+
+
+def test_seeds_leave_runs_to_load(spark, base, names, scratch_dir):
+    folder = _stored(base, names, _batch(spark))
+    target = f"{scratch_dir}/target"
+    loading.seed_stocks(spark, folder, target)
+    seeded = sorted(loading.load_warehouse(spark, folder, target).collect())
+    assert seeded == sorted(loading.load_warehouse(spark, folder).collect())
+    assert seeded == sorted(loading.load_warehouse(spark, folder, target).collect())
+    counts = {r.table_name: r.n_rows
+              for r in spark.read.parquet(f"{target}/table_counts").collect()}
+    assert counts["fact_prices"] == 8           # three stored, one of them an orphan, five new
+
+
+def test_refresh_again_and_after_a_stop_inserts_nothing_twice(spark, data_root, scratch_dir):
+    folder, target = f"{data_root}/sf0.001", f"{scratch_dir}/refresh"
+    loading.ingest_feeds(spark, folder, out_dir=target)
+    stopped = Load(Warehouse(spark, f"{target}/warehouse", base_dir=folder),
+                   read_raw_bars_csv(spark, f"{target}/raw_bars"),
+                   read_table(spark, folder, "company_names"))
+    stopped.seed_dimensions()
+    stopped.insert_facts()          # stopped before the commit
+    first = loading.daily_refresh(spark, folder, target).toPandas()
+    again = loading.daily_refresh(spark, folder, target).toPandas()
+    assert len(first) == len(again) == loading.daily_refresh(spark, folder).count()
+    assert not again.duplicated(["ticker", "date"]).any()
+
+
+def test_late_bars_change_only_what_their_windows_reach(spark):
+    days = [f"2025-{month:02d}-{day:02d}" for month in range(1, 7) for day in range(1, 29)]
+    fact, stock, sector = star(spark, [
+        (ticker, day, 50 + (i * 7 + shift) % 31, 100 + (i * 13) % 17)
+        for shift, ticker in enumerate(("AAA", "BBB", "CCC")) for i, day in enumerate(days)])
+    late = fact.where("stock_id = 0 AND date = '2025-04-03' OR stock_id = 1 AND date >= '2025-06-20'")
+    got = loading.changed_indicators(fact, late, stock, sector)
+    whole = ind.indicator_panel(star_join(fact, stock, sector)).select(*ind.PANEL_COLUMNS)
+    want = whole.where("ticker = 'AAA' AND date >= '2025-04-03' OR ticker = 'BBB' AND date >= '2025-06-20'")
+    assert sorted(got.collect()) == sorted(want.collect())

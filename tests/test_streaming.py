@@ -11,9 +11,11 @@ import pyarrow.parquet as pq
 from barlake.operators import indicators as ind
 from barlake.operators import ingest as ig
 from barlake.operators.star import star_join
-from barlake.sources.tables import FEED_ROWS, UNIVERSE
+from barlake.plans import loading, views
+from barlake.plans.warehouse import Warehouse
+from barlake.sources.tables import COMPANY_NAMES, FEED_ROWS, UNIVERSE, read_table
 from barlake.streaming import live
-from tests.fixtures import star
+from tests.fixtures import raw_rows, star, write_tables
 
 BARS = [("AAA", f"2025-01-{day:02d}", 100 + (day * 7) % 13, 100 * (1 + (day * 5) % 7))
         for day in range(1, 29)] + \
@@ -67,3 +69,32 @@ def test_feed_monitor_equals_batch_status(spark, scratch_dir):
                                        f"{scratch_dir}/monitor")
     want = ig.feed_status(spark.createDataFrame(rows, FEED_ROWS), universe)
     assert sorted(status.collect()) == sorted(want.collect())
+
+
+def test_streams_read_dataset_folders_and_runs_in_pieces(spark, data_root, scratch_dir):
+    folder = f"{scratch_dir}/tables"
+    for name in ("fact_prices", "raw_bars", "feed_rows", "universe", "dim_stock", "dim_sector",
+                 "company_names"):
+        table = read_table(spark, f"{data_root}/sf0.001", name)
+        table.repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for stream, batch in ((live.stream_daily_returns, views.daily_returns),
+                          (live.stream_feed_status, loading.feed_status),
+                          (live.stream_load_prices, loading.load_warehouse)):
+        want = batch(spark, folder)
+        assert sorted(map(repr, stream(spark, folder).select(want.columns).collect())) == \
+            sorted(map(repr, want.collect()))
+
+
+def test_run_that_lands_in_pieces_loses_no_bar(spark, scratch_dir):
+    fact, stock, sector = star(spark, [("AAA", "2026-05-01", 10.0, 100)])
+    base = write_tables(f"{scratch_dir}/base", fact_prices=fact, dim_stock=stock, dim_sector=sector)
+    names = spark.createDataFrame([], COMPANY_NAMES)
+    landing, work = f"{scratch_dir}/landing", f"{scratch_dir}/load"
+    os.makedirs(landing)
+    # Made-up rows of one run, in two files.
+    for line, day in enumerate(("2026-05-04", "2026-05-05")):
+        _land(raw_rows(spark, [("2026-05-06", line, day, "AAA", "Tech", 11.0, 5.0)]), landing,
+              f"bars-{line}")
+        bars = live.run_stream_load(spark, landing, "bars-*.parquet",
+                                    Warehouse(spark, f"{scratch_dir}/wh", base_dir=base), names, work)
+    assert [r.date.day for r in bars.orderBy("date").collect()] == [1, 4, 5]
