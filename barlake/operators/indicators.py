@@ -162,3 +162,31 @@ def volume_anomaly(panel: DataFrame) -> DataFrame:
 def volume_spikes(panel: DataFrame) -> DataFrame:
     """The flagged bars of vw_volume_anomaly; the filter runs after the window."""
     return volume_anomaly(panel).where(F.col("is_volume_spike"))
+
+
+def period_bars(bars: DataFrame, periods=("week", "month"), keys=SERIES_KEYS) -> DataFrame:
+    """Each stock's bars rolled up to calendar periods, one row per period with a bar.
+
+    Weeks start on Monday; period_start is the first day of the period, traded
+    or not.  open is the earliest and close the latest non-NULL one, high and
+    low the extremes, volume the sum.  return_pct is the change from the close
+    of the stock's previous period of the same kind, NULL where either close is
+    NULL or the previous one is 0.
+    """
+    started = F.explode(F.array(*[
+        F.struct(F.lit(p).alias("period"), F.date_trunc(p, "date").cast("date").alias("period_start"))
+        for p in periods]))
+
+    def when(column: str):
+        return F.when(F.col(column).isNotNull(), F.col("date"))
+
+    rolled = (bars.withColumn("_p", started)
+              .groupBy(*keys, "_p.period", "_p.period_start")
+              .agg(F.count("*").alias("n_bars"), F.min_by("open", when("open")).alias("open"),
+                   F.max("high").alias("high"), F.min("low").alias("low"),
+                   F.max_by("close", when("close")).alias("close"),
+                   F.sum("volume").alias("volume")))
+    previous = F.lag("close").over(Window.partitionBy(*keys, "period").orderBy("period_start"))
+    new, old = F.col("close").cast("double"), previous.cast("double")
+    return rolled.select("period", "ticker", "period_start", "n_bars", "open", "high", "low", "close",
+                         "volume", (F.try_divide(new - old, old) * 100).alias("return_pct"))

@@ -50,10 +50,15 @@ def with_position(df: DataFrame, order: list, name: str) -> DataFrame:
 # ---------------------------------------------------------------- overview page
 
 def market_kpis(bars: DataFrame) -> DataFrame:
-    """Stocks, sectors and date range present in the joined bars; one row."""
-    agg = bars.agg(F.count_distinct("ticker").alias("n_stocks"),
-                   F.count_distinct("sector_name").alias("n_sectors"),
-                   F.min("date").alias("min_date"), F.max("date").alias("max_date"))
+    """Stocks, sectors and date range present in the joined bars; one row.
+
+    Distinct values are counted over one row per stock, not over the bars.
+    """
+    stocks = bars.groupBy("ticker", "sector_name").agg(F.min("date").alias("first"),
+                                                       F.max("date").alias("last"))
+    agg = stocks.agg(F.count_distinct("ticker").alias("n_stocks"),
+                     F.count_distinct("sector_name").alias("n_sectors"),
+                     F.min("first").alias("min_date"), F.max("last").alias("max_date"))
     label = F.concat_ws(" → ", F.date_format("min_date", "yyyy-MM-dd"),
                         F.date_format("max_date", "yyyy-MM-dd"))
     return agg.withColumn("date_range",
@@ -63,22 +68,20 @@ def market_kpis(bars: DataFrame) -> DataFrame:
 def total_return(bars: DataFrame) -> DataFrame:
     """First close, last close and whole-period percent return of each stock.
 
-    NULL closes are dropped first, so each stock starts from its first
-    non-NULL close.  min_by / max_by on the scalar date key keep the
-    aggregation two-phase.  A stock whose closes are all NULL keeps NULLs.
+    NULL closes have no say, so each stock starts from its first non-NULL
+    close; one whose closes are all NULL keeps NULLs.  One aggregate over one
+    read of the bars, combined before the shuffle.
     """
-    stocks = bars.select("ticker", "sector_name").distinct()
-    closes = (bars.where(F.col("close").isNotNull())
-              .groupBy("ticker")
-              .agg(F.min_by("close", "date").alias("first_close"),
-                   F.max_by("close", "date").alias("last_close")))
+    priced = F.when(F.col("close").isNotNull(), F.col("date"))
+    closes = bars.groupBy("ticker", "sector_name").agg(
+        F.min_by("close", priced).alias("first_close"),
+        F.max_by("close", priced).alias("last_close"))
     pct = F.try_divide((F.col("last_close") - F.col("first_close")) * F.lit(100),
                        F.col("first_close")).cast("double")
-    return (stocks.join(closes, "ticker", "left")
-            .select("ticker", "sector_name",
-                    F.col("first_close").cast("double").alias("first_close"),
-                    F.col("last_close").cast("double").alias("last_close"),
-                    pct.alias("total_return_pct")))
+    return closes.select("ticker", "sector_name",
+                         F.col("first_close").cast("double").alias("first_close"),
+                         F.col("last_close").cast("double").alias("last_close"),
+                         pct.alias("total_return_pct"))
 
 
 def sector_avg_return(totals: DataFrame) -> DataFrame:

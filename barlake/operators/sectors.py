@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.functions.numeric import cents, mean_rounded, round_ratio
-from barlake.operators.indicators import with_returns
+from barlake.functions.numeric import cents, cents_long, mean_rounded, round_ratio
+from barlake.operators.indicators import series_window, trailing, with_returns
 
 R_SCALE = 15
 
@@ -22,11 +22,13 @@ def sector_performance(bars: DataFrame) -> DataFrame:
     The return is taken over each stock's own series before grouping.
     stock_count counts stocks with a bar that day, whether or not their return
     is NULL; a day whose returns are all NULL keeps a NULL mean.  Means are
-    exact and rounded half away from zero (4 and 2 places).
+    exact and rounded half away from zero (4 and 2 places).  A stock counts by
+    its first bar of the day, found in the window that the returns use anyway.
     """
-    df = with_returns(bars)
+    again = F.lag("date").over(series_window()).eqNullSafe(F.col("date"))
+    df = with_returns(bars).withColumn("_again", again)
     agg = df.groupBy("date", "sector_name").agg(
-        F.count_distinct("stock_id").alias("stock_count"),
+        F.count(F.when(~F.col("_again"), 1)).alias("stock_count"),
         F.sum("r").alias("sum_r"),
         F.count("r").alias("n_r"),
         F.sum("close").alias("sum_close"),
@@ -58,6 +60,32 @@ def sector_index(avg_close: DataFrame, base: float = 100.0) -> DataFrame:
                             (F.col("avg_close") / first * F.lit(base)).alias("normalized"))
 
 
+def equal_weight_index(bars: DataFrame, base: float = 100.0) -> DataFrame:
+    """Each sector's equal-weighted index beside the price-weighted one.
+
+    The equal-weighted index chains the plain mean of the members' returns, so
+    it does not jump when a stock joins or misses a day.  Returns are taken
+    from a stock's previous usable close, however old; closes that are NULL or
+    not above 0 are left out, so a mean return stays above −100 % and its
+    logarithm exists.  A day without returns leaves the index as it is.  The
+    price-weighted index is NULL where its base is 0.
+    """
+    day = ["sector_name", "date"]
+    usable = bars.where("close > 0")
+    previous = F.lag("close").over(series_window()).cast("double")
+    means = (usable.withColumn("_r", F.col("close").cast("double") / previous - 1)
+             .groupBy(*day).agg(F.avg("_r").alias("_m")))
+    daily = sector_avg_close(bars).join(means, day, "left")
+    so_far = (Window.partitionBy("sector_name").orderBy("date")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    growth = 1 + F.coalesce(F.col("_m"), F.lit(0.0))
+    first = F.first("avg_close", ignorenulls=True).over(whole)
+    return daily.select(
+        *day, (F.exp(F.sum(F.ln(growth)).over(so_far)) * base).alias("equal_weighted"),
+        (F.try_divide(F.col("avg_close"), first) * base).alias("price_weighted"))
+
+
 def sector_volatility(volatility: DataFrame, periods: int = 252) -> DataFrame:
     """Mean of every non-NULL rounded volatility_30d of a sector's stock-days × √periods.
 
@@ -81,12 +109,12 @@ def sector_correlation(panel: DataFrame, n: int = 30, keys=("stock_id", "ticker"
     stocks' unrounded returns (the stock itself included).  The correlation
     pairs the stock's return with that mean over the current and up to n − 1
     earlier bars with both values, rounded to 4 places; NULL with fewer than
-    two pairs or no variation.  The bars are computed once: the day's mean is
-    a window over (sector, day), whose group holds one row per stock of the
-    sector that day, and the correlation a trailing window per stock.
+    two pairs or no variation.  The means, one row per sector and day, combine
+    before their shuffle and are joined back to the bars.
     """
     r = panel.select(*keys, "date", "sector_name", F.col("r").cast("double").alias("_r"))
-    r = r.withColumn("_m", F.avg("_r").over(Window.partitionBy("sector_name", "date")))
+    means = r.groupBy("sector_name", "date").agg(F.avg("_r").alias("_m"))
+    r = r.join(means, ["sector_name", "date"])
     frame = (Window.partitionBy(*keys).orderBy("date")
              .rowsBetween(-(n - 1), Window.currentRow))
     # The sector's mean exists wherever the stock's return does; pair them by that.
@@ -121,18 +149,18 @@ def sector_leadership(bars: DataFrame) -> DataFrame:
                          (F.col("rank_no") == n).alias("is_laggard"))
 
 
-def sector_breadth(panel: DataFrame) -> DataFrame:
-    """Per sector and day, the share of its stocks trading above their 50-bar average.
+def sector_breadth(bars: DataFrame, n: int = 50) -> DataFrame:
+    """Per sector and day, the share of its stocks trading above their n-bar average.
 
-    Bars with both a close and a 50-bar average count; above is close > ma_50
-    on the rounded average.  breadth_pct = above / counted × 100, rounded half
-    away from zero to 2 places, exactly.  A grouped aggregate that combines
-    map-side.
+    Bars with a close count; above is close > average on the unrounded
+    average, compared exactly as close × count > sum in cents.  breadth_pct =
+    above / counted × 100, rounded half away from zero to 2 places, exactly.
     """
-    counted = F.col("close").isNotNull() & F.col("ma_50").isNotNull()
-    agg = panel.groupBy("sector_name", "date").agg(
-        F.count(F.when(counted, 1)).alias("n_counted"),
-        F.count(F.when(counted & (F.col("close") > F.col("ma_50")), 1)).alias("n_above"))
+    c = cents_long(F.col("close"))
+    above = c * F.count("close").over(trailing(n)) > F.sum(c).over(trailing(n))
+    agg = bars.withColumn("_above", above).groupBy("sector_name", "date").agg(
+        F.count("close").alias("n_counted"),
+        F.count(F.when(F.col("_above"), 1)).alias("n_above"))
     return agg.select("sector_name", "date", "n_counted", "n_above",
                       round_ratio(F.col("n_above") * F.lit(100), F.col("n_counted"), 2)
                       .alias("breadth_pct"))

@@ -48,8 +48,7 @@ def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview page as one long table of (section, key, label, value).
 
     Sections: 'kpi' (stocks, sectors, date range), 'sector_return' (average
-    total return per sector, best first) and 'stock' (the leaderboard).  The
-    three parts share one read of the joined bars.
+    total return per sector, best first) and 'stock' (the leaderboard).
     """
     b = bars(spark, data_dir)
     totals = cut_lineage(rep.total_return(b))
@@ -186,7 +185,17 @@ def sector_leadership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sector and day, the share of stocks trading above their 50-bar average."""
-    return sec.sector_breadth(panel(spark, data_dir))
+    return sec.sector_breadth(bars(spark, data_dir))
+
+
+def equal_weight_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sector's equal-weighted and price-weighted index per day."""
+    return sec.equal_weight_index(bars(spark, data_dir))
+
+
+def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly and monthly bars of each stock with their returns."""
+    return ind.period_bars(bars(spark, data_dir))
 
 
 def latest_sector_performance(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:

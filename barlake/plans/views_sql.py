@@ -442,17 +442,44 @@ SELECT week_start, sector_name, round(week_r, 4) AS mean_daily_return_pct, rank_
 FROM ranked
 """
 
-SECTOR_BREADTH_SQL = _with_panel("""
+SECTOR_BREADTH_SQL = f"WITH {STAR_BARS_CTE}" + """, averaged AS (
+    SELECT sector_name, date, close,
+           close * count(close) OVER w > sum(close) OVER w AS above
+    FROM bars
+    WINDOW w AS (PARTITION BY stock_id ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW))
 SELECT sector_name, date, n_counted, n_above,
        CASE WHEN n_counted > 0 THEN
             CAST((2 * n_above * 10000 + n_counted) // (2 * n_counted) AS DOUBLE) / 100 END
            AS breadth_pct
-FROM (SELECT sector_name, date,
-             count(*) FILTER (WHERE close IS NOT NULL AND ma_50 IS NOT NULL) AS n_counted,
-             count(*) FILTER (WHERE close IS NOT NULL AND ma_50 IS NOT NULL AND close > ma_50)
-                 AS n_above
-      FROM panel GROUP BY sector_name, date)
-""")
+FROM (SELECT sector_name, date, count(close) AS n_counted, count(*) FILTER (WHERE above) AS n_above
+      FROM averaged GROUP BY sector_name, date)
+"""
+
+EQUAL_WEIGHT_INDEX_SQL = f"WITH {STAR_BARS_CTE}" + """, returns AS (
+    SELECT sector_name, date, CAST(close AS DOUBLE)
+           / lag(CAST(close AS DOUBLE)) OVER (PARTITION BY stock_id ORDER BY date) - 1 AS r
+    FROM bars WHERE close > 0),
+means AS (SELECT sector_name, date, coalesce(avg(r), 0) AS m FROM returns GROUP BY sector_name, date),
+daily AS (SELECT sector_name, date, avg(close) AS avg_close FROM bars GROUP BY sector_name, date)
+SELECT sector_name, date,
+       100 * product(1 + coalesce(m, 0)) OVER (PARTITION BY sector_name ORDER BY date)
+           AS equal_weighted,
+       100 * avg_close / nullif(first_value(avg_close IGNORE NULLS) OVER (
+           PARTITION BY sector_name ORDER BY date
+           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING), 0) AS price_weighted
+FROM daily LEFT JOIN means USING (sector_name, date)
+"""
+
+PERIOD_BARS_SQL = f"WITH {STAR_BARS_CTE}" + """, rolled AS (
+    SELECT period, ticker, CAST(date_trunc(period, date) AS DATE) AS period_start,
+           count(*) AS n_bars, arg_min(open, date) AS open, max(high) AS high, min(low) AS low,
+           arg_max(close, date) AS close, CAST(sum(volume) AS BIGINT) AS volume
+    FROM bars CROSS JOIN (VALUES ('week'), ('month')) p(period)
+    GROUP BY ALL)
+SELECT * EXCLUDE (old), CAST(close - old AS DOUBLE) / nullif(CAST(old AS DOUBLE), 0) * 100 AS return_pct
+FROM (SELECT *, lag(close) OVER (PARTITION BY period, ticker ORDER BY period_start) AS old
+      FROM rolled)
+"""
 
 VIEW_SQL = {
     "star_join": STAR_JOIN_SQL,
@@ -499,6 +526,8 @@ VIEW_SQL = {
     "bar_gaps": BAR_GAPS_SQL,
     "sector_leadership": SECTOR_LEADERSHIP_SQL,
     "sector_breadth": SECTOR_BREADTH_SQL,
+    "equal_weight_index": EQUAL_WEIGHT_INDEX_SQL,
+    "period_bars": PERIOD_BARS_SQL,
 }
 
 PUBLISH_VIEWS_SQL = f"WITH {PANEL_CTE}\n" + """

@@ -59,6 +59,8 @@ JOBS = {
     "bar_gaps": dashboard.bar_gaps,
     "sector_leadership": dashboard.sector_leadership,
     "sector_breadth": dashboard.sector_breadth,
+    "equal_weight_index": dashboard.equal_weight_index,
+    "period_bars": dashboard.period_bars,
     "type_fact_rows": loading.type_fact_rows,
     "new_rows": loading.new_rows,
     "load_warehouse": loading.load_warehouse,
