@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by iterative quantisation.
 
-A learned rotation turns vectors into balanced 64-bit codes whose Hamming
-distance follows the angle.  Vectors whose codes agree in one of four 16-bit
-parts are compared by cosine, so codes up to three bits apart always meet.
+Learned rotations turn vectors into balanced codes whose Hamming distance
+follows the angle.  The code is cut into short keys, and vectors that agree in
+one key are compared by cosine.  There are as many keys as it takes for pairs
+right at the limit to share one, which is measured when the rotations are learned.
 """
 
 from __future__ import annotations
@@ -23,10 +24,17 @@ from barlake.sources.tables import table_path
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MIN_COSINE = 0.95
-#: The rotation is learned on about so many vectors, chosen by a hash of their id.
+#: Rotations are learned on about so many vectors, chosen by a hash of their id.
 SAMPLE_VECTORS = 20_000
 ROUNDS = 30
-PARTS = 4
+#: Keys get as many bits as leave about so many vectors to a bucket, or up to twice as many.
+BUCKET_VECTORS = 500
+MOST_BITS = 16
+#: The share of pairs at the limit that may share no key, measured on so many pairs.
+MISSED = 0.001
+TRIED_PAIRS = 4_000
+#: Where so many keys are not enough, all vectors are compared.
+MOST_KEYS = 100
 #: Vectors compared in one task; a larger bucket is compared block against block.
 BLOCK_VECTORS = 2_000
 
@@ -42,60 +50,62 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     link with nothing, and so do rows without an id.  Rows that share an id are
     different vectors whose links add up.
 
-    Equal vectors are compared once.  A pair that meets in several parts counts
+    Equal vectors are compared once.  A pair that shares several keys counts
     in the first alone, which both sides know from their codes, so tasks return
     sums for each vector and never pairs.
     """
     spark = vectors.sparkSession
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"),
-                          F.col(vector_col).cast("array<double>").alias("v"))
+    kind = vectors.schema[vector_col].dataType.simpleString()
+    kind = kind if kind == "array<float>" else "array<double>"
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast(kind).alias("v"))
     usable = rows.where(F.expr(
         "id IS NOT NULL AND size(v) > 0 AND forall(v, x -> x IS NOT NULL AND NOT isnan(x) "
         "AND abs(x) < double('Infinity')) AND exists(v, x -> x != 0)"))
-    sizes = usable.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if sizes is None:
-        return _described(rows, None, None, id_col)
-    usable = usable.where(F.size("v") == sizes.n)
+    most = usable.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    usable = usable.where(F.size("v") == (most.n if most else 0))
     distinct = cut_lineage(usable.groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    sample = hashed_sample(distinct, "id", SAMPLE_VECTORS).select("v").toArrow()
-    model = spark.sparkContext.broadcast(learn_rotation(
-        _matrix(sample["v"].combine_chunks()) if len(sample) else np.zeros((0, sizes.n))))
+    planes = {}
+    for size, count in distinct.groupBy(F.size("v")).count().collect():
+        bits = min(max(int(np.log2(count / BUCKET_VECTORS)), 0), MOST_BITS)
+        if bits:
+            sample = hashed_sample(distinct.where(F.size("v") == size), "id", SAMPLE_VECTORS)
+            planes[size] = learn_keys(_matrix(sample.select("v").toArrow()["v"].combine_chunks()),
+                                      bits, min_cosine)
+    model = spark.sparkContext.broadcast(planes)
 
     def encode(batches):
-        mean, rotation = model.value
         for batch in batches:
-            if len(batch):
-                codes = binary_codes(_matrix(batch["v"]), mean, rotation)
+            sizes = batch["v"].value_lengths().to_numpy()
+            for size in np.unique(sizes):
+                part = batch.filter(pa.array(sizes == size))
+                codes = binary_codes(_matrix(part["v"]), model.value.get(int(size)))
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch[c] for c in ("id", "copies", "v")), pa.FixedSizeListArray.from_arrays(
-                        pa.array(codes.ravel().astype(np.int32)), PARTS).cast(pa.list_(pa.int32()))],
+                    [*(part[c] for c in ("id", "copies", "v")), pa.FixedSizeListArray.from_arrays(
+                        pa.array(codes.ravel().astype(np.int32)), codes.shape[1]).cast(pa.list_(pa.int32()))],
                     names=["id", "copies", "v", "code"])
 
-    coded = cut_lineage(distinct.mapInArrow(
-        encode, "id long, copies long, v array<double>, code array<int>"))
-    placed = coded.select("id", F.posexplode("code").alias("part", "value"))
-    buckets = (placed.groupBy("part", "value").agg(F.count("*").alias("n")).where("n > 1")
-               .select("part", "value", F.ceil(F.col("n") / BLOCK_VECTORS).cast("int").alias("blocks")))
+    coded = cut_lineage(distinct.mapInArrow(encode, f"id long, copies long, v {kind}, code array<int>"))
+    bucket = ["size", "part", "value"]
+    placed = coded.select("id", F.size("v").alias("size"), F.posexplode("code").alias("part", "value"))
+    buckets = (placed.groupBy(*bucket).agg(F.count("*").alias("n")).where("n > 1")
+               .select(*bucket, F.ceil(F.col("n") / BLOCK_VECTORS).cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    compared = (coded.select("id", "copies", "v", "code", F.posexplode("code").alias("part", "value"))
-                .join(buckets, ["part", "value"]).withColumn("own", own)
+    compared = (coded.select("id", "copies", "v", "code", F.size("v").alias("size"),
+                             F.posexplode("code").alias("part", "value"))
+                .join(buckets, bucket).withColumn("own", own)
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                 .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}))
 
     def link(table: pa.Table) -> pa.Table:
         return _link_bucket(table, min_cosine)
 
-    found = cut_lineage(compared.select("id", "copies", "v", "code", "part", "value", "own", "i", "j")
-                        .groupBy("part", "value", "i", "j")
+    found = cut_lineage(compared.select("id", "copies", "v", "code", *bucket, "own", "i", "j")
+                        .groupBy(*bucket, "i", "j")
                         .applyInArrow(link, "id long, root long, n long"))
     return _described(rows, distinct, found, id_col)
 
 
-def _described(rows: DataFrame, distinct: DataFrame | None, found: DataFrame | None,
-               id_col: str) -> DataFrame:
-    if distinct is None:
-        return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"),
-                           F.col("id").alias("component_id"), F.lit(True).alias("kept"))
+def _described(rows: DataFrame, distinct: DataFrame, found: DataFrame, id_col: str) -> DataFrame:
     groups = connected_components(found.select("id", "root"))
     links = found.groupBy("id").agg(F.sum("n").alias("n"))
     classes = (distinct.join(links, "id", "left").join(groups, "id", "left")
@@ -111,42 +121,63 @@ def _described(rows: DataFrame, distinct: DataFrame | None, found: DataFrame | N
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
     """Unit vectors as rows; scaled first, so that no square overflows or vanishes."""
-    values = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    values = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     values = values / np.abs(values).max(axis=1, keepdims=True, initial=1e-300)
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def learn_rotation(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The mean, and the projection whose signs lose the least of the centred vectors."""
-    size = units.shape[1]
-    if len(units) < 2:
-        return np.zeros(size), np.eye(size)
-    mean = units.mean(axis=0)
-    centred = units - mean
-    _, axes = np.linalg.eigh(centred.T @ centred)
+def learn_keys(units: np.ndarray, bits: int, min_cosine: float) -> np.ndarray | None:
+    """Planes (component, key, bit) whose sides give the keys; None if too many keys were needed.
+
+    Vectors are not centred: that would widen the angles between vectors that
+    all lean one way, and near ones would part.
+    """
+    rng = np.random.default_rng(0)
+    some = units[::-(-len(units) // TRIED_PAIRS)]
+    aside = rng.normal(size=some.shape)
+    aside -= (aside * some).sum(axis=1, keepdims=True) * some
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+    others = min_cosine * some + np.sqrt(max(1 - min_cosine**2, 0)) * aside
+    apart = np.ones(len(some), bool)
+    planes, keys = np.zeros((units.shape[1], 0)), []
+    while len(keys) < MOST_KEYS:
+        while planes.shape[1] < bits:
+            planes = np.hstack([planes, learn_rotation(units, rng)])
+        key, planes = planes[:, :bits], planes[:, bits:]
+        keys.append(key)
+        apart &= ((some @ key >= 0) != (others @ key >= 0)).any(axis=1)
+        if apart.mean() <= MISSED:
+            return np.stack(keys, axis=1)
+    return None
+
+
+def learn_rotation(units: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """From a random start, the projection whose signs lose the least of the vectors."""
+    _, axes = np.linalg.eigh(units.T @ units)
     axes = axes[:, ::-1][:, :64]
-    projected = centred @ axes
-    random = np.random.default_rng(0).normal(size=(axes.shape[1],) * 2)
-    rotation = np.linalg.qr(random)[0]
+    projected = units @ axes
+    rotation = np.linalg.qr(rng.normal(size=(axes.shape[1],) * 2))[0]
     for _ in range(ROUNDS):
         signs = np.where(projected @ rotation >= 0, 1.0, -1.0)
         left, _, right = np.linalg.svd(signs.T @ projected)
         rotation = (left @ right).T
-    return mean, axes @ rotation
+    return axes @ rotation
 
 
-def binary_codes(units: np.ndarray, mean: np.ndarray, rotation: np.ndarray) -> np.ndarray:
-    """Each vector's code as PARTS whole numbers of up to 16 bits."""
-    bits = (units - mean) @ rotation >= 0
-    return np.stack([part @ (1 << np.arange(part.shape[1])) for part in
-                     np.array_split(bits, PARTS, axis=1)], axis=1)
+def binary_codes(units: np.ndarray, planes: np.ndarray | None) -> np.ndarray:
+    """Each vector's keys as whole numbers; without planes, one key that all share."""
+    if planes is None:
+        return np.zeros((len(units), 1), np.int64)
+    size, keys, bits = planes.shape
+    sides = units @ planes.reshape(size, -1) >= 0
+    return sides.reshape(len(units), keys, bits) @ (1 << np.arange(bits))
 
 
 def _link_bucket(table: pa.Table, min_cosine: float) -> pa.Table:
-    """Links of each vector that this part counts, and a vector that stands for its group."""
+    """Links of each vector that this key counts, and a vector that stands for its group."""
     ids, copies, own = (table[c].to_numpy() for c in ("id", "copies", "own"))
     units = _matrix(table["v"].combine_chunks())
-    codes = table["code"].combine_chunks().flatten().to_numpy().reshape(len(ids), PARTS)
+    codes = table["code"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     part, i, j = (table[c][0].as_py() for c in ("part", "i", "j"))
     n = np.zeros(len(ids), np.int64)
     root = np.arange(len(ids))
@@ -156,8 +187,9 @@ def _link_bucket(table: pa.Table, min_cosine: float) -> pa.Table:
         near[np.arange(near.shape[0]), np.arange(begin, begin + near.shape[0])] = False
         if i != j:
             near &= own[mine, None] != own
+        one, other = np.nonzero(near)
         for earlier in range(part):
-            near &= codes[mine, earlier, None] != codes[:, earlier]
+            near[one, other] &= codes[begin + one, earlier] != codes[other, earlier]
         n[mine] = near @ copies
         for row in np.flatnonzero(near.any(axis=1)):
             groups = np.unique(np.append(root[near[row]], root[begin + row]))

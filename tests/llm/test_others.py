@@ -66,3 +66,30 @@ def test_embedding_links_equal_all_pairs(spark):
     assert sum(r.n_links for r in found.values()) >= 0.9 * links.sum() > 0
     assert all((found[k].n_links, found[k].component_id, found[k].kept) == (0, k, True) for k, _ in odd)
     assert found[len(vectors) - 2].component_id == found[0].component_id == 0
+
+
+def test_embedding_links_at_the_limit(spark):
+    """Pairs with a cosine between 0.95 and 0.97, among vectors spread evenly."""
+    rng = np.random.default_rng(5)
+    one, aside = rng.normal(size=(2, 2000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    aside -= (aside * one).sum(axis=1, keepdims=True) * one
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    cosine = rng.uniform(0.9501, 0.97, size=(2000, 1))
+    rows = [(k, v.tolist()) for k, v in enumerate(np.vstack([one, cosine * one + np.sqrt(1 - cosine**2) * aside]))]
+    found = binary_codes.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert found.where("n_links = 1 AND component_id = vec_id % 2000").count() >= 0.995 * len(rows)
+
+
+def test_keys_for_large_tables_hold_pairs_at_the_limit():
+    """Also where all vectors lean one way."""
+    rng = np.random.default_rng(6)
+    for lean in (0, 1.3):
+        one = rng.normal(size=(5000, 64)) + lean
+        one /= np.linalg.norm(one, axis=1, keepdims=True)
+        aside = rng.normal(size=one.shape)
+        aside -= (aside * one).sum(axis=1, keepdims=True) * one
+        other = 0.951 * one + np.sqrt(1 - 0.951**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+        planes = binary_codes.learn_keys(one, 10, 0.95)
+        same = binary_codes.binary_codes(one, planes) == binary_codes.binary_codes(other, planes)
+        assert same.any(axis=1).mean() >= 0.995
