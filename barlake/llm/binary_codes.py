@@ -46,8 +46,8 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     Returns one row per row of `vectors`: the id, `n_links` (other vectors
     linked directly), `component_id` (the smallest id that links reach, itself
     included) and `kept` (whether it is that one).  Vectors that are null, zero
-    or of another length than most, or that hold null or non-finite components,
-    link with nothing, and so do rows without an id.  Rows that share an id are
+    or empty, or that hold null or non-finite components, link with nothing, and
+    so do rows without an id.  Vectors of different lengths never link.  Rows that share an id are
     different vectors whose links add up.
 
     Equal vectors are compared once.  A pair that shares several keys counts
@@ -61,8 +61,6 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     usable = rows.where(F.expr(
         "id IS NOT NULL AND size(v) > 0 AND forall(v, x -> x IS NOT NULL AND NOT isnan(x) "
         "AND abs(x) < double('Infinity')) AND exists(v, x -> x != 0)"))
-    most = usable.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = usable.where(F.size("v") == (most.n if most else 0))
     distinct = cut_lineage(usable.groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     planes = {}
     for size, count in distinct.groupBy(F.size("v")).count().collect():

@@ -93,3 +93,11 @@ def test_keys_for_large_tables_hold_pairs_at_the_limit():
         planes = binary_codes.learn_keys(one, 10, 0.95)
         same = binary_codes.binary_codes(one, planes) == binary_codes.binary_codes(other, planes)
         assert same.any(axis=1).mean() >= 0.995
+
+
+def test_embedding_links_within_each_length(spark):
+    rows = [(k, [1.0, float(k % 3), 0.0]) for k in range(9)] + [(k, [1.0, float(k % 2)]) for k in range(10, 14)]
+    found = binary_codes.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == {
+        0: (2, 0), 3: (2, 0), 6: (2, 0), 1: (2, 1), 4: (2, 1), 7: (2, 1), 2: (2, 2), 5: (2, 2), 8: (2, 2),
+        10: (1, 10), 12: (1, 10), 11: (1, 11), 13: (1, 11)}
