@@ -28,7 +28,7 @@ ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 ACCOUNT = (r"""\b(?i:client_id|account_id|account|user_?name|user|login)["']?\x20*[:=]\x20*["']?"""
            r"""[A-Za-z0-9_.@-]{3,}""")
-KEY = r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])"
+KEY = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])"
 ENDPOINT = r"""\bhttps?://[^\s"'<>]+"""
 
 

@@ -169,16 +169,19 @@ def test_secrets(spark, empty):
     texts = {
         1: f"é password = 'longenough' and {access}, token: short", 2: "0123456789abcdef" * 2,
         3: f"login: someone uses {key} at https://api.example.com/v1", 4: f"only {key} here", 5: None,
-        6: f"login: someone {'x ' * 300} {key}", 7: "see https://example.com, user: me2"}
+        6: f"login: someone {'x ' * 300} {key}", 7: "see https://example.com, user: me2",
+        8: f"AWS_ACCESS_KEY_ID={access}\nAWS_SECRET_ACCESS_KEY={key}\n", 9: f"user=me2 token={key}"}
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in texts.items()], SCHEMA)
     found = {r.doc_id: [(s.kind, texts[r.doc_id][s.start:s.after]) for s in r.spans]
              for r in secret_scan.secret_spans(docs).collect()}
     assert found == {
         1: [("assign", "password = 'longenough"), ("access", access)], 2: [("hex", texts[2])],
         3: [("account", "login: someone"), ("key", key), ("endpoint", "https://api.example.com/v1")],
-        4: [], 5: [], 6: [], 7: []}
+        4: [], 5: [], 6: [], 7: [], 8: [("access", access), ("key", key)],
+        9: [("account", "user=me2"), ("assign", f"token={key}")]}
     clean = {r.doc_id: r.text for r in secret_scan.redact_secrets(docs).collect()}
     assert clean[1] == "é [secret]' and [secret], token: short" and clean[2] == "[secret]"
+    assert clean[8] == "AWS_ACCESS_KEY_ID=[secret]\nAWS_SECRET_ACCESS_KEY=[secret]\n"
     assert all(clean[k] == texts[k] for k in (4, 5, 6, 7))
     assert secret_scan.secret_spans(empty).count() == 0
 
