@@ -1,7 +1,7 @@
 """Main text of web pages, without what a site repeats on its pages.
 
 Navigation, footers, forms, adverts, comments and the like go by their tag or
-name.  What remains of a site's template shows by repetition: every container
+name, unless they hold the page's article.  What remains of a site's template shows by repetition: every container
 of a page is hashed, and one that recurs under many titles of the same host is
 deleted from all its pages.
 """
@@ -29,6 +29,8 @@ TEMPLATE_TITLES = 5
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>|<[!?][^>]*>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
+#: What an open element is: kept, in a form, or left out for another reason.
+_KEPT, _FORM, _OUT = range(3)
 _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "xmp"}
 _GONE = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "object"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "wbr"}
@@ -42,6 +44,10 @@ _NAMED_GONE = {"ad", "ads", "advert", "adverts", "advertisement", "advertising",
                "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination",
                "popup", "promo", "promotion", "related", "share", "sharing", "sidebar", "signup",
                "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Words that such names are joined with, as in site-footer; has-sidebar and no-comments name a whole page.
+_NAMED_WITH = {"area", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "global",
+               "inner", "item", "items", "links", "list", "main", "post", "posts", "primary", "secondary",
+               "section", "site", "slot", "text", "thread", "top", "unit", "x"}
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
@@ -102,14 +108,38 @@ def parse_page(html: str) -> tuple[int, list[str], list[tuple[int, int, int]]]:
 
     A container is the hash of its markup and the blocks it holds (the first,
     and the one after its last).
+
+    Articles in an element that is left out are mostly comments or teasers.  If
+    the page has no other article and less text besides, they are its own.  A
+    form around all text of a page is no form to leave out either.
+    """
+    page, marked, passed_over = _read_page(html, False)
+    if passed_over and not marked:
+        other, marked, _ = _read_page(html, True)
+        length = lambda found: sum(map(len, found[1]))
+        if not page[1] or marked and length(other) > length(page):
+            return other
+    return page
+
+
+def _named_gone(names: str) -> bool:
+    """Whether one of these class names, ids and roles is that of something to leave out."""
+    return any(not _NAMED_GONE.isdisjoint(words) and words <= _NAMED_GONE | _NAMED_WITH
+               for words in (set(_WORD.findall(name)) for name in names.lower().split()))
+
+
+def _read_page(html: str, anywhere: bool) -> tuple[tuple, bool, bool]:
+    """What `parse_page` returns, whether the page marks main text, and whether any was passed over.
+
+    `anywhere` takes articles in elements that are left out, and forms.
     """
     blocks: list[str] = []
     inside: list[bool] = []
     parts: list[tuple[int, int, int]] = []
     pending: list[str] = []
-    # Each open element: tag, whether it is left out, whether it is main text, where it began.
-    stack: list[tuple[str, bool, bool, int, int]] = [("", False, False, 0, 0)]
-    title, at = "", 0
+    # Each open element: tag, whether and why it is left out, whether it is main text, where it began.
+    stack: list[tuple[str, int, bool, int, int]] = [("", _KEPT, False, 0, 0)]
+    title, at, passed_over = "", 0, False
 
     def end_block() -> None:
         if pending:
@@ -163,10 +193,17 @@ def parse_page(html: str) -> tuple[int, list[str], list[tuple[int, int, int]]]:
         if tag in _VOID or match[3].endswith("/") and tag in ("svg", "path"):
             continue
         _, left_out, main, _, _ = stack[-1]
-        left_out = left_out or tag in _GONE or tag == "header" and not main
-        if not left_out and tag not in ("html", "body", "main", "article") or tag == "article" and main:
+        in_article = tag in ("form", "article") and any(s[0] == "article" for s in stack)
+        if tag == "main" or tag == "article" and not in_article and (anywhere or left_out == _FORM):
+            left_out = _KEPT
+        elif tag == "form" and left_out == _KEPT:
+            left_out = _KEPT if anywhere and not in_article else _FORM
+        elif tag in _GONE and tag != "form" or tag == "header" and not main:
+            left_out = _OUT
+        passed_over |= left_out != _KEPT and tag in ("form", "article")
+        if left_out != _OUT and (tag not in ("html", "body", "main", "article") or tag == "article" and main):
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(match[3])) if match[3] else ""
-            left_out = left_out or not _NAMED_GONE.isdisjoint(_WORD.findall(names.lower()))
+            left_out = _OUT if _named_gone(names) else left_out
         stack.append((tag, left_out, main or tag in ("article", "main"), match.start(), len(blocks)))
     close(1, len(html))
     end_block()
@@ -176,4 +213,4 @@ def parse_page(html: str) -> tuple[int, list[str], list[tuple[int, int, int]]]:
             place.append(place[-1] + keep)
         blocks = [b for b, keep in zip(blocks, inside) if keep]
         parts = [(h, place[f], place[a]) for h, f, a in parts if place[f] < place[a]]
-    return _hash(title or (blocks[0] if blocks else "")), blocks, parts
+    return (_hash(title or (blocks[0] if blocks else "")), blocks, parts), any(inside), passed_over

@@ -32,6 +32,18 @@ def test_page_text(spark):
                      **{20 + k: lines(7, "Sign up now\n") for k in range(9)}}
 
 
+def test_layout_around_an_article_stays():
+    text = "<p>The text of this page.</p>"
+    post = f'<article class="post comments-open">{text}<form>Sign up</form></article>'
+    for page in (f'<div class="layout has-sidebar">{post}</div>', f'<div id="page" class="no-comments">{text}</div>',
+                 f"<form><div><main>{text}</main></div></form>", f"<form><div>{text}</div></form>",
+                 f"<main><h1></h1><form>{post}</form></main>", f'<div class="widget">{post}</div>',
+                 f'{text}<div class="comments-area"><article>Nice!</article></div>', f"{text}<form>Name</form>",
+                 f'<main>{post}<div id="comments"><article>{text * 3}</article></div></main>',
+                 f'{post}<div class="site-footer">The end</div>'):
+        assert page_text.parse_page(page)[1] == ["The text of this page."], page
+
+
 def test_chat_round_trip(spark):
     # Made-up turns, some with the template's own marks in them.
     turns = [(1, 0, "system", "be <|end|> kind"), (1, 1, "user", "<~ <|turn|>assistant<|text|>no"),
