@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.session import cut_lineage
+from barlake.session import cut_lineage, with_row_keys
 from barlake.sources.tables import table_path
 
 WINDOW_WORDS = 10
@@ -130,16 +130,17 @@ def _either(cases: list[tuple[Column, Column]], default: Column | None = None) -
     return out
 
 
-def remove_benchmark(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
-                     text_col: str = "text") -> DataFrame:
+def remove_benchmark(documents: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """`documents` without the benchmark passages in their texts; all else stays as it is.
 
-    A document that is benchmark text by half or more is dropped.
+    A document that is benchmark text by half or more is dropped.  Every row is
+    a document of its own, whatever its id.
     """
-    hits = (benchmark_hits(documents, benchmark, id_col, text_col).where("n_hit > 0")
+    rows = with_row_keys(documents, "__row")
+    hits = (benchmark_hits(rows, benchmark, "__row", text_col).where("n_hit > 0")
             .select(F.struct("spans", (F.col("n_hit") >= DROP_SHARE * F.col("n_words")).alias("drop"))
-                    .alias("__hits"), F.col(id_col).alias("__id")))
-    joined = documents.join(hits, documents[id_col].eqNullSafe(F.col("__id")), "left")
+                    .alias("__hits"), "__row"))
+    joined = rows.join(hits, "__row", "left")
     text = F.when(F.col("__hits").isNull(), F.col(text_col)).otherwise(
         _without(F.col(text_col), F.col("__hits.spans")))
     return (joined.where("__hits IS NULL OR NOT __hits.drop").withColumn(text_col, text)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barlake.session import with_row_keys
 from barlake.sources.tables import table_path
 
 #: Parts of one credential lie at most this many characters apart.
@@ -107,11 +108,15 @@ def _spans(text: Column, pattern: str, matches: Column, rank: int) -> Column:
     return F.when(F.size(matches) > 0, found).otherwise(_NONE())
 
 
-def redact_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`documents` with a placeholder for every secret; all else stays as it is."""
-    spans = (secret_spans(documents, id_col, text_col).where("size(spans) > 0")
-             .select(F.col(id_col).alias("__id"), F.col("spans").alias("__spans")))
-    joined = documents.join(spans, documents[id_col].eqNullSafe(F.col("__id")), "left")
+def redact_secrets(documents: DataFrame, text_col: str = "text") -> DataFrame:
+    """`documents` with a placeholder for every secret; all else stays as it is.
+
+    Every row is a document of its own, whatever its id.
+    """
+    rows = with_row_keys(documents, "__row")
+    spans = (secret_spans(rows, "__row", text_col).where("size(spans) > 0")
+             .select("__row", F.col("spans").alias("__spans")))
+    joined = rows.join(spans, "__row", "left")
     text = F.col(text_col)
     done = F.aggregate(
         "__spans", F.struct(F.lit("").alias("text"), F.lit(0).alias("at")),

@@ -159,6 +159,10 @@ def test_benchmark_passages(spark, documents, empty):
     assert {r.doc_id: r.text for r in clean.collect()} == {2: texts[2], 3: None, 6: texts[6]}
     long = spark.createDataFrame([(1, f"{prose(4, 40)}. {passage}! {prose(5, 40)}")], "doc_id long, text string")
     assert decontaminate.remove_benchmark(long, items).first().text == f"{prose(4, 40)}. ! {prose(5, 40)}"
+    alike = [(i, t) for i in (None, 3) for t in (passage, prose(6, 14), prose(7, 14), f"{prose(4, 40)}. {passage}")]
+    clean = decontaminate.remove_benchmark(spark.createDataFrame(alike, "doc_id long, text string"), items)
+    assert sorted((r.doc_id or 0, r.text) for r in clean.collect()) == sorted(
+        (i, t) for i in (0, 3) for t in (prose(6, 14), prose(7, 14), f"{prose(4, 40)}. "))
     assert decontaminate.benchmark_hits(empty, items).count() == 0
     assert decontaminate.benchmark_hits(documents, items.limit(0)).where("n_hit > 0").count() == 0
 
@@ -183,6 +187,9 @@ def test_secrets(spark, empty):
     assert clean[1] == "é [secret]' and [secret], token: short" and clean[2] == "[secret]"
     assert clean[8] == "AWS_ACCESS_KEY_ID=[secret]\nAWS_SECRET_ACCESS_KEY=[secret]\n"
     assert all(clean[k] == texts[k] for k in (4, 5, 6, 7))
+    alike = spark.createDataFrame([(i, t) for i in (None, 3) for t in (f"x {access}", "y" * 30)], "doc_id long, text string")
+    assert sorted((r.doc_id or 0, r.text) for r in secret_scan.redact_secrets(alike).collect()) == [
+        (0, "x [secret]"), (0, "y" * 30), (3, "x [secret]"), (3, "y" * 30)]
     assert secret_scan.secret_spans(empty).count() == 0
 
 
