@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from barlake.llm.components import connected_components
 from barlake.llm.words import label_repeats, mix, row_slices, shingle_hashes, word_hashes
-from barlake.session import cut_lineage
+from barlake.session import cut_lineage, with_row_keys
 from barlake.sources.tables import table_path
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -84,9 +84,20 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id",
 
 def keep_one_of_each(documents: DataFrame, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """`documents` without those that near-duplicate one with a smaller id."""
-    gone = near_duplicates(documents, id_col, text_col).where("NOT kept").select(id_col)
-    return documents.join(gone.distinct(), id_col, "left_anti").select(documents.columns)
+    """`documents` with one row of each group of near-duplicates: one with the smallest id.
+
+    Every row counts by itself, also where rows share an id; those without one
+    stay only if their whole group has none.
+    """
+    rows = with_row_keys(documents, "__row")
+    classes = cut_lineage(near_duplicates(rows, "__row", text_col))
+    several = classes.where("NOT kept").select("class_id").distinct()
+    grouped = (classes.join(several, "class_id")
+               .join(rows.select("__row", F.col(id_col).alias("__id")), "__row")
+               .select("class_id", "__row", F.struct(F.isnull("__id"), "__id", "__row").alias("rank")))
+    first = grouped.groupBy("class_id").agg(F.min("rank")["__row"].alias("first"))
+    gone = grouped.join(first, "class_id").where("__row != first").select("__row")
+    return rows.join(gone, "__row", "left_anti").select(documents.columns)
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,7 +58,10 @@ def test_near_duplicates(documents, empty):
                        None: None}
     kept = order_minhash.keep_one_of_each(documents)
     assert kept.columns == documents.columns
-    assert {r.doc_id for r in kept.collect()} == {1, 4, 5, 6, 7, 8, 10, 11, 12, None}
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4, 5, 6, 7, 8, 10, 11, 12]
+    alike = documents.where("doc_id IS NULL OR doc_id = 5")
+    again = order_minhash.keep_one_of_each(alike.unionByName(alike)).collect()
+    assert sorted(r.doc_id or 0 for r in again) == [0, 5, 5]  # texts without words are no copies
     assert order_minhash.near_duplicates(empty).count() == 0
 
 
