@@ -54,12 +54,11 @@ def format_conversations(conversations: DataFrame, id_col: str = "conv_id", turn
 def reply_examples(formatted: DataFrame) -> DataFrame:
     """One row per assistant reply: `example` (from 0), `context` (all before it) and `target`.
 
-    The contexts of one conversation repeat each other; a trainer that can take
-    places reads them from `format_conversations` instead.
+    A conversation without replies has one row, where these are null.
     """
     others = [c for c in formatted.columns if c not in ("formatted", "replies")]
     place = lambda name: F.col(f"reply.{name}")
-    return (formatted.select(*others, "formatted", F.posexplode("replies").alias("example", "reply"))
+    return (formatted.select(*others, "formatted", F.posexplode_outer("replies").alias("example", "reply"))
             .select(*others, "example",
                     F.substr("formatted", F.lit(1), place("start")).alias("context"),
                     F.substr("formatted", place("start") + 1, place("chars")).alias("target")))
@@ -76,16 +75,24 @@ def read_turns(formatted: Column) -> Column:
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
-    """What the formatted conversations hold, read back from their own text and marks."""
+    """What the examples of each conversation hold, read back from their own text.
+
+    `formatted_chars` counts every example with its whole context.
+    """
     formatted = format_conversations(conversations)
-    loss = F.replace(F.array_join(F.transform("replies", lambda r: F.substr(
-        F.col("formatted"), r["start"] + 1, r["chars"])), ""), F.lit("<~"), F.lit("<"))
     told = F.array_join(F.transform("turns", lambda t: F.concat(
         t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    return (formatted.withColumns({"turns": read_turns(F.col("formatted")), "loss": loss})
-            .select("conv_id", F.size("turns").cast("long").alias("n_turns"),
-                    F.sha2(told, 256).alias("turns_sha256"),
-                    F.length("loss").cast("long").alias("loss_chars"),
-                    F.sha2("loss", 256).alias("loss_sha256"),
-                    F.length("formatted").cast("long").alias("formatted_chars"),
-                    F.size("replies").cast("long").alias("n_examples")))
+    examples = reply_examples(
+        formatted.withColumn("turns", read_turns(F.col("formatted")))
+        .select("conv_id", "formatted", "replies", F.size("turns").cast("long").alias("n_turns"),
+                F.sha2(told, 256).alias("turns_sha256")))
+    loss = F.replace(F.array_join(F.transform(F.array_sort("targets"), lambda t: t["target"]), ""),
+                     F.lit("<~"), F.lit("<"))
+    return (examples.withColumn("chars", F.length(F.concat("context", "target")))
+            .groupBy("conv_id", "n_turns", "turns_sha256")
+            .agg(F.collect_list(F.when(F.col("example").isNotNull(), F.struct("example", "target")))
+                 .alias("targets"), F.coalesce(F.sum("chars"), F.lit(0)).alias("formatted_chars"))
+            .withColumn("loss", loss)
+            .select("conv_id", "n_turns", "turns_sha256", F.length("loss").cast("long").alias("loss_chars"),
+                    F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars",
+                    F.size("targets").cast("long").alias("n_examples")))

@@ -56,7 +56,11 @@ def test_chat_round_trip(spark):
     assert read == {c: [(r or "", t or "") for k, _, r, t in turns if k == c] for c in (1, 2, 3)}
     examples = chat_format.reply_examples(formatted).orderBy("conv_id", "example").collect()
     assert [(r.conv_id, r.example, r.target) for r in examples] == [
-        (1, 0, "sure <~3"), (1, 1, "bye"), (3, 0, "y"), (3, 1, "y")]
+        (1, 0, "sure <~3"), (1, 1, "bye"), (2, None, None), (3, 0, "y"), (3, 1, "y")]
+    digests = {r.conv_id: r for r in chat_format.chat_digests(rows).collect()}
+    assert {k: (r.n_turns, r.n_examples, r.loss_chars, r.formatted_chars) for k, r in digests.items()} == {
+        k: (n, m, chars, sum(len(e.context + e.target) for e in examples if e.conv_id == k and e.target))
+        for k, n, m, chars in ((1, 5, 2, 10), (2, 1, 0, 0), (3, 3, 2, 2))}
     assert examples[1].context.startswith(examples[0].context + examples[0].target)
     assert chat_format.format_conversations(rows.limit(0)).count() == 0
 
