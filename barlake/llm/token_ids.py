@@ -58,8 +58,9 @@ class TextEncoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by `end_id`, and how many each text has.  Null is empty."""
         plain = pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), "\n", " ")
-        # A full stop or comma after a letter is a token of its own anyway; apart, words repeat more.
-        plain = pc.replace_substring_regex(plain, r"(\pL)([.,]) ", r"\1 \2 ")
+        # A full stop or comma after A-Z is a token of its own anyway; apart, words repeat more.  Other
+        # letters can turn into a letter and a mark in lower case, and the mark joins what follows it.
+        plain = pc.replace_substring_regex(plain, r"([A-Za-z])([.,]) ", r"\1 \2 ")
         split = pc.split_pattern(plain, " ")
         coded = split.values.dictionary_encode()
         if len(self.slots) > REMEMBERED_WORDS:
