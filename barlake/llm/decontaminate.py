@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.llm.columns import let
 from barlake.session import cut_lineage, with_row_keys
 from barlake.sources.tables import table_path
 
@@ -18,12 +19,13 @@ WINDOW_WORDS = 10
 DROP_SHARE = 0.5
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: Benchmarks of more windows are matched by a shuffled join.
-BROADCAST_WINDOWS = 2_000_000
+#: Benchmarks whose windows take more memory are matched by shuffled joins, with the same result.
+BROADCAST_BYTES = 64 << 20
 
 
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
-                   text_col: str = "text", item_col: str = "item_id") -> DataFrame:
+                   text_col: str = "text", item_col: str = "item_id",
+                   broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Benchmark occurrences in every document.
 
     Returns one row per document: the id, `n_words`, `n_hit` (words inside any
@@ -36,6 +38,10 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, id_col: str = "do
     six, so only those runs of a document look themselves up, by hash, among all
     runs of five in the benchmark.  The windows around a match are then looked
     up as text.  Shorter items get shorter runs by the same rule.
+
+    The benchmark is sent to every task if it takes at most `broadcast_bytes`.
+    Otherwise runs are shuffled as numbers, and only texts with a match are
+    read again for the windows around it.
     """
     items = (benchmark.select(F.col(item_col).cast("string").alias("item"),
                               _words(F.col("text")).alias("words"))
@@ -50,26 +56,26 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, id_col: str = "do
     keys = (items.select(F.explode(_either(
                 [(F.col("n") == n, _runs("words", n, 1)) for n in lengths])).alias("run"))
             .select("run.hash").distinct())
-    # One more entry matches every document once and so brings its word count along.
-    keys = keys.unionByName(documents.sparkSession.range(1).select(F.lit(0).cast("long").alias("hash")))
-    if windows.count() <= BROADCAST_WINDOWS:
-        keys, windows = F.broadcast(keys), F.broadcast(windows)
-
-    counted = F.array(F.struct(F.lit(0).alias("n"), F.lit(0).alias("at"),
-                               F.lit(0).cast("long").alias("hash")))
-    near = (documents.select(F.col(id_col).alias("doc"), _words(F.col(text_col)).alias("words"))
-            .select("doc", "words", F.inline(F.concat(
-                counted, *[_runs("words", n, _stride(n)) for n in lengths])))
-            .join(keys, "hash"))
-    first = F.greatest(F.col("at") - _either([(F.col("n") == n, F.lit(_stride(n) - 1))
-                                              for n in lengths], F.lit(0)), F.lit(0))
-    last = F.least(F.col("at"), F.size("words") - F.col("n"))
-    found = (near.select("doc", "n", F.size("words").alias("n_words"), "words",
-                         F.explode_outer(F.when((F.col("n") > 0) & (first <= last),
-                                                F.sequence(first, last))).alias("at"))
-             .withColumn("window", F.when(F.col("n") > 0, _fold(_run("words", F.col("at"), F.col("n")))))
-             .drop("words").join(windows, ["n", "window"], "left")
-             .where("n = 0 OR items IS NOT NULL"))
+    texts = documents.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    runs = F.concat(*[_runs("words", n, _stride(n)) for n in lengths])
+    bytes_sent = windows.agg(F.sum(F.octet_length("window") + F.octet_length(F.array_join("items", "  ")) + 64)).first()[0]
+    if (bytes_sent or 0) <= broadcast_bytes:
+        # One more entry matches every document once and so brings its word count along.
+        counted = F.array(F.struct(F.lit(0).alias("n"), F.lit(0).alias("at"),
+                                   F.lit(0).cast("long").alias("hash")))
+        keys = keys.unionByName(documents.sparkSession.range(1).select(F.lit(0).cast("long").alias("hash")))
+        near = (texts.select("doc", _words(F.col("text")).alias("words"))
+                .select("doc", "words", F.inline(F.concat(counted, runs))).join(F.broadcast(keys), "hash"))
+        found = (_windows_near(near, lengths).join(F.broadcast(windows), ["n", "window"], "left")
+                 .where("n = 0 OR items IS NOT NULL").drop("window"))
+    else:
+        texts = with_row_keys(texts, "row").select("row", "doc", _words(F.col("text")).alias("words"))
+        matched = (texts.select("row", F.inline(runs)).join(keys, "hash")
+                   .groupBy("row").agg(F.collect_list(F.struct("n", "at")).alias("matched")))
+        near = texts.join(matched, "row").select("doc", "words", F.inline("matched"))
+        found = (_windows_near(near, lengths).join(windows, ["n", "window"]).drop("window")
+                 .unionByName(texts.select("doc", F.lit(0).alias("n"), F.size("words").alias("n_words")),
+                              allowMissingColumns=True))
     spans = F.aggregate(
         F.array_sort("hits"), F.array().cast("array<struct<first:int,after:int>>"),
         lambda done, hit: F.when(
@@ -90,6 +96,18 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, id_col: str = "do
                     "items", "spans"))
 
 
+def _windows_near(runs: DataFrame, lengths: list[int]) -> DataFrame:
+    """The windows of n words that hold one of the runs whole; a run with n = 0 stays without any."""
+    first = F.greatest(F.col("at") - _either([(F.col("n") == n, F.lit(_stride(n) - 1))
+                                              for n in lengths], F.lit(0)), F.lit(0))
+    last = F.least(F.col("at"), F.size("words") - F.col("n"))
+    return (runs.select("doc", "n", F.size("words").alias("n_words"), "words",
+                        F.explode_outer(F.when((F.col("n") > 0) & (first <= last),
+                                               F.sequence(first, last))).alias("at"))
+            .withColumn("window", F.when(F.col("n") > 0, _fold(_run("words", F.col("at"), F.col("n")))))
+            .drop("words"))
+
+
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), GAP, -1), "")
 
@@ -149,21 +167,29 @@ def remove_benchmark(documents: DataFrame, benchmark: DataFrame, text_col: str =
 
 def _without(text: Column, spans: Column) -> Column:
     """Join a text's words and what stands between them again, leaving out the spans of words."""
-    words = _words(text)
+    gaps = F.split(text, WORD, -1)
+    worded = F.zip_with(F.concat(F.array(F.lit("")), _words(text)), gaps,
+                        lambda word, gap: F.concat(word, gap))
+    start = F.struct(F.lit(0).alias("first"), F.lit(0).alias("after"))
 
-    def piece(gap: Column, k: Column) -> Column:
-        # The word before this gap, and the gap itself.
-        holds = lambda word: F.exists(spans, lambda s: (s["first"] <= word) & (word < s["after"]))
-        return F.when(k == 0, gap).when(~holds(k - 1), F.concat(F.get(words, k - 1), gap)).when(
-            holds(k), F.lit("")).otherwise(gap)
+    def joined(parts: Column) -> Column:
+        # From each span's end to the next span: the gap there, then words with the gaps after them.
+        return F.array_join(F.transform(F.concat(F.array(start), spans), lambda span, k: F.concat(
+            F.get(parts["gaps"], span["after"]),
+            F.array_join(F.slice(parts["worded"], span["after"] + 2, F.coalesce(
+                F.get(spans, k)["first"], F.size(parts["gaps"]) - 1) - span["after"]), ""))), "")
 
-    return F.array_join(F.transform(F.split(text, WORD, -1), piece), "")
+    return let(F.struct(gaps.alias("gaps"), worded.alias("worded")), joined)
 
 
-def contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Benchmark passages in all `documents` of a table folder, in counts and digests."""
-    hits = benchmark_hits(spark.read.parquet(table_path(folder, "documents")),
-                          spark.read.parquet(table_path(folder, "benchmark")))
+def hit_digests(hits: DataFrame) -> DataFrame:
+    """The result of `benchmark_hits` in counts and a digest of the items found."""
     return hits.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages in all `documents` of a table folder, in counts and digests."""
+    return hit_digests(benchmark_hits(spark.read.parquet(table_path(folder, "documents")),
+                                      spark.read.parquet(table_path(folder, "benchmark"))))

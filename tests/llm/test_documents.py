@@ -113,6 +113,22 @@ def test_packing(documents, empty, tokenizer):
     assert best_fit_packing.pack_documents(empty, tokenizer).count() == 0
 
 
+def test_token_ids_equal_the_tokenizer(tokenizer):
+    """Random strings of many scripts, with letters that grow in lower case before marks."""
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+    from barlake.llm.token_ids import TextEncoder
+    model = Tokenizer.from_file(tokenizer)
+    rng = random.Random(8)
+    signs = [*"aZİıßÅé.,;:!?'\"-\n\t  ", "ANKARA", "ÜNİVERSİTESİ,", "Ελλάς", "дом", "漢字", "한글", "नमस्ते", "🙂",
+             "\u0301", "\u00a0", "\u200d", "12.5", "x\x01y", ". ", ", "]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 30))) for _ in range(4000)]
+    ids, sizes = TextEncoder(tokenizer).encode(pa.array(texts), 1)
+    ends = np.cumsum(sizes)
+    for text, start, end in zip(texts, ends - sizes, ends):
+        assert ids[start:end].tolist() == [*model.encode(text, add_special_tokens=False).ids, 1], text
+
+
 def test_plan_places_every_rank_once():
     histogram = {k: n for k, n in zip((100, 61, 60, 40, 39, 7, 1), (3, 10, 5, 9, 4, 50, 33))}
     firsts, sequences, offsets = best_fit_packing.plan_slots(histogram, 100)
@@ -170,6 +186,69 @@ def test_benchmark_passages(spark, documents, empty):
     assert decontaminate.benchmark_hits(documents, items.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_benchmark_hits_equal_a_search(spark):
+    """Random texts of few words: with the benchmark broadcast and shuffled, against a plain search."""
+    import hashlib
+    rng = random.Random(3)
+    few = ["a", "B", "É", "é", "c4", "dd"]
+    text = lambda n: "".join(w + rng.choice([" ", ", ", "\n"]) for w in rng.choices(few, k=n))
+    items = {k: text(rng.choice([0, 1, 3, 9, 10, 11, 14])) for k in range(12)}
+    texts = {k: text(rng.choice([0, 2, 12, 60, 300])) for k in range(60)}
+    for k in range(0, 60, 3):
+        texts[k] += items[rng.randrange(12)].upper().replace("É", "é") + text(4)
+    fold = lambda t: [w.translate({c: c + 32 for c in range(65, 91)}) for w in t.replace(",", " ").split()]
+    want = {}
+    for doc, body in texts.items():
+        words, hit, found = fold(body), set(), set()
+        for item, other in items.items():
+            other = fold(other)
+            n = min(10, len(other))
+            windows = {tuple(other[k:k + n]) for k in range(len(other) - n + 1)} if n else set()
+            for at in range(len(words) - n + 1):
+                if tuple(words[at:at + n]) in windows:
+                    hit |= set(range(at, at + n))
+                    found.add(str(item))
+        digest = hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
+        want[doc] = (len(words), len(hit), len(found), digest, bool(hit))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    bench = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    for limit in (1 << 20, 0):
+        hits = decontaminate.benchmark_hits(docs, bench, broadcast_bytes=limit)
+        assert {r[0]: tuple(r)[1:] for r in decontaminate.hit_digests(hits).collect()} == want
+
+
+def test_secrets_equal_a_search(spark):
+    """Random texts of parts of credentials, all made up, against plain pattern searches."""
+    import hashlib
+    import re
+    rng = random.Random(4)
+    bits = ["token", "Secret", "API_KEY", "apikey", ":", "=", " ", " ", "'", '"', "é", "AKIA", "A1B2C3D4E5F6G7", "0a1b2c3d" * 3,
+            "deadbeef", "abc", "long.value", "\n", "🙂", "user=me2"]
+    texts = {k: "".join(rng.choices(bits, k=rng.choice([0, 5, 40, 400]))) for k in range(80)}
+    assign = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+    want, clean = {}, {}
+    for doc, text in texts.items():
+        found = [("assign", m) for m in assign.finditer(text) if len(m[2]) >= 8]
+        found += [("access", m) for m in re.finditer(r"AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+        found += [("hex", m) for m in re.finditer(r"[0-9a-f]+", text) if len(m[0]) >= 32]
+        found.sort(key=lambda x: (x[1].start(), ["assign", "access", "hex"].index(x[0])))
+        spans = ",".join(f"{kind}:{m.start()}:{m.end()}" for kind, m in found)
+        want[doc] = (*(sum(k == kind for k, _ in found) for kind in ("assign", "access", "hex")),
+                     hashlib.sha256(spans.encode()).hexdigest())
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    rows = secret_scan.span_digests(secret_scan.secret_spans(docs)).collect()
+    assert {r[0]: tuple(r)[1:5] for r in rows} == want
+    for doc, text in texts.items():
+        out, at = [], 0
+        spans = next(r.spans for r in rows if r.doc_id == doc)
+        for start, end in (map(int, s.split(":")[1:]) for s in spans.split(",") if s):
+            if start >= at:
+                out += [text[at:start], "[secret]"]
+            at = max(at, end)
+        clean[doc] = "".join([*out, text[at:]])
+    assert {r.doc_id: r.text for r in secret_scan.redact_secrets(docs).collect()} == clean
+
+
 def test_secrets(spark, empty):
     # All credentials here are made up for the test.
     access, key = "AKIA" + "Q7" * 8, "aB3/" * 10
