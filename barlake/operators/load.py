@@ -11,14 +11,14 @@ one set-based pass over all pending runs:
   stored row is the first storable row in batch order, unless the key was
   stored before the load.
 
-Both become grouped aggregates (`min` of a (run_date, line_no, …) struct per
-key) that combine map-side, so a hot ticker or sector is pre-aggregated
+Both become grouped aggregates (the values at the least place in batch order
+per key) that combine map-side, so a hot ticker or sector is pre-aggregated
 before any shuffle, and the existing-key check is a left-anti join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.numeric import half_even_double
@@ -27,6 +27,7 @@ from barlake.operators.reports import with_position
 from barlake.sources.tables import PRICE
 
 PRICE_COLUMNS = ("open", "high", "low", "close")
+BAR_VALUES = (*PRICE_COLUMNS, "volume")
 
 
 def type_fact_rows(raw: DataFrame) -> DataFrame:
@@ -35,17 +36,21 @@ def type_fact_rows(raw: DataFrame) -> DataFrame:
     reject_reason is 'bad_date' unless date is exactly a valid yyyy-MM-dd
     day, else 'no_volume' when volume is NULL or NaN, else NULL.  Prices are
     rounded to 2 places with ties to even on the double and held as
-    decimal(12,2); NULL, NaN or out-of-range prices become NULL.  volume is
-    truncated toward zero.
+    decimal(12,2); NULL or NaN prices become NULL.  volume is truncated toward
+    zero.  A price or volume too large for its type is an error, not a NULL.
     """
+    return _typed(raw).select("run_date", "line_no", "ticker", "bar_date", *BAR_VALUES, "reject_reason")
+
+
+def _typed(raw: DataFrame) -> DataFrame:
     bar_date = iso_day(F.col("date"))
     vol = nan_to_null(F.col("volume"))
-    prices = {c: half_even_double(nan_to_null(F.col(c)), 2).try_cast(PRICE).alias(c)
+    prices = {c: half_even_double(nan_to_null(F.col(c)), 2).cast(PRICE).alias(c)
               for c in PRICE_COLUMNS}
     reason = (F.when(bar_date.isNull(), F.lit("bad_date"))
               .when(vol.isNull(), F.lit("no_volume")))
-    return raw.select("run_date", "line_no", "ticker", bar_date.alias("bar_date"),
-                      *prices.values(), vol.try_cast("bigint").alias("volume"),
+    return raw.select("run_date", "line_no", "ticker", "sector", bar_date.alias("bar_date"),
+                      *prices.values(), vol.cast("bigint").alias("volume"),
                       reason.alias("reject_reason"))
 
 
@@ -129,49 +134,97 @@ def new_stocks(raw: DataFrame, names: DataFrame, dim_stock: DataFrame,
     return keyed.select("stock_id", "ticker", "company", "sector_id", "load_run")
 
 
-def first_storable_rows(typed: DataFrame) -> DataFrame:
+def _place() -> Column:
+    """A row's place in batch order as one number, which aggregates keep without sorting their input."""
+    return (F.unix_date("run_date").cast("decimal(17,0)") * F.lit(str(10 ** 20)).cast("decimal(21,0)")
+            + F.col("line_no")).cast("decimal(38,0)")
+
+
+def _at(pick, place: str) -> list[Column]:
+    """Run, line and values of the row that `pick` (min_by or max_by) finds at its end of batch order."""
+    return [pick(c, place).alias(c) for c in ("run_date", "line_no", *BAR_VALUES)]
+
+
+def offered_rows(raw: DataFrame) -> DataFrame:
+    """The first row of every (ticker, sector, bar_date) in batch order, typed.
+
+    Rejected rows count with a NULL bar_date.  This is all that seeding and
+    inserting need of a batch, and much less than the batch where runs repeat
+    earlier days.
+    """
+    typed = _typed(raw).withColumn("_place", _place())
+    day = F.when(F.col("reject_reason").isNull(), F.col("bar_date")).alias("bar_date")
+    return typed.groupBy("ticker", "sector", day).agg(*_at(F.min_by, "_place"))
+
+
+def first_storable_rows(offered: DataFrame) -> DataFrame:
     """Per (ticker, bar_date), the first storable row in batch order.
 
     Later rows lose whether they are exact copies or restate prices.
     """
-    ok = typed.where(F.col("reject_reason").isNull())
-    cols = ["open", "high", "low", "close", "volume"]
-    first = ok.groupBy("ticker", "bar_date").agg(_first_in_batch(cols).alias("f"))
-    return first.select("ticker", "bar_date", "f.run_date", "f.line_no",
-                        *[F.col(f"f.{c}").alias(c) for c in cols])
+    rows = offered.where("bar_date IS NOT NULL").withColumn("_place", _place())
+    return rows.groupBy("ticker", "bar_date").agg(*_at(F.min_by, "_place"))
 
 
-def new_rows(typed: DataFrame, stocks: DataFrame, stored_facts: DataFrame) -> DataFrame:
+def new_rows(offered: DataFrame, stocks: DataFrame, stored_facts: DataFrame) -> DataFrame:
     """The rows the load inserts: first storable per key, not already stored.
 
-    `stocks` maps every batch ticker to its stock_id (stored or newly seeded).
-    The stored side is cut down before the anti join in two steps: a literal
-    filter on the batch's overall date range (one small aggregate read to the
-    driver) that reaches the Parquet scan, then a join to each batch stock's
-    own date range, so a newly listed stock's long history does not pull in
-    every other stock's stored bars.  The per-stock ranges are one row per
-    stock; adaptive execution broadcasts them when small.
+    `offered` comes from `offered_rows`; `stocks` maps tickers to stock_id.  A
+    ticker that it lacks is new, and so are all its bars (their stock_id is
+    NULL).
     """
-    winners = first_storable_rows(typed).join(stocks.select("ticker", "stock_id"), "ticker")
-    span = typed.agg(F.min("bar_date").alias("lo"), F.max("bar_date").alias("hi")).first()
-    stored = stored_facts.select("stock_id", F.col("date").alias("bar_date"))
-    if span is None or span["lo"] is None:
-        stored = stored.where(F.lit(False))
-    else:
-        stored = stored.where(F.col("bar_date").between(F.lit(span["lo"]), F.lit(span["hi"])))
-    ranges = winners.groupBy("stock_id").agg(F.min("bar_date").alias("_lo"),
-                                             F.max("bar_date").alias("_hi"))
-    stored = (stored.join(ranges, "stock_id")
-              .where(F.col("bar_date").between(F.col("_lo"), F.col("_hi")))
-              .select("stock_id", "bar_date"))
+    winners = first_storable_rows(offered).join(stocks.select("ticker", "stock_id"), "ticker", "left")
+    stored = facts_in_reach(stored_facts, winners).select("stock_id", F.col("date").alias("bar_date"))
     return winners.join(stored, ["stock_id", "bar_date"], "left_anti")
 
 
-def load_counts(typed: DataFrame, inserted: DataFrame) -> DataFrame:
-    """Per run: n_read, n_rejected, n_attempted, n_inserted, n_skipped."""
-    read = typed.groupBy("run_date").agg(
-        F.count("*").alias("n_read"),
-        F.count("reject_reason").alias("n_rejected"))
+def facts_in_reach(facts: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored bars that a batch (stock_id, bar_date) could meet.
+
+    They are cut down in two steps: a literal filter on the batch's overall date
+    range (one small aggregate read to the driver) that reaches the Parquet
+    scan, then a join to each batch stock's own date range, so a newly listed
+    stock's long history does not pull in every other stock's stored bars.  The
+    per-stock ranges are one row per stock; adaptive execution broadcasts them
+    when small.
+    """
+    span = batch.agg(F.min("bar_date").alias("lo"), F.max("bar_date").alias("hi")).first()
+    if span["lo"] is None:
+        return facts.where(F.lit(False))
+    ranges = batch.groupBy("stock_id").agg(F.min("bar_date").alias("_lo"), F.max("bar_date").alias("_hi"))
+    return (facts.where(F.col("date").between(F.lit(span["lo"]), F.lit(span["hi"])))
+            .join(ranges, "stock_id").where(F.col("date").between(F.col("_lo"), F.col("_hi")))
+            .select(facts.columns))
+
+
+def restated_bars(raw: DataFrame, stocks: DataFrame, facts: DataFrame) -> DataFrame:
+    """Stored bars that differ from their last complete delivery, with the delivered values.
+
+    A delivery is a row of `raw` that a load doesn't reject; it is complete if
+    none of its prices is missing.  Returns the columns of `facts` and
+    load_run, the run that delivered the values.
+    """
+    whole = _typed(raw).where("reject_reason IS NULL").dropna(subset=PRICE_COLUMNS).withColumn("_place", _place())
+    last = (whole.groupBy("ticker", "bar_date").agg(*_at(F.max_by, "_place"))
+            .join(stocks.select("ticker", "stock_id"), "ticker"))
+    stored = facts_in_reach(facts, last).distinct().alias("stored")
+    same = F.lit(True)
+    for c in BAR_VALUES:
+        same = same & F.col(f"last.{c}").eqNullSafe(F.col(f"stored.{c}"))
+    return (last.alias("last").join(stored, (F.col("last.stock_id") == F.col("stored.stock_id"))
+                                    & (F.col("last.bar_date") == F.col("stored.date")))
+            .where(~same).select("stored.stock_id", "stored.date", *[f"last.{c}" for c in BAR_VALUES],
+                                 F.col("last.run_date").alias("load_run")))
+
+
+def run_counts(raw: DataFrame) -> DataFrame:
+    """Per run: n_read and n_rejected."""
+    return _typed(raw).groupBy("run_date").agg(F.count("*").alias("n_read"),
+                                               F.count("reject_reason").alias("n_rejected"))
+
+
+def load_counts(read: DataFrame, inserted: DataFrame) -> DataFrame:
+    """Per run of `run_counts`: n_read, n_rejected, n_attempted, n_inserted, n_skipped."""
     ins = inserted.groupBy("run_date").agg(F.count("*").alias("n_inserted"))
     out = read.join(ins, "run_date", "left").fillna(0, ["n_inserted"])
     attempted = F.col("n_read") - F.col("n_rejected")

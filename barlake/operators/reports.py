@@ -219,9 +219,9 @@ def sector_drawdown(avg_close: DataFrame) -> DataFrame:
          .withColumn("_peak", F.max("avg_close").over(run))
          .withColumn("_peak_date", F.last(F.when(F.col("_new_peak"), F.col("date")),
                                           ignorenulls=True).over(run))
-         .withColumn("_dd", (F.col("avg_close") / F.col("_peak") - F.lit(1.0)) * F.lit(100.0)))
+         .withColumn("_dd", (F.try_divide("avg_close", "_peak") - F.lit(1.0)) * F.lit(100.0)))
     worst = v.groupBy("sector_name").agg(
-        F.min(F.struct("_dd", "date", "_peak_date")).alias("w"))
+        F.min(F.when(F.col("_dd").isNotNull(), F.struct("_dd", "date", "_peak_date"))).alias("w"))
     return worst.select("sector_name", F.round(F.col("w._dd"), 4).alias("max_drawdown_pct"),
                         F.col("w._peak_date").alias("peak_date"),
                         F.col("w.date").alias("trough_date"))

@@ -57,7 +57,7 @@ def sector_index(avg_close: DataFrame, base: float = 100.0) -> DataFrame:
              .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     first = F.first("avg_close", ignorenulls=True).over(whole)
     return avg_close.select("sector_name", "date", "avg_close",
-                            (F.col("avg_close") / first * F.lit(base)).alias("normalized"))
+                            (F.try_divide("avg_close", first) * F.lit(base)).alias("normalized"))
 
 
 def equal_weight_index(bars: DataFrame, base: float = 100.0) -> DataFrame:

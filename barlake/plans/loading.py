@@ -59,8 +59,14 @@ def ingest_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     `out_dir`/feed_status and the summary to `out_dir`/ingest_summary.
     """
     out_dir = out_dir or new_work_dir(spark, "ingest")
-    feed = read_table(spark, data_dir, "feed_rows")
-    universe = read_table(spark, data_dir, "universe")
+    ingest_runs(read_table(spark, data_dir, "feed_rows"), read_table(spark, data_dir, "universe"), out_dir)
+    files = read_raw_bars_csv(spark, f"{out_dir}/raw_bars")
+    return files.select("run_date", F.to_date("date").alias("date"), "ticker", "sector",
+                        "open", "high", "low", "close", "volume")
+
+
+def ingest_runs(feed: DataFrame, universe: DataFrame, out_dir: str) -> None:
+    """Write the raw-bars file, feed status and summary of every run of `feed`."""
     batch = ig.ingest_feeds(feed, universe)
     write_raw_bars_csv(batch, f"{out_dir}/raw_bars")
     (ig.feed_status(feed, universe).write.mode("overwrite")
@@ -69,9 +75,6 @@ def ingest_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     (ig.ingest_summary(batch).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("run_date")
      .parquet(f"{out_dir}/ingest_summary"))
-    files = read_raw_bars_csv(spark, f"{out_dir}/raw_bars")
-    return files.select("run_date", F.to_date("date").alias("date"), "ticker", "sector",
-                        "open", "high", "low", "close", "volume")
 
 
 # ---------------------------------------------------------------- batch checks
@@ -129,15 +132,13 @@ def seed_stocks(spark: SparkSession, data_dir: str, target: str | None = None) -
 
 def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows a load of every raw_bars run inserts, with the winning run and line."""
-    load = _load(spark, data_dir, None, "seeds")
-    load.seed_dimensions()
-    return load.new_rows().select("ticker", "bar_date", "run_date", "line_no", "open", "high",
+    return _load(spark, data_dir, None, "offers").new_rows().select("ticker", "bar_date", "run_date", "line_no", "open", "high",
                                   "low", "close", "volume")
 
 
 # ---------------------------------------------------------------- warehouse load
 
-def _write_reports(warehouse: Warehouse) -> None:
+def write_reports(warehouse: Warehouse) -> None:
     """Keep the current table counts beside the warehouse's load log."""
     warehouse_counts(warehouse).write.mode("overwrite").parquet(f"{warehouse.root}/table_counts")
 
@@ -150,7 +151,7 @@ def load_warehouse(spark: SparkSession, data_dir: str, target: str | None = None
     """
     load = _load(spark, data_dir, target, "warehouse")
     load.run()
-    _write_reports(load.warehouse)
+    write_reports(load.warehouse)
     return facts_with_ticker(load.warehouse)
 
 
@@ -227,5 +228,5 @@ def daily_refresh(spark: SparkSession, data_dir: str, target: str | None = None)
     raw = read_raw_bars_csv(spark, f"{work}/raw_bars")
     wh = Warehouse(spark, f"{work}/warehouse", base_dir=data_dir)
     load_runs(wh, raw, _names(spark, data_dir))
-    _write_reports(wh)
+    write_reports(wh)
     return facts_with_ticker(wh)

@@ -5,23 +5,32 @@ Layout under the warehouse root:
     dim_sector.parquet/load_run=<day>/attempt=<id>/part-*.parquet
     dim_stock.parquet/...
     fact_prices.parquet/...
-    load_log.parquet/attempt=<id>/part-*.parquet     one row per committed run, or
-                                                     one without a run for seeds alone
+    restated_keys.parquet/attempt=<id>/part-*.parquet
+    load_log.parquet/attempt=<id>/part-*.parquet     one row per committed run, or one
+                                                     without a run for other changes
+    staged/<id>                                      the rows that an attempt offers
 
 A table is the stored base folder (read-only, optional) plus every partition
 written by a committed attempt.  An attempt writes the dimensions first, then
 the facts, then its log rows; only the log makes its partitions visible.  A
 load stopped at any point leaves an uncommitted attempt that readers never
 see, and the next load recomputes the same pending runs against the
-committed state.  Nothing is overwritten or deleted, so stored keys and values
-never change.  One writer at a time is assumed (plain Parquet has no
-transactions).
+committed state.  No file is overwritten or deleted.  One writer at a time is
+assumed (plain Parquet has no transactions).
+
+Loads never change a stored bar.  Two other kinds of attempt do, or move it:
+
+- `restate` adds bars that take the place of the stored ones with their keys;
+- `compact` holds the whole tables in few files; readers leave out the base
+  and all attempts before it.
 """
 
 from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -40,14 +49,33 @@ LOG_SCHEMA = T.StructType([
     T.StructField("n_skipped", T.LongType()),
     T.StructField("next_sector_id", T.LongType()),
     T.StructField("next_stock_id", T.LongType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("version", T.LongType()),
     T.StructField("attempt", T.StringType()),
 ])
 
 REPORT_COLUMNS = ("run_date", "n_read", "n_rejected", "n_attempted", "n_inserted", "n_skipped")
 
+RESTATED_SCHEMA = T.StructType([
+    T.StructField("stock_id", T.LongType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("attempt", T.StringType()),
+])
+
 BATCH_FIELDS = [T.StructField("load_run", T.StringType()), T.StructField("attempt", T.StringType())]
 
 
+class Commit(NamedTuple):
+    """One committed run, or another change, in the log; later ones have greater versions."""
+
+    run_date: object
+    source: str | None
+    kind: str
+    version: int
+    attempt: str
+
+
 class Warehouse:
     """Stored base tables plus committed load batches under `root`."""
 
@@ -76,10 +104,13 @@ class Warehouse:
                              F.max("next_stock_id").alias("k")).first()
         return (row["s"], row["k"]) if row else (None, None)
 
-    def committed(self) -> list:
-        """(run_date, attempt) of every committed run (one row each, read to the driver)."""
-        return [(r.run_date, r.attempt)
-                for r in self.log().select("run_date", "attempt").distinct().collect()]
+    def committed(self) -> list[Commit]:
+        """Every committed run and change (one row each, read to the driver)."""
+        return [Commit(*r) for r in self.log().select(*Commit._fields).distinct().collect()]
+
+    def version(self) -> int:
+        """The version of the last commit; 0 before the first."""
+        return self.log().agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
 
     def batches(self, name: str, attempts) -> DataFrame:
         """Rows of `name` written by the given attempts, with load_run and attempt."""
@@ -89,7 +120,7 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self._written(name, schema).where(F.col("attempt").isin(attempts))
 
-    def table(self, name: str, committed: list | None = None) -> DataFrame:
+    def table(self, name: str, committed: list[Commit] | None = None) -> DataFrame:
         """The current table: base rows plus committed batches, declared columns only.
 
         `committed` (from `committed()`) saves re-reading the log when one
@@ -97,14 +128,29 @@ class Warehouse:
         """
         cols = [f.name for f in SCHEMAS[name].fields]
         committed = self.committed() if committed is None else committed
-        parts = []
-        if self.base_dir:
-            parts.append(read_table(self.spark, self.base_dir, name))
-        parts.append(self.batches(name, [a for _, a in committed]).select(*cols))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        whole = max((c.version for c in committed if c.kind == "compact"), default=0)
+        versions = {c.attempt: c.version for c in committed if c.version >= whole}
+        rows = self.batches(name, versions).select(*cols, "attempt")
+        if self.base_dir and not whole:
+            base = read_table(self.spark, self.base_dir, name)
+            rows = base.withColumn("attempt", F.lit(None).cast("string")).unionByName(rows)
+        restated = {c.attempt for c in committed if c.kind == "restate" and c.version > whole}
+        if name == "fact_prices" and restated:
+            rows = self._current(rows, restated, versions)
+        return rows.select(*cols)
+
+    def restated_keys(self, committed: list[Commit]) -> DataFrame:
+        """(stock_id, date) of the bars that restatements changed, with their attempts."""
+        attempts = sorted({c.attempt for c in committed if c.kind == "restate"})
+        return self._written("restated_keys", RESTATED_SCHEMA).where(F.col("attempt").isin(attempts))
+
+    def _current(self, rows: DataFrame, restated: set[str], versions: dict[str, int]) -> DataFrame:
+        """Leave out bars that a later restatement took the place of."""
+        order = self.spark.createDataFrame(list(versions.items()), "attempt string, version long")
+        keys = (self._written("restated_keys", RESTATED_SCHEMA).where(F.col("attempt").isin(sorted(restated)))
+                .join(F.broadcast(order), "attempt").groupBy("stock_id", "date").agg(F.max("version").alias("since")))
+        return (rows.join(F.broadcast(order), "attempt", "left").join(keys, ["stock_id", "date"], "left")
+                .where(F.col("since").isNull() | (F.col("version") >= F.col("since"))))
 
     # ------------------------------------------------------------ writing
     def append(self, name: str, rows: DataFrame, attempt: str, sort_cols=()) -> None:
@@ -121,11 +167,47 @@ class Warehouse:
         out.write.mode("append").partitionBy("load_run", "attempt").parquet(
             table_path(self.root, name))
 
-    def commit(self, report: DataFrame, attempt: str) -> None:
+    def commit(self, report: DataFrame, attempt: str, source: str | None = None,
+               kind: str = "load") -> None:
         """Write the attempt's log rows; this makes its partitions visible."""
-        (report.withColumn("attempt", F.lit(attempt)).coalesce(1)
+        logged = {"source": F.lit(source).cast("string"), "kind": F.lit(kind),
+                  "version": F.lit(self.version() + 1).cast("long"), "attempt": F.lit(attempt)}
+        (report.withColumns(logged).coalesce(1)
          .write.mode("append").partitionBy("attempt").parquet(table_path(self.root, "load_log")))
 
+    def commit_change(self, attempt: str, kind: str = "load", next_keys=(None, None)) -> None:
+        """Write one log row, without a run, for an attempt that loads none."""
+        fields = [f for f in LOG_SCHEMA.fields if f.name in (*REPORT_COLUMNS, "next_sector_id", "next_stock_id")]
+        row = self.spark.createDataFrame([(None, 0, 0, 0, 0, 0, *next_keys)], T.StructType(fields))
+        self.commit(row, attempt, kind=kind)
+
+    def restate(self, bars: DataFrame) -> int:
+        """Put `bars` (with load_run) in the place of the stored ones with their keys; returns how many.
+
+        Readers see the old bars until all new ones are written.
+        """
+        attempt = uuid.uuid4().hex[:16]
+        self.append("fact_prices", bars, attempt, sort_cols=("stock_id", "date"))
+        written = self.batches("fact_prices", [attempt]).select("stock_id", "date", "attempt")
+        count = written.count()
+        if count:
+            written.write.mode("append").partitionBy("attempt").parquet(table_path(self.root, "restated_keys"))
+            self.commit_change(attempt, "restate")
+        return count
+
+    def compact(self) -> str:
+        """Write all current rows anew, in as few files as their size allows; returns the attempt.
+
+        Readers see the same rows throughout.  The earlier files stay, but are
+        no longer read.
+        """
+        attempt, committed = uuid.uuid4().hex[:16], self.committed()
+        for name in WAREHOUSE_TABLES:
+            keys = [f.name for f in SCHEMAS[name].fields[:2]]
+            self.append(name, self.table(name, committed).withColumn("load_run", F.lit("all")), attempt, keys)
+        self.commit_change(attempt, "compact")
+        return attempt
+
 
 @dataclass
 class Load:
@@ -133,8 +215,12 @@ class Load:
 
     `run()` does every step.  The steps are public so that a caller (or a
     recovery drill) can run them one at a time: seed_dimensions, insert_facts,
-    commit.  Runs committed before are skipped; with `whole_runs` false their
-    rows are read again, for callers that get a run in pieces.
+    commit.  Runs of the same `source` committed before are skipped; with
+    `whole_runs` false their rows are read again, for callers that get a run in
+    pieces.
+
+    The batch is read twice: for the counts of its runs, and for the rows it
+    offers, which are written once and serve all further steps.
     """
 
     warehouse: Warehouse
@@ -142,19 +228,27 @@ class Load:
     company_names: DataFrame
     attempt: str = field(default_factory=lambda: uuid.uuid4().hex[:16])
     whole_runs: bool = True
+    source: str = "raw_bars"
 
     def __post_init__(self):
         wh = self.warehouse
         done = wh.committed()
-        runs = [r.run_date for r in self.raw.select("run_date").distinct().collect()]
-        skip = {run for run, _ in done} if self.whole_runs else set()
-        self.pending = sorted(r for r in runs if r not in skip)
-        self.batch = self.raw.where(F.col("run_date").isin(self.pending))
+        skip = {c.run_date for c in done if c.source == self.source} if self.whole_runs else set()
+        counts = [r for r in ld.run_counts(self.raw).collect() if r.run_date not in skip]
+        self.counts = wh.spark.createDataFrame(counts, "run_date date, n_read long, n_rejected long")
+        self.pending = sorted(r.run_date for r in counts)
         self.dim_sector = wh.table("dim_sector", done)
         self.dim_stock = wh.table("dim_stock", done)
         self.fact = wh.table("fact_prices", done)
         self.sector_base, self.stock_base = wh.key_marks() if done else (None, None)
 
+    @cached_property
+    def offered(self) -> DataFrame:
+        """The rows that the pending runs offer, read from where they were written."""
+        path = f"{self.warehouse.root}/staged/{self.attempt}"
+        ld.offered_rows(self.raw.where(F.col("run_date").isin(self.pending))).write.parquet(path)
+        return self.warehouse.spark.read.parquet(path)
+
     def _base(self, value: int) -> DataFrame:
         return self.warehouse.spark.createDataFrame([(value,)], "_base long")
 
@@ -170,7 +264,7 @@ class Load:
         if self.sector_base is None:
             self.sector_base = ld.next_key_base((self.dim_sector, "sector_id"),
                                                 (self.dim_stock, "sector_id")).first()["_base"]
-        wh.append("dim_sector", ld.new_sectors(self.batch, self.dim_sector,
+        wh.append("dim_sector", ld.new_sectors(self.offered, self.dim_sector,
                                                self._base(self.sector_base)), a)
 
     def seed_dimensions(self) -> None:
@@ -182,16 +276,19 @@ class Load:
         if self.stock_base is None:
             self.stock_base = ld.next_key_base((self.dim_stock, "stock_id"),
                                                (self.fact, "stock_id")).first()["_base"]
-        stocks = ld.new_stocks(self.batch, self.company_names, self.dim_stock, all_sectors,
+        stocks = ld.new_stocks(self.offered, self.company_names, self.dim_stock, all_sectors,
                                self._base(self.stock_base))
         wh.append("dim_stock", stocks, a)
 
     def new_rows(self) -> DataFrame:
-        """The first storable row of every bar key not stored yet, after seeding."""
+        """The first storable row of every bar key not stored yet.
+
+        Bars of stocks that aren't seeded yet have no stock_id.
+        """
         wh, a = self.warehouse, self.attempt
         stocks = self.dim_stock.unionByName(
             wh.batches("dim_stock", [a]).select(*[f.name for f in SCHEMAS["dim_stock"].fields]))
-        return ld.new_rows(ld.type_fact_rows(self.batch), stocks, self.fact)
+        return ld.new_rows(self.offered, stocks, self.fact)
 
     def insert_facts(self) -> None:
         """Append the new bars."""
@@ -203,7 +300,7 @@ class Load:
         """Per pending run: rows read, rejected, offered, inserted and skipped."""
         inserted = (self.warehouse.batches("fact_prices", [self.attempt])
                     .select(F.col("load_run").cast("date").alias("run_date")))
-        return ld.load_counts(ld.type_fact_rows(self.batch), inserted)
+        return ld.load_counts(self.counts, inserted)
 
     def _next_key(self, name: str, key: str, base: int | None) -> int | None:
         """The next free key after this attempt's new rows; None where nothing was seeded."""
@@ -214,18 +311,18 @@ class Load:
 
     def commit(self) -> None:
         """Write the log rows, with the next free keys."""
-        self._commit(self.report())
+        sector, stock = self._next_keys()
+        self.warehouse.commit(self.report().select(
+            *REPORT_COLUMNS, F.lit(sector).cast("bigint").alias("next_sector_id"),
+            F.lit(stock).cast("bigint").alias("next_stock_id")), self.attempt, self.source)
 
     def commit_seeds(self) -> None:
         """Make seeded dimension rows visible without marking any run as loaded."""
-        self._commit(self.warehouse.spark.createDataFrame(
-            [(None, 0, 0, 0, 0, 0)], T.StructType(LOG_SCHEMA.fields[:len(REPORT_COLUMNS)])))
-
-    def _commit(self, report: DataFrame) -> None:
-        keys = {"next_sector_id": self._next_key("dim_sector", "sector_id", self.sector_base),
-                "next_stock_id": self._next_key("dim_stock", "stock_id", self.stock_base)}
-        self.warehouse.commit(report.select(*REPORT_COLUMNS, *[
-            F.lit(value).cast("bigint").alias(name) for name, value in keys.items()]), self.attempt)
+        self.warehouse.commit_change(self.attempt, next_keys=self._next_keys())
+
+    def _next_keys(self) -> tuple[int | None, int | None]:
+        return (self._next_key("dim_sector", "sector_id", self.sector_base),
+                self._next_key("dim_stock", "stock_id", self.stock_base))
 
     def run(self) -> DataFrame:
         if self.pending:
