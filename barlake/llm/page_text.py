@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.session import with_row_keys
 from barlake.sources.tables import table_path
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,6 +45,10 @@ _NAMED_GONE = {"ad", "ads", "advert", "adverts", "advertisement", "advertising",
                "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination",
                "popup", "promo", "promotion", "related", "share", "sharing", "sidebar", "signup",
                "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Names of comment sections in any spelling, as reader-comments or commentlist, but not of a commentary.
+_COMMENTS = re.compile(r"comment(?!ar|at)")
+#: Words that tell whether a page has comments, as in comments-open; they stand on all of it.
+_STATES = {"closed", "disabled", "enabled", "has", "hide", "no", "open", "show", "with", "without"}
 #: Words that such names are joined with, as in site-footer; has-sidebar and no-comments name a whole page.
 _NAMED_WITH = {"area", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "global",
                "inner", "item", "items", "links", "list", "main", "post", "posts", "primary", "secondary",
@@ -58,25 +63,26 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     of the article in page order, one per line.  White space inside a block is
     one space.  Null, empty and text-free pages give an empty text.  If a page
     marks articles or a main part, only they count, else its body does.  Pages
-    without a url form one host.  Rows that share an id lose what is template on
-    any of them.
+    without a url form one host.  Every row is a page of its own, whatever its id.
+
+    Pages are parsed once; their blocks are written for the steps that follow.
     """
     kinds = {c: pages.schema[c].dataType.simpleString() for c in (id_col, url_col)}
-    parsed = (pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"),
-                           F.col(html_col).alias("html"))
+    parsed = with_row_keys(pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"),
+                                         F.col(html_col).alias("html"))
               .mapInArrow(_parse_batches, f"id {kinds[id_col]}, url {kinds[url_col]}, title long, "
-                          "blocks array<string>, parts array<struct<hash:bigint,first:int,after:int>>"))
+                          "blocks array<string>, parts array<struct<hash:bigint,first:int,after:int>>"), "row")
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:\w+:)?//(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit(""))
-    found = parsed.select("id", "title", host.alias("host"), F.explode("parts.hash").alias("hash")).distinct()
+    found = parsed.select("row", "title", host.alias("host"), F.explode("parts.hash").alias("hash")).distinct()
     templates = (found.select("host", "hash", "title").distinct().groupBy("host", "hash")
                  .agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_TITLES))
-    gone = (found.join(templates, ["host", "hash"]).groupBy("id")
+    gone = (found.join(templates, ["host", "hash"]).groupBy("row")
             .agg(F.collect_set("hash").alias("gone")))
     covered = lambda k: F.exists("parts", lambda p: F.array_contains("gone", p["hash"])
                                  & (p["first"] <= k) & (k < p["after"]))
     blocks = F.when(F.col("gone").isNull(), F.col("blocks")).otherwise(
         F.filter("blocks", lambda _, k: ~covered(k)))
-    return parsed.join(gone, "id", "left").select(
+    return parsed.join(gone, "row", "left").select(
         F.col("id").alias(id_col), F.col("url").alias(url_col), F.array_join(blocks, "\n").alias("text"))
 
 
@@ -125,7 +131,8 @@ def parse_page(html: str) -> tuple[int, list[str], list[tuple[int, int, int]]]:
 def _named_gone(names: str) -> bool:
     """Whether one of these class names, ids and roles is that of something to leave out."""
     return any(not _NAMED_GONE.isdisjoint(words) and words <= _NAMED_GONE | _NAMED_WITH
-               for words in (set(_WORD.findall(name)) for name in names.lower().split()))
+               or _COMMENTS.search(name) and _STATES.isdisjoint(words)
+               for name, words in ((name, set(_WORD.findall(name))) for name in names.lower().split()))
 
 
 def _read_page(html: str, anywhere: bool) -> tuple[tuple, bool, bool]:

@@ -24,8 +24,12 @@ def test_page_text(spark):
     rows += [(10, "http://other.example/", page % ((1,) * 4)), (11, None, None), (12, "x", ""),
              (13, "x", "plain < text &lt;3"), (14, "x", "<script>var a = '<p>b</p>'")]
     rows += [(20 + k, "http://copies.example/", page % ((7,) * 4)) for k in range(9)]
-    found = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(
-        rows, "page_id long, url string, html string")).collect()}
+    nameless = [(None, "http://none.example/", page % ((k,) * 4)) for k in range(6)]
+    frame = spark.createDataFrame(rows + nameless, "page_id long, url string, html string")
+    texts = page_text.main_text(frame).collect()
+    found = {r.page_id: r.text for r in texts if r.page_id is not None}
+    assert not any("Sign up" in r.text for r in texts if r.page_id is None) and len(texts) == len(rows) + 6
+    assert page_text.main_text(frame.limit(0)).count() == 0
     lines = lambda k, notice="": f"Big & bold {k}\nOne two three\nText {k} here.\n{notice}a\nb{k}"
     assert found == {**{k: lines(k) for k in range(6)}, 10: lines(1, "Sign up now\n"), 11: "",
                      12: "", 13: "plain < text <3", 14: "",
@@ -40,7 +44,10 @@ def test_layout_around_an_article_stays():
                  f"<main><h1></h1><form>{post}</form></main>", f'<div class="widget">{post}</div>',
                  f'{text}<div class="comments-area"><article>Nice!</article></div>', f"{text}<form>Name</form>",
                  f'<main>{post}<div id="comments"><article>{text * 3}</article></div></main>',
-                 f'{post}<div class="site-footer">The end</div>'):
+                 f'{post}<div class="site-footer">The end</div>',
+                 f'<main>{text}<div class="reader-comments"><p>Nice!</p></div></main>',
+                 f'<body>{text}<ol class="commentlist"><li>Nice!</ol></body>',
+                 f'<main class="with-comments"><div class="commentary">{text}</div></main>'):
         assert page_text.parse_page(page)[1] == ["The text of this page."], page
 
 
