@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.session import with_row_keys
+from barlake.session import new_work_dir, with_row_keys
 from barlake.sources.tables import table_path
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -76,8 +76,11 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     found = parsed.select("row", "title", host.alias("host"), F.explode("parts.hash").alias("hash")).distinct()
     templates = (found.select("host", "hash", "title").distinct().groupBy("host", "hash")
                  .agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_TITLES))
-    gone = (found.join(templates, ["host", "hash"]).groupBy("row")
-            .agg(F.collect_set("hash").alias("gone")))
+    # Written first, so that Spark knows its size: where few pages hold template, the texts stay unshuffled.
+    path = new_work_dir(pages.sparkSession, "templates")
+    (found.join(templates, ["host", "hash"]).groupBy("row")
+     .agg(F.collect_set("hash").alias("gone")).write.parquet(path))
+    gone = pages.sparkSession.read.parquet(path)
     covered = lambda k: F.exists("parts", lambda p: F.array_contains("gone", p["hash"])
                                  & (p["first"] <= k) & (k < p["after"]))
     blocks = F.when(F.col("gone").isNull(), F.col("blocks")).otherwise(
