@@ -197,6 +197,11 @@ def facts_in_reach(facts: DataFrame, batch: DataFrame) -> DataFrame:
             .select(facts.columns))
 
 
+def complete_deliveries(raw: DataFrame) -> DataFrame:
+    """The typed rows that a load doesn't reject and that miss no price, with their place in batch order."""
+    return _typed(raw).where("reject_reason IS NULL").dropna(subset=PRICE_COLUMNS).withColumn("_place", _place())
+
+
 def restated_bars(raw: DataFrame, stocks: DataFrame, facts: DataFrame) -> DataFrame:
     """Stored bars that differ from their last complete delivery, with the delivered values.
 
@@ -204,8 +209,7 @@ def restated_bars(raw: DataFrame, stocks: DataFrame, facts: DataFrame) -> DataFr
     none of its prices is missing.  Returns the columns of `facts` and
     load_run, the run that delivered the values.
     """
-    whole = _typed(raw).where("reject_reason IS NULL").dropna(subset=PRICE_COLUMNS).withColumn("_place", _place())
-    last = (whole.groupBy("ticker", "bar_date").agg(*_at(F.max_by, "_place"))
+    last = (complete_deliveries(raw).groupBy("ticker", "bar_date").agg(*_at(F.max_by, "_place"))
             .join(stocks.select("ticker", "stock_id"), "ticker"))
     stored = facts_in_reach(facts, last).distinct().alias("stored")
     same = F.lit(True)

@@ -194,14 +194,14 @@ loaded_bars AS (
 ),
 d0 AS (SELECT ticker, min(bar_date) AS d0 FROM inserted GROUP BY ticker)"""
 
-INCREMENTAL_INDICATORS_SQL = (
-    f"WITH {typed_cte()}, {_NEW_STOCK_SECTOR}, {panel_cte('loaded_bars')}\n" + """
+LOADED_PANEL_SQL = f"WITH {typed_cte()}, {_NEW_STOCK_SECTOR}, {panel_cte('loaded_bars')}\n" + """
 SELECT p.date, p.ticker, p.company_name, p.sector_name, p.close, p.ma_20, p.ma_50,
        p.prev_close_price, p.daily_return_pct, p.volatility_30d, p.actual_volume,
        p.avg_volume_20d, p.volume_ratio, p.is_volume_spike
-FROM panel p JOIN d0 ON p.ticker = d0.ticker
-WHERE p.date >= d0.d0
-""")
+FROM panel p
+"""
+
+INCREMENTAL_INDICATORS_SQL = LOADED_PANEL_SQL + "JOIN d0 ON p.ticker = d0.ticker WHERE p.date >= d0.d0"
 
 LOADING_SQL = {
     "type_fact_rows": TYPE_FACT_ROWS_SQL,

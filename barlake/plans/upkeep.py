@@ -172,6 +172,12 @@ def sector_history(spark: SparkSession, data_dir: str) -> DataFrame:
                                read_table(spark, data_dir, "dim_sector"))
 
 
+def price_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price reported for a bar, stored or delivered, with the runs between which it held."""
+    return hist.price_versions(read_table(spark, data_dir, "raw_bars"), read_table(spark, data_dir, "dim_stock"),
+                               read_table(spark, data_dir, "fact_prices"))
+
+
 def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holding each stock while its 20-bar average is above its 50-bar one, against always holding it."""
     return hist.crossover_backtest(bars(spark, data_dir))

@@ -57,6 +57,28 @@ SELECT ticker, sector_name, run_date AS valid_from,
 FROM changes
 """
 
+PRICE_VERSIONS_SQL = f"WITH {typed_cte()}," + """
+states AS (
+    SELECT s.ticker, f.date, NULL::DATE AS run_date, f.open, f.high, f.low, f.close, f.volume
+    FROM fact_prices f JOIN dim_stock s ON s.stock_id = f.stock_id
+    UNION
+    SELECT ticker, bar_date, run_date, open, high, low, close, volume FROM checked c
+    WHERE reject_reason IS NULL AND open + high + low + close IS NOT NULL AND NOT EXISTS (
+        SELECT 1 FROM checked d WHERE d.ticker = c.ticker AND d.bar_date = c.bar_date AND d.run_date = c.run_date
+            AND d.line_no > c.line_no AND d.reject_reason IS NULL AND d.open + d.high + d.low + d.close IS NOT NULL)
+),
+changes AS (
+    SELECT * FROM states
+    WINDOW w AS (PARTITION BY ticker, date ORDER BY run_date NULLS FIRST)
+    QUALIFY row_number() OVER w = 1 OR (open, high, low, close, volume) IS DISTINCT FROM
+        (lag(open) OVER w, lag(high) OVER w, lag(low) OVER w, lag(close) OVER w, lag(volume) OVER w)
+)
+SELECT ticker, date, run_date AS valid_from,
+       lead(run_date) OVER (PARTITION BY ticker, date ORDER BY run_date NULLS FIRST) AS valid_to,
+       open, high, low, close, volume
+FROM changes
+"""
+
 WAREHOUSE_AUDIT_SQL = """
 SELECT DISTINCT 'sector_name_repeated' AS rule, a.sector_id, NULL::BIGINT AS stock_id, NULL::DATE AS date
 FROM dim_sector a JOIN dim_sector b ON a.sector_name = b.sector_name AND a.sector_id <> b.sector_id
@@ -112,6 +134,7 @@ UPKEEP_SQL = {
     "compact_warehouse": COMPACT_WAREHOUSE_SQL,
     "sector_history": SECTOR_HISTORY_SQL,
     "warehouse_audit": WAREHOUSE_AUDIT_SQL,
+    "price_versions": PRICE_VERSIONS_SQL,
     "crossover_backtest": CROSSOVER_BACKTEST_SQL,
     "catch_up": CATCH_UP_SQL,
 }

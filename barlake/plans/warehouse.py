@@ -85,7 +85,7 @@ class Warehouse:
         self.base_dir = base_dir
 
     # ------------------------------------------------------------ reading
-    def _written(self, name: str, schema: T.StructType) -> DataFrame:
+    def written(self, name: str, schema: T.StructType | str) -> DataFrame:
         """What loads have written of a table; no rows before the first write."""
         try:
             return self.spark.read.schema(schema).parquet(table_path(self.root, name))
@@ -96,7 +96,7 @@ class Warehouse:
 
     def log(self) -> DataFrame:
         """The committed runs with their load counts."""
-        return self._written("load_log", LOG_SCHEMA)
+        return self.written("load_log", LOG_SCHEMA)
 
     def key_marks(self) -> tuple[int | None, int | None]:
         """The next free sector and stock keys recorded by committed loads (None if none)."""
@@ -118,7 +118,7 @@ class Warehouse:
         attempts = sorted(set(attempts))
         if not attempts:
             return self.spark.createDataFrame([], schema)
-        return self._written(name, schema).where(F.col("attempt").isin(attempts))
+        return self.written(name, schema).where(F.col("attempt").isin(attempts))
 
     def table(self, name: str, committed: list[Commit] | None = None) -> DataFrame:
         """The current table: base rows plus committed batches, declared columns only.
@@ -142,12 +142,12 @@ class Warehouse:
     def restated_keys(self, committed: list[Commit]) -> DataFrame:
         """(stock_id, date) of the bars that restatements changed, with their attempts."""
         attempts = sorted({c.attempt for c in committed if c.kind == "restate"})
-        return self._written("restated_keys", RESTATED_SCHEMA).where(F.col("attempt").isin(attempts))
+        return self.written("restated_keys", RESTATED_SCHEMA).where(F.col("attempt").isin(attempts))
 
     def _current(self, rows: DataFrame, restated: set[str], versions: dict[str, int]) -> DataFrame:
         """Leave out bars that a later restatement took the place of."""
         order = self.spark.createDataFrame(list(versions.items()), "attempt string, version long")
-        keys = (self._written("restated_keys", RESTATED_SCHEMA).where(F.col("attempt").isin(sorted(restated)))
+        keys = (self.written("restated_keys", RESTATED_SCHEMA).where(F.col("attempt").isin(sorted(restated)))
                 .join(F.broadcast(order), "attempt").groupBy("stock_id", "date").agg(F.max("version").alias("since")))
         return (rows.join(F.broadcast(order), "attempt", "left").join(keys, ["stock_id", "date"], "left")
                 .where(F.col("since").isNull() | (F.col("version") >= F.col("since"))))
@@ -181,6 +181,14 @@ class Warehouse:
         row = self.spark.createDataFrame([(None, 0, 0, 0, 0, 0, *next_keys)], T.StructType(fields))
         self.commit(row, attempt, kind=kind)
 
+    def add_bars(self, bars: DataFrame) -> None:
+        """Store the bars (with load_run) whose keys are not stored yet, one for each key."""
+        attempt = uuid.uuid4().hex[:16]
+        stored = ld.facts_in_reach(self.table("fact_prices"), bars.withColumnRenamed("date", "bar_date"))
+        new = bars.dropDuplicates(["stock_id", "date"]).join(stored, ["stock_id", "date"], "left_anti")
+        self.append("fact_prices", new, attempt, sort_cols=("stock_id", "date"))
+        self.commit_change(attempt)
+
     def restate(self, bars: DataFrame) -> int:
         """Put `bars` (with load_run) in the place of the stored ones with their keys; returns how many.
 

@@ -3,12 +3,10 @@ the continuous warehouse load.
 
 Sources are file streams: new Parquet files landing in a folder, picked by a
 file-name pattern.  Bars may arrive in any order.  Row-count windows are not
-available on streaming DataFrames, so the per-stock indicators are kept in
-`applyInPandasWithState`: each stock's state holds its bars (one per trading
-day, so it is bounded by the calendar), and when new bars arrive the rows
-from the earliest new date onward are recomputed and emitted with a
-per-stock version number.  The current table is the latest version of each
-(ticker, date), so a late bar corrects the rows that follow it.
+available on streaming DataFrames, so each micro-batch of bars is stored, and
+the indicator rows from each stock's earliest new date onward are computed
+again with the batch windows over the stored bars.  They replace the older
+rows, so a late bar corrects the rows that follow it.
 
 Every job runs with `trigger(availableNow=True)` by default: it processes what
 has landed and stops, and the checkpoint folder carries its progress to the
@@ -17,28 +15,17 @@ next run.  Pass a processing-time trigger to run continuously.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-from decimal import Decimal
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from barlake.operators.ingest import leading_day
+from barlake.plans.indicator_store import IndicatorStore
 from barlake.plans.warehouse import Load, Warehouse, facts_with_ticker
 from barlake.session import new_work_dir
 from barlake.sources.tables import FACT_PRICES, FEED_ROWS, RAW_BARS, read_table
 
-# The per-stock state function runs in executor Python workers; ship this
-# module's functions by value so workers need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # ---------------------------------------------------------------- sources
 
 
@@ -55,195 +42,60 @@ def file_stream(spark: SparkSession, folder: str, pattern: str, schema: T.Struct
     return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
-def _star_stream(bars: DataFrame, dim_stock: DataFrame, dim_sector: DataFrame) -> DataFrame:
-    """Stream-static join of arriving facts to the stock and sector tables."""
-    stocks = (dim_stock.where(F.col("sector_id").isNotNull()).join(dim_sector, "sector_id")
-              .select("stock_id", "ticker", F.col("company").alias("company_name"),
-                      "sector_name"))
-    return bars.join(stocks, "stock_id")
-
-
-# ---------------------------------------------------------------- exact helpers
-
-def _round_div(n: int, d: int) -> int:
-    """n / d rounded half away from zero, for Python integers with d != 0."""
-    q = (2 * abs(n) + abs(d)) // (2 * abs(d))
-    return -q if (n < 0) != (d < 0) else q
-
-
-def _cents(x) -> int | None:
-    """A 2-place price as integer cents."""
-    if x is None or (not isinstance(x, Decimal) and pd.isna(x)):
-        return None
-    return int(Decimal(x) * 100) if isinstance(x, Decimal) else int(round(float(x) * 100))
-
-
-# ---------------------------------------------------------------- per-stock state
+def _run(stream: DataFrame, handle, checkpoint: str, trigger=None) -> None:
+    """Give each micro-batch of `stream` to `handle` until the trigger's work is done."""
+    query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+             .trigger(**(trigger or {"availableNow": True})).start())
+    query.awaitTermination()
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("dates", T.ArrayType(T.DateType())),
-    T.StructField("closes", T.ArrayType(T.LongType())),
-    T.StructField("volumes", T.ArrayType(T.LongType())),
-    T.StructField("ticker", T.StringType()),
-    T.StructField("company_name", T.StringType()),
-    T.StructField("sector_name", T.StringType()),
-    T.StructField("version", T.LongType()),
-])
 
-LIVE_SCHEMA = T.StructType([
-    T.StructField("date", T.DateType()),
-    T.StructField("ticker", T.StringType()),
-    T.StructField("company_name", T.StringType()),
-    T.StructField("sector_name", T.StringType()),
-    T.StructField("close", T.DoubleType()),
-    T.StructField("prev_close_price", T.DoubleType()),
-    T.StructField("daily_return_pct", T.DoubleType()),
-    T.StructField("actual_volume", T.LongType()),
-    T.StructField("avg_volume_20d", T.LongType()),
-    T.StructField("volume_ratio", T.DoubleType()),
-    T.StructField("is_volume_spike", T.BooleanType()),
-    T.StructField("version", T.LongType()),
-])
+# ---------------------------------------------------------------- live indicators
 
+def run_live_indicators(spark: SparkSession, source: str, pattern: str, dim_stock: DataFrame,
+                        dim_sector: DataFrame, work_dir: str, trigger=None) -> DataFrame:
+    """Keep the indicators of arriving bars current in `work_dir`; returns the current table.
 
-def _round_div_array(n: np.ndarray, d: np.ndarray) -> np.ndarray:
-    """Element-wise n / d rounded half away from zero, for int64 arrays with d != 0."""
-    q = (2 * np.abs(n) + np.abs(d)) // (2 * np.abs(d))
-    return np.where((n < 0) != (d < 0), -q, q)
+    A bar is stored once, however often it arrives; bars whose stock is not in
+    `dim_stock` are left out.
+    """
+    warehouse = Warehouse(spark, f"{work_dir}/warehouse")
+    store = IndicatorStore(warehouse)
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        bars = batch.join(dim_stock.select("stock_id").distinct(), "stock_id", "left_semi")
+        warehouse.add_bars(bars.withColumn("load_run", F.lit(batch_id)))
+        store.update(dim_stock, dim_sector)
 
-def _nullable(values) -> tuple[np.ndarray, np.ndarray]:
-    """Python ints or None → (int64 values with 0 for NULL, mask of present values)."""
-    arr = pd.array(values, dtype="Int64")
-    return arr.to_numpy(dtype="int64", na_value=0), ~np.asarray(arr.isna())
+    _run(file_stream(spark, source, pattern, FACT_PRICES), add, f"{work_dir}/checkpoint", trigger)
+    store.update(dim_stock, dim_sector)
+    return store.current()
 
 
-def _recompute(dates, closes, volumes, start: int, window: int = 20, factor: int = 2):
-    """Return and volume-spike columns for bars start… of one stock's date-ordered series.
+def run_indicator_feed(spark: SparkSession, source: str, pattern: str, company_names: DataFrame, work_dir: str,
+                       base_dir: str | None = None, files_per_batch: int | None = None, trigger=None) -> DataFrame:
+    """Load arriving raw-bars files and keep every bar's indicators current; returns the current table.
 
-    Vectorised over the series in exact int64 arithmetic: cents below 10^12
-    keep (c − p)·10^6 and the volume products within range (volumes above
-    10^12 take the exact Python path instead).
+    The warehouse in `work_dir` starts from the stored tables of `base_dir`.
+    Each micro-batch is loaded by the rules of the batch loader, then the rows
+    that its bars create or change are replaced.  A micro-batch that is
+    repeated after a stop is not loaded again, and indicators that the stop
+    left behind are caught up.
     """
-    c, cm = _nullable(closes)
-    v, vm = _nullable(volumes)
-    if v.max(initial=0) > 10 ** 12:
-        return _recompute_exact(dates, closes, volumes, start, window, factor)
-    n = len(dates)
-    p = np.concatenate([[0], c[:-1]]).astype(np.int64)
-    pm = np.concatenate([[False], cm[:-1]])
-    ok = cm & pm & (p != 0)
-    ret = np.full(n, np.nan)
-    ret[ok] = _round_div_array((c - p)[ok] * 1_000_000, p[ok]) / 10_000
-    csum = np.cumsum(np.where(vm, v, 0))
-    ccnt = np.cumsum(vm.astype(np.int64))
-    total, count = csum.copy(), ccnt.copy()
-    total[window:] -= csum[:-window]
-    count[window:] -= ccnt[:-window]
-    avg = np.zeros(n, dtype=np.int64)
-    has = count > 0
-    avg[has] = _round_div_array(total[has], count[has])
-    ratio = np.full(n, np.nan)
-    rok = vm & (total != 0)
-    ratio[rok] = _round_div_array(v[rok] * count[rok] * 100, total[rok]) / 100
-    spike = vm & (total > 0) & (v * count > factor * total)
-    sl = slice(start, n)
-    return pd.DataFrame({
-        "date": list(dates[sl]),
-        "close": np.where(cm, c / 100, np.nan)[sl],
-        "prev_close_price": np.where(pm, p / 100, np.nan)[sl],
-        "daily_return_pct": ret[sl],
-        "actual_volume": pd.Series(v[sl], dtype="Int64").mask(~vm[sl]),
-        "avg_volume_20d": pd.Series(avg[sl], dtype="Int64").mask(~has[sl]),
-        "volume_ratio": ratio[sl],
-        "is_volume_spike": spike[sl],
-    })
-
-
-def _recompute_exact(dates, closes, volumes, start: int, window: int = 20, factor: int = 2):
-    """The same columns with Python integers, for volumes too large for int64 products."""
-    out = []
-    for i in range(start, len(dates)):
-        c = closes[i]
-        p = closes[i - 1] if i > 0 else None
-        ret = None
-        if c is not None and p is not None and p != 0:
-            ret = _round_div((c - p) * 1_000_000, p) / 10_000
-        lo = max(0, i - window + 1)
-        vols = [v for v in volumes[lo:i + 1] if v is not None]
-        n, s = len(vols), sum(vols)
-        v = volumes[i]
-        avg = _round_div(s, n) if n else None
-        ratio = _round_div(v * n * 100, s) / 100 if (v is not None and s != 0) else None
-        spike = bool(v is not None and s > 0 and v * n > factor * s)
-        out.append((dates[i], None if c is None else c / 100, None if p is None else p / 100,
-                    ret, v, avg, ratio, spike))
-    return pd.DataFrame(out, columns=["date", "close", "prev_close_price", "daily_return_pct",
-                                      "actual_volume", "avg_volume_20d", "volume_ratio",
-                                      "is_volume_spike"])
-
-
-def _update_stock(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    """Merge a stock's new bars into its state and emit the rows they change."""
-    if state.exists:
-        dates, closes, volumes, ticker, company, sector, version = state.get
-        series = dict(zip(dates, zip(closes, volumes)))
-    else:
-        series, ticker, company, sector, version = {}, None, None, None, 0
-    first_new = None
-    for pdf in batches:
-        days = [d.date() if hasattr(d, "date") else d for d in pdf["date"]]
-        cents = [_cents(x) for x in pdf["close"]]
-        vols = [None if pd.isna(x) else int(x) for x in pdf["volume"]]
-        for d, c, v in zip(days, cents, vols):
-            if d not in series:
-                series[d] = (c, v)
-                first_new = d if first_new is None or d < first_new else first_new
-        if len(pdf):
-            last = pdf.iloc[-1]
-            ticker, company, sector = last["ticker"], last["company_name"], last["sector_name"]
-    if first_new is None:
-        return
-    dates = sorted(series)
-    closes = [series[d][0] for d in dates]
-    volumes = [series[d][1] for d in dates]
-    version += 1
-    state.update((dates, closes, volumes, ticker, company, sector, version))
-    out = _recompute(np.array(dates, dtype=object), closes, volumes, dates.index(first_new))
-    out.insert(1, "ticker", ticker)
-    out.insert(2, "company_name", company)
-    out.insert(3, "sector_name", sector)
-    out["version"] = version
-    yield out[[f.name for f in LIVE_SCHEMA.fields]]
-
-
-def live_indicators(bars: DataFrame) -> DataFrame:
-    """Versioned per-bar returns and volume flags from a stream of joined bars."""
-    return (bars.select("stock_id", "date", "ticker", "company_name", "sector_name", "close",
-                        "volume")
-            .groupBy("stock_id")
-            .applyInPandasWithState(_update_stock, LIVE_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
-
-
-def current_rows(versions: DataFrame) -> DataFrame:
-    """The latest version of each (ticker, date)."""
-    cols = [c for c in versions.columns if c not in ("ticker", "date", "version")]
-    latest = versions.groupBy("ticker", "date").agg(
-        F.max_by(F.struct(*cols), "version").alias("v"))
-    return latest.select("date", "ticker", *[F.col(f"v.{c}").alias(c) for c in cols])
+    warehouse = Warehouse(spark, f"{work_dir}/warehouse", base_dir=base_dir)
+    store = IndicatorStore(warehouse)
 
+    def update() -> None:
+        done = warehouse.committed()
+        store.update(warehouse.table("dim_stock", done), warehouse.table("dim_sector", done))
 
-def run_live_indicators(spark: SparkSession, source: str, pattern: str, dim_stock: DataFrame,
-                        dim_sector: DataFrame, work_dir: str, trigger=None) -> DataFrame:
-    """Run the live-indicator stream into `work_dir`/rows; returns the current table."""
-    bars = _star_stream(file_stream(spark, source, pattern, FACT_PRICES), dim_stock, dim_sector)
-    query = (live_indicators(bars).writeStream.format("parquet")
-             .option("path", f"{work_dir}/rows")
-             .option("checkpointLocation", f"{work_dir}/checkpoint")
-             .trigger(**(trigger or {"availableNow": True})).start())
-    query.awaitTermination()
-    return current_rows(spark.read.schema(LIVE_SCHEMA).parquet(f"{work_dir}/rows"))
+    def load(batch: DataFrame, batch_id: int) -> None:
+        Load(warehouse, batch, company_names, source=f"micro-batch {batch_id}").run()
+        update()
+
+    _run(file_stream(spark, source, pattern, RAW_BARS, max_files=files_per_batch), load,
+         f"{work_dir}/checkpoint", trigger)
+    update()
+    return store.current()
 
 
 def live_daily_returns(current: DataFrame) -> DataFrame:
@@ -331,14 +183,10 @@ def run_stream_load(spark: SparkSession, source: str, pattern: str, warehouse: W
         finally:
             batch.unpersist()
 
-    query = (raw.writeStream.foreachBatch(load)
-             .option("checkpointLocation", f"{work_dir}/checkpoint")
-             .trigger(**(trigger or {"availableNow": True})).start())
-    query.awaitTermination()
+    _run(raw, load, f"{work_dir}/checkpoint", trigger)
     return facts_with_ticker(warehouse)
 
 
-
 # ---------------------------------------------------------------- jobs over a table folder
 
 def stream_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,6 +207,16 @@ def stream_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_volume_spikes(current)
 
 
+def live_indicators(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every bar's indicators, kept current while raw_bars files land in `data_dir`.
+
+    The stored tables of `data_dir` are the start.  `target` keeps the
+    warehouse, the indicator rows and the stream's progress for the next call.
+    """
+    return run_indicator_feed(spark, data_dir, "raw_bars*.parquet", read_table(spark, data_dir, "company_names"),
+                              target or new_work_dir(spark, "live-indicators"), base_dir=data_dir)
+
+
 def stream_feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed monitoring over feed_rows files landing in `data_dir`."""
     return run_feed_monitor(spark, data_dir, "feed_rows*.parquet",

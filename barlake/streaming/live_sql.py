@@ -6,7 +6,7 @@ over the whole table, so the batch statements state what the streams return.
 
 from __future__ import annotations
 
-from barlake.plans.loading_sql import FEED_STATUS_SQL, LOAD_WAREHOUSE_SQL
+from barlake.plans.loading_sql import FEED_STATUS_SQL, LOAD_WAREHOUSE_SQL, LOADED_PANEL_SQL
 from barlake.plans.views_sql import DAILY_RETURNS_SQL, _with_panel
 
 STREAM_DAILY_RETURNS_SQL = DAILY_RETURNS_SQL
@@ -18,3 +18,5 @@ STREAM_VOLUME_SPIKES_SQL = _with_panel(
 STREAM_FEED_STATUS_SQL = FEED_STATUS_SQL
 
 STREAM_LOAD_PRICES_SQL = LOAD_WAREHOUSE_SQL
+
+LIVE_INDICATORS_SQL = LOADED_PANEL_SQL

@@ -80,6 +80,7 @@ JOBS = {
     "stream_volume_spikes": live.stream_volume_spikes,
     "stream_feed_status": live.stream_feed_status,
     "stream_load_prices": live.stream_load_prices,
+    "live_indicators": live.live_indicators,
 }
 
 SQL = dict(VIEW_SQL)
@@ -89,6 +90,7 @@ SQL["stream_daily_returns"] = live_sql.STREAM_DAILY_RETURNS_SQL
 SQL["stream_volume_spikes"] = live_sql.STREAM_VOLUME_SPIKES_SQL
 SQL["stream_feed_status"] = live_sql.STREAM_FEED_STATUS_SQL
 SQL["stream_load_prices"] = live_sql.STREAM_LOAD_PRICES_SQL
+SQL["live_indicators"] = live_sql.LIVE_INDICATORS_SQL
 
 # Values that sit within 1e-9 of a rounding boundary may differ by one unit
 # in the last place (a standard deviation and a mean of unrounded returns).

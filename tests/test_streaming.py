@@ -7,6 +7,8 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from barlake.operators import indicators as ind
 from barlake.operators import ingest as ig
@@ -98,3 +100,45 @@ def test_run_that_lands_in_pieces_loses_no_bar(spark, scratch_dir):
         bars = live.run_stream_load(spark, landing, "bars-*.parquet",
                                     Warehouse(spark, f"{scratch_dir}/wh", base_dir=base), names, work)
     assert [r.date.day for r in bars.orderBy("date").collect()] == [1, 4, 5]
+
+
+def test_indicator_feed_replaces_only_what_late_bars_change(spark, scratch_dir, monkeypatch):
+    fact, stock, sector = star(spark, [("AAA", f"2026-05-{day:02d}", 10.0 + day, 100) for day in (4, 5, 8)]
+                               + [("BBB", "2026-05-04", 7.0, 10)])
+    base = write_tables(f"{scratch_dir}/base", fact_prices=fact, dim_stock=stock, dim_sector=sector)
+    names = spark.createDataFrame([], COMPANY_NAMES)
+    landing, work = f"{scratch_dir}/landing", f"{scratch_dir}/feed"
+    os.makedirs(landing)
+
+    def feed():
+        return live.run_indicator_feed(spark, landing, "bars-*.parquet", names, work, base_dir=base, files_per_batch=1)
+
+    def written():
+        """Rows written by each update, oldest first."""
+        counts = spark.read.parquet(f"{work}/warehouse/indicator_rows.parquet").groupBy("version").count()
+        return [r["count"] for r in counts.orderBy("version").collect()]
+
+    # Made-up deliveries: a new bar, then a late one with a new stock, then a bar that is stored already.
+    runs = [[("2026-05-11", 1, "2026-05-11", "AAA", "Tech", 30.0, 900.0)],
+            [("2026-05-12", 1, "2026-05-07", "AAA", "Tech", 20.0, 100.0),
+             ("2026-05-12", 2, "2026-05-07", "CCC", "Tech", 5.0, 1.0)],
+            [("2026-05-13", 1, "2026-05-07", "AAA", "Tech", 99.0, 100.0)]]
+    assert feed().count() == 4
+    _land(raw_rows(spark, runs[0]), landing, "bars-0")
+    feed()
+    assert written() == [4, 1]
+    with monkeypatch.context() as stop:
+        stop.setattr(live.IndicatorStore, "update", lambda *_: 1 / 0)
+        _land(raw_rows(spark, runs[1]), landing, "bars-1")
+        with pytest.raises(StreamingQueryException):
+            feed()
+    feed()
+    assert written() == [4, 1, 4]          # AAA from 7 May on, and CCC
+    _land(raw_rows(spark, runs[2]), landing, "bars-2")
+    current = feed()
+    assert written() == [4, 1, 4]
+    warehouse = Warehouse(spark, f"{work}/warehouse", base_dir=base)
+    batch = ind.indicator_panel(star_join(*[warehouse.table(t) for t in ("fact_prices", "dim_stock", "dim_sector")]))
+    assert sorted(map(repr, current.collect())) == sorted(map(repr, batch.select(*ind.PANEL_COLUMNS).collect()))
+    assert current.count() == 7
+    assert warehouse.log().where("n_read > 0").count() == 3     # the repeated run is loaded once

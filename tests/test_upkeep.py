@@ -19,7 +19,7 @@ from barlake.sources.tables import (COMPANY_NAMES, DIM_SECTOR, DIM_STOCK, FACT_P
 from tests.fixtures import d, money, raw_rows, star, write_tables
 from tests.oracle import assert_same, duck
 
-ONE_CALL = ("restate_prices", "catch_up", "sector_history", "warehouse_audit", "crossover_backtest")
+ONE_CALL = ("restate_prices", "catch_up", "sector_history", "warehouse_audit", "price_versions", "crossover_backtest")
 
 
 @pytest.mark.parametrize("dataset", ("odd", "sf0.001"))
