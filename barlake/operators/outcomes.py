@@ -69,31 +69,21 @@ def leader_backtest(bars: DataFrame, lookback: int = 6, share: int = 10) -> Data
 def volatility_forecast(bars: DataFrame, window: int = 30, days_back: int = 60) -> DataFrame:
     """Forecast of each stock's volatility over its next `window` returns, as of the last day and `days_back` before.
 
-    The recent figure swings around a stock's own long-run one, so the forecast
-    lies between the two.  How near to the recent one is learned by least
-    squares from all earlier bars whose next `window` returns were known on the
-    day of the forecast; later bars never enter.  Without such bars it is the
-    long-run figure.  Returns one row per day and ticker with enough returns;
-    realised_volatility is NULL until `window` more have come.
+    The recent figure swings around a stock's usual one, and one false jump, as
+    after a split, raises it for a whole window.  So the forecast is the median
+    of all the stock's figures up to that day; later bars never enter.  Returns
+    one row per day and ticker with enough returns; realised_volatility is NULL
+    until `window` more have come.
     """
     r = F.col("r").cast("double")
     series = series_window()
     ahead = series.rowsBetween(1, window)
-    known = with_returns(bars).where("r IS NOT NULL").select(
-        "ticker", "date", F.row_number().over(series).alias("n"),
-        F.stddev_samp(r).over(trailing(window)).alias("recent"),
-        F.stddev_samp(r).over(series.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("long_run"),
+    figures = with_returns(bars).where("r IS NOT NULL").select(
+        "ticker", "date", F.row_number().over(series).alias("n"), F.stddev_samp(r).over(trailing(window)).alias("current"),
         F.when(F.count("*").over(ahead) == window, F.stddev_samp(r).over(ahead)).alias("realised"),
-        F.lead("date").over(series).alias("next_date"), F.lead("date", window).over(series).alias("realised_on"),
     ).where(F.col("n") >= window)
     last = F.max("date")
     days = bars.agg(F.array(last, F.date_sub(last, days_back)).alias("days")).select(F.explode("days").alias("as_of"))
-    dated = known.join(F.broadcast(days), F.col("date") <= F.col("as_of"))
-    gap = F.col("recent") - F.col("long_run")
-    learned = dated.where("realised_on <= as_of").groupBy("as_of").agg(
-        F.try_divide(F.sum(gap * (F.col("realised") - F.col("long_run"))), F.sum(gap * gap)).alias("weight"))
-    weight = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce("weight", F.lit(0.0))))
-    return (dated.where("next_date IS NULL OR next_date > as_of").join(F.broadcast(learned), "as_of", "left")
-            .select("as_of", "ticker", F.col("recent").alias("current_volatility"),
-                    (F.col("long_run") + weight * gap).alias("forecast_volatility"),
-                    F.col("realised").alias("realised_volatility")))
+    newest = lambda c: F.max_by(c, "date").alias(f"{c}_volatility")
+    return (figures.join(F.broadcast(days), F.col("date") <= F.col("as_of")).groupBy("as_of", "ticker")
+            .agg(newest("current"), F.median("current").alias("forecast_volatility"), newest("realised")))
