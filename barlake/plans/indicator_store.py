@@ -40,8 +40,13 @@ class IndicatorStore:
         self.warehouse = warehouse
 
     def log(self) -> DataFrame:
-        """The finished updates: the warehouse version that each one reached, and its attempt."""
-        return self.warehouse.written("indicator_log", LOG_SCHEMA)
+        """The finished updates: the warehouse version that each one reached, and its attempt.
+
+        Those from before the last merge of stocks are left out, as their rows
+        may belong to stocks that are gone.
+        """
+        merged = max((c.version for c in self.warehouse.committed() if c.kind == "merge"), default=0)
+        return self.warehouse.written("indicator_log", LOG_SCHEMA).where(F.col("version") >= merged)
 
     def version(self) -> int | None:
         """The warehouse version that the rows agree with; None before the first update."""
@@ -50,8 +55,8 @@ class IndicatorStore:
     def update(self, dim_stock: DataFrame, dim_sector: DataFrame) -> None:
         """Replace the rows that bars committed since the last update create or change.
 
-        The first update computes the rows of all bars.  One that finds nothing
-        new writes nothing.
+        The first update, and the first after a merge of stocks, computes the
+        rows of all bars.  One that finds nothing new writes nothing.
         """
         wh, shown = self.warehouse, self.version()
         done = wh.committed()

@@ -17,6 +17,7 @@ from barlake.operators import load as ld
 from barlake.operators import reports as rep
 from barlake.operators.ingest import union_feeds
 from barlake.operators.star import star_join
+from barlake.operators.twins import merged_tables
 from barlake.plans.dashboard import page_tables
 from barlake.plans.loading import ingest_runs, write_reports
 from barlake.plans.views import bars
@@ -84,6 +85,26 @@ def monthly_figures(facts: DataFrame) -> DataFrame:
         F.sum(F.col("volume").cast("decimal(20,0)")).cast("decimal(38,0)").alias("volume_sum"))
 
 
+# ---------------------------------------------------------------- twins
+
+def merge_twins(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load every raw_bars run, then merge the stocks and sectors stored twice under nearly the same name.
+
+    Names are the same without case and outer spaces.  Readers see all twins or
+    none, and a second call changes nothing.  Returns the remaining bars with
+    their stock's ticker and sector (NULL if it has none).
+    """
+    warehouse = Warehouse(spark, target or new_work_dir(spark, "merged"), base_dir=data_dir)
+    Load(warehouse, read_table(spark, data_dir, "raw_bars"), read_table(spark, data_dir, "company_names")).run()
+    done = warehouse.committed()
+    merged = merged_tables(*[warehouse.table(name, done) for name in ("fact_prices", "dim_stock", "dim_sector")])
+    if merged:
+        warehouse.replace(merged)
+        done = warehouse.committed()
+    stocks = warehouse.table("dim_stock", done).join(warehouse.table("dim_sector", done), "sector_id", "left")
+    return warehouse.table("fact_prices", done).join(stocks, "stock_id").select("ticker", "sector_name", "date", *ld.BAR_VALUES)
+
+
 # ---------------------------------------------------------------- catching up
 
 def catch_up(spark: SparkSession, data_dir: str, target: str | None = None,

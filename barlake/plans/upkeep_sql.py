@@ -129,7 +129,30 @@ SELECT ticker, sector_name, count(*) AS n_bars, max(date) AS last_date,
 FROM loaded_bars GROUP BY ticker, sector_name
 """)
 
+MERGE_TWINS_SQL = f"WITH {typed_cte()}, {_NEW_STOCK_SECTOR}, final AS ({FINAL_FACTS})," + """
+stocks AS (
+    SELECT ticker, sector_name FROM dim_stock LEFT JOIN dim_sector USING (sector_id)
+    UNION ALL SELECT ticker, sector_name FROM new_stock_sector
+),
+sectors AS (
+    SELECT sector_name, first_value(sector_name) OVER (
+        PARTITION BY lower(trim(sector_name, ' ')) ORDER BY n DESC, sector_name) AS survivor
+    FROM (SELECT sector_name, (SELECT count(*) FROM stocks s WHERE s.sector_name = a.sector_name) AS n
+          FROM (SELECT sector_name FROM dim_sector UNION SELECT sector FROM raw_bars) a)
+),
+places AS (
+    SELECT ticker, sector_name, first_value(ticker) OVER w AS survivor, first_value(sector_name) OVER w AS sector,
+           row_number() OVER w AS place
+    FROM (SELECT *, (SELECT count(*) FROM final f WHERE f.ticker = s.ticker) AS n FROM stocks s)
+    WINDOW w AS (PARTITION BY lower(trim(ticker, ' ')) ORDER BY n DESC, ticker)
+)
+SELECT p.survivor AS ticker, c.survivor AS sector_name, f.date, f.open, f.high, f.low, f.close, f.volume
+FROM final f JOIN places p ON p.ticker = f.ticker LEFT JOIN sectors c ON c.sector_name = p.sector
+QUALIFY rank() OVER (PARTITION BY p.survivor, f.date ORDER BY p.place) = 1
+"""
+
 UPKEEP_SQL = {
+    "merge_twins": MERGE_TWINS_SQL,
     "restate_prices": RESTATE_PRICES_SQL,
     "compact_warehouse": COMPACT_WAREHOUSE_SQL,
     "sector_history": SECTOR_HISTORY_SQL,

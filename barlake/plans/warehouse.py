@@ -21,8 +21,9 @@ assumed (plain Parquet has no transactions).
 Loads never change a stored bar.  Two other kinds of attempt do, or move it:
 
 - `restate` adds bars that take the place of the stored ones with their keys;
-- `compact` holds the whole tables in few files; readers leave out the base
-  and all attempts before it.
+- `compact` and `merge` hold the whole tables in few files, the one with the
+  same rows, the other with other ones; readers leave out the base and all
+  attempts before them.
 """
 
 from __future__ import annotations
@@ -55,6 +56,9 @@ LOG_SCHEMA = T.StructType([
     T.StructField("attempt", T.StringType()),
 ])
 
+#: Kinds of attempts that hold whole tables.
+WHOLE = ("compact", "merge")
+
 REPORT_COLUMNS = ("run_date", "n_read", "n_rejected", "n_attempted", "n_inserted", "n_skipped")
 
 RESTATED_SCHEMA = T.StructType([
@@ -128,7 +132,7 @@ class Warehouse:
         """
         cols = [f.name for f in SCHEMAS[name].fields]
         committed = self.committed() if committed is None else committed
-        whole = max((c.version for c in committed if c.kind == "compact"), default=0)
+        whole = max((c.version for c in committed if c.kind in WHOLE), default=0)
         versions = {c.attempt: c.version for c in committed if c.version >= whole}
         rows = self.batches(name, versions).select(*cols, "attempt")
         if self.base_dir and not whole:
@@ -209,11 +213,16 @@ class Warehouse:
         Readers see the same rows throughout.  The earlier files stay, but are
         no longer read.
         """
-        attempt, committed = uuid.uuid4().hex[:16], self.committed()
-        for name in WAREHOUSE_TABLES:
+        committed = self.committed()
+        return self.replace({name: self.table(name, committed) for name in WAREHOUSE_TABLES}, "compact")
+
+    def replace(self, tables: dict[str, DataFrame], kind: str = "merge") -> str:
+        """Put `tables` in the place of all current rows at once; returns the attempt."""
+        attempt = uuid.uuid4().hex[:16]
+        for name, table in tables.items():
             keys = [f.name for f in SCHEMAS[name].fields[:2]]
-            self.append(name, self.table(name, committed).withColumn("load_run", F.lit("all")), attempt, keys)
-        self.commit_change(attempt, "compact")
+            self.append(name, table.withColumn("load_run", F.lit("all")), attempt, keys)
+        self.commit_change(attempt, kind)
         return attempt
 
 

@@ -13,13 +13,15 @@ from barlake.operators import sectors as sec
 from barlake.operators.reports import sector_drawdown
 from barlake.operators.star import star_join
 from barlake.plans import upkeep
+from barlake.plans.indicator_store import IndicatorStore
 from barlake.plans.upkeep_sql import UPKEEP_SQL
 from barlake.plans.warehouse import Load, Warehouse
 from barlake.sources.tables import (COMPANY_NAMES, DIM_SECTOR, DIM_STOCK, FACT_PRICES, FEED_ROWS, UNIVERSE)
 from tests.fixtures import d, money, raw_rows, star, write_tables
 from tests.oracle import assert_same, duck
 
-ONE_CALL = ("restate_prices", "catch_up", "sector_history", "warehouse_audit", "price_versions", "crossover_backtest")
+ONE_CALL = ("restate_prices", "catch_up", "sector_history", "warehouse_audit", "price_versions", "crossover_backtest",
+            "merge_twins")
 
 
 @pytest.mark.parametrize("dataset", ("odd", "sf0.001"))
@@ -152,3 +154,30 @@ def test_zero_bases_and_oversize_values(spark):
     large = raw_rows(spark, [("2026-05-04", 1, "2026-05-04", "AAA", "Tech", 1e12, 1.0)])
     with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
         ld.type_fact_rows(large).select(F.max("close")).collect()
+
+
+def test_twins_are_merged_at_once(spark, scratch_dir, monkeypatch):
+    # Made-up twins: "aaa " has fewer bars than AAA and one of them on a day of its own; "tech" is a twin of Tech.
+    fact, stock, sector = star(spark, [("AAA", "2026-05-01", 1.0, 1), ("AAA", "2026-05-04", 2.0, 1), ("AAA", "2026-05-05", 3.0, 1),
+                                       ("aaa ", "2026-05-04", 9.0, 1), ("aaa ", "2026-05-06", 4.0, 1),
+                                       ("BBB", "2026-05-01", 7.0, 1)], stocks={"BBB": "tech"})
+    base = write_tables(f"{scratch_dir}/base", fact_prices=fact, dim_stock=stock, dim_sector=sector,
+                        raw_bars=raw_rows(spark, []), company_names=spark.createDataFrame([], COMPANY_NAMES))
+    target = f"{scratch_dir}/wh"
+    warehouse = Warehouse(spark, target, base_dir=base)
+    store = IndicatorStore(warehouse)
+    store.update(stock, sector)
+    with monkeypatch.context() as stop:
+        stop.setattr(Warehouse, "commit_change", lambda *_, **__: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            upkeep.merge_twins(spark, base, target)
+    assert (warehouse.table("fact_prices").count(), warehouse.table("dim_stock").count()) == (6, 3)
+    want = [("AAA", "2026-05-01", 1.0), ("AAA", "2026-05-04", 2.0), ("AAA", "2026-05-05", 3.0), ("AAA", "2026-05-06", 4.0),
+            ("BBB", "2026-05-01", 7.0)]
+    for _ in range(2):
+        rows = upkeep.merge_twins(spark, base, target).collect()
+        assert _closes(rows) == want and {r.sector_name for r in rows} == {"Tech"}
+        assert warehouse.version() == 1
+    assert [r.sector_name for r in warehouse.table("dim_sector").collect()] == ["Tech"]
+    store.update(warehouse.table("dim_stock"), warehouse.table("dim_sector"))
+    assert _closes(store.current().collect()) == want
