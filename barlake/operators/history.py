@@ -76,23 +76,31 @@ def broken_rules(facts: DataFrame, dim_stock: DataFrame, dim_sector: DataFrame)
 
 # ---------------------------------------------------------------- price versions
 
-def price_versions(raw: DataFrame, dim_stock: DataFrame, facts: DataFrame) -> DataFrame:
-    """Every set of values reported for a bar, with the runs from which and up to which it held.
+def reported_bars(raw: DataFrame, dim_stock: DataFrame, facts: DataFrame) -> DataFrame:
+    """What each run reported for a bar: ticker, date, run_date and the values as `bar`.
 
-    A run reports a bar's last complete delivery; the stored bar comes before
-    all runs, missing prices included.  Runs that repeat the values before them
-    make no new version.  valid_from is NULL for the stored values and valid_to
-    for the latest ones.  If several stocks share a ticker, the one with the
-    smallest stock_id counts.
+    It is the run's last complete delivery.  The stored bar, missing prices
+    included, has no run_date; if several stocks share a ticker, the one with
+    the smallest stock_id counts.
     """
     stored = facts.join(dim_stock.select("stock_id", "ticker"), "stock_id").select(
         "ticker", "date", F.lit(None).cast("date").alias("run_date"), (-F.col("stock_id")).alias("_last"), *BAR_VALUES)
     delivered = complete_deliveries(raw).select(
         "ticker", F.col("bar_date").alias("date"), "run_date", F.col("line_no").alias("_last"), *BAR_VALUES)
-    states = stored.unionByName(delivered).groupBy("ticker", "date", "run_date").agg(
+    return stored.unionByName(delivered).groupBy("ticker", "date", "run_date").agg(
         F.max_by(F.struct(*BAR_VALUES), "_last").alias("bar"))
+
+
+def price_versions(raw: DataFrame, dim_stock: DataFrame, facts: DataFrame) -> DataFrame:
+    """Every set of values reported for a bar, with the runs from which and up to which it held.
+
+    The stored bar comes before all runs.  Runs that repeat the values before
+    them make no new version.  valid_from is NULL for the stored values and
+    valid_to for the latest ones.
+    """
     runs = Window.partitionBy("ticker", "date").orderBy(F.asc_nulls_first("run_date"))
-    changes = states.withColumn("_before", F.lag("bar").over(runs)).where(~F.col("bar").eqNullSafe(F.col("_before")))
+    changes = (reported_bars(raw, dim_stock, facts).withColumn("_before", F.lag("bar").over(runs))
+               .where(~F.col("bar").eqNullSafe(F.col("_before"))))
     return changes.select("ticker", "date", F.col("run_date").alias("valid_from"),
                           F.lead("run_date").over(runs).alias("valid_to"), "bar.*")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from barlake.operators import history as hist
 from barlake.operators import load as ld
 from barlake.operators import reports as rep
+from barlake.operators.adjust import adjusted_history
 from barlake.operators.ingest import union_feeds
 from barlake.operators.star import star_join
 from barlake.operators.twins import merged_tables
@@ -199,6 +200,12 @@ def price_versions(spark: SparkSession, data_dir: str) -> DataFrame:
                                read_table(spark, data_dir, "fact_prices"))
 
 
+def adjust_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stock's bars at the price level of its last delivery, so that a split leaves no jump."""
+    return adjusted_history(read_table(spark, data_dir, "raw_bars"), read_table(spark, data_dir, "dim_stock"),
+                            read_table(spark, data_dir, "fact_prices"))
+
+
 def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holding each stock while its 20-bar average is above its 50-bar one, against always holding it."""
     return hist.crossover_backtest(bars(spark, data_dir))
