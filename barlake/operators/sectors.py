@@ -7,7 +7,7 @@ map-side before the shuffle; no step collects a sector's rows into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.numeric import cents, cents_long, mean_rounded, round_ratio
@@ -53,11 +53,14 @@ def sector_index(avg_close: DataFrame, base: float = 100.0) -> DataFrame:
     The input has one row per (sector, date), so each sector's window holds at
     most one row per calendar day.
     """
+    return avg_close.select("sector_name", "date", "avg_close", _rebased(base))
+
+
+def _rebased(base: float) -> Column:
     whole = (Window.partitionBy("sector_name").orderBy("date")
              .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     first = F.first("avg_close", ignorenulls=True).over(whole)
-    return avg_close.select("sector_name", "date", "avg_close",
-                            (F.try_divide("avg_close", first) * F.lit(base)).alias("normalized"))
+    return (F.try_divide("avg_close", first) * F.lit(base)).alias("normalized")
 
 
 def equal_weight_index(bars: DataFrame, base: float = 100.0) -> DataFrame:
@@ -96,10 +99,27 @@ def sector_volatility(volatility: DataFrame, periods: int = 252) -> DataFrame:
     agg = v.groupBy("sector_name").agg(
         F.sum(F.col("volatility_30d").cast("decimal(24,4)")).alias("s"),
         F.count("volatility_30d").alias("n"))
-    mean = F.col("s").cast("double") / F.col("n")
-    return agg.select("sector_name",
-                      F.round(mean * F.sqrt(F.lit(float(periods))), 4)
-                      .alias("avg_annualised_volatility"))
+    return agg.select("sector_name", _annualised(F.col("s"), F.col("n"), periods))
+
+
+def _annualised(total: Column, count: Column, periods: int) -> Column:
+    mean = F.try_divide(total.cast("double"), count)
+    return F.round(mean * F.sqrt(F.lit(float(periods))), 4).alias("avg_annualised_volatility")
+
+
+def sector_comparison(panel: DataFrame, base: float = 100.0, periods: int = 252) -> DataFrame:
+    """`sector_index` with each sector's `sector_volatility` on its rows, from one pass over the panel.
+
+    The bars are summed up by sector and day first, so a sector's window holds
+    one row per day.  The volatility is NULL for a sector without any.
+    """
+    volatility = F.col("volatility_30d").cast("decimal(24,4)")
+    days = panel.groupBy("sector_name", "date").agg(
+        (F.sum(F.col("close").cast("decimal(12,2)")).cast("double") / F.count("close")).alias("avg_close"),
+        F.sum(volatility).alias("s"), F.count(volatility).alias("n"))
+    sector = Window.partitionBy("sector_name")
+    return days.select("sector_name", "date", "avg_close", _rebased(base),
+                       _annualised(F.sum("s").over(sector), F.sum("n").over(sector), periods))
 
 
 def sector_correlation(panel: DataFrame, n: int = 30, keys=("stock_id", "ticker")) -> DataFrame:

@@ -161,15 +161,7 @@ def sector_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_compare_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sector index with each sector's annualised volatility repeated on its rows."""
-    b = bars(spark, data_dir)
-    return _compare_sectors(b, ind.indicator_panel(b))
-
-
-def _compare_sectors(b: DataFrame, panel_df: DataFrame) -> DataFrame:
-    index = sec.sector_index(sec.sector_avg_close(b))
-    vol = sec.sector_volatility(ind.rolling_volatility(panel_df))
-    return index.join(vol, "sector_name", "left").select(
-        "sector_name", "date", "avg_close", "normalized", "avg_annualised_volatility")
+    return sec.sector_comparison(panel(spark, data_dir))
 
 
 def sector_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,5 +278,5 @@ def page_tables(b: DataFrame) -> dict[str, DataFrame]:
     totals, panel_df = rep.total_return(b), ind.indicator_panel(b)
     return {"market_kpis": rep.market_kpis(b), "sector_avg_return": rep.sector_avg_return(totals),
             "stock_summary": rep.stock_summary(totals), "indicator_panel": panel_df.select(*ind.PANEL_COLUMNS),
-            "sector_compare_report": _compare_sectors(b, panel_df),
+            "sector_compare_report": sec.sector_comparison(panel_df),
             "anomaly_timeline": rep.anomaly_timeline(ind.volume_anomaly(panel_df), spikes_only=True)}
