@@ -68,7 +68,7 @@ class IndicatorStore:
             rows = ind.indicator_panel(star_join(facts, dim_stock, dim_sector))
         else:
             added = wh.batches("fact_prices", [c.attempt for c in done if c.version > shown and c.kind != "compact"])
-            rows = changed_indicators(facts, added, dim_stock, dim_sector)
+            rows = changed_indicators(facts, added, dim_stock, dim_sector, keys=["stock_id"])
         mark = {"version": F.lit(newest).cast("long"), "attempt": F.lit(uuid.uuid4().hex[:16])}
         (rows.select("stock_id", *ind.PANEL_COLUMNS).withColumns(mark).write.mode("append")
          .partitionBy("version", "attempt").parquet(table_path(wh.root, "indicator_rows")))

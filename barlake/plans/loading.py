@@ -192,12 +192,12 @@ def incremental_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     load.run()
     wh = load.warehouse
     return changed_indicators(wh.table("fact_prices"), wh.batches("fact_prices", [load.attempt]),
-                              wh.table("dim_stock"), wh.table("dim_sector")).select(*ind.PANEL_COLUMNS)
+                              wh.table("dim_stock"), wh.table("dim_sector"))
 
 
 def changed_indicators(facts: DataFrame, inserted: DataFrame, dim_stock: DataFrame,
-                       dim_sector: DataFrame) -> DataFrame:
-    """Indicator rows of each stock from its first inserted bar on.
+                       dim_sector: DataFrame, keys=()) -> DataFrame:
+    """Indicator rows of each stock from its first inserted bar on, led by the columns `keys`.
 
     Only the bars from that date on and the few before it that a window can
     reach enter the indicator windows; each task drops older bars before they
@@ -211,7 +211,7 @@ def changed_indicators(facts: DataFrame, inserted: DataFrame, dim_stock: DataFra
     needed = bars.where("date >= d0").unionByName(earlier).drop("d0")
     panel = ind.indicator_panel(star_join(needed, dim_stock, dim_sector))
     return (panel.join(d0, "stock_id").where(F.col("date") >= F.col("d0"))
-            .select("stock_id", *ind.PANEL_COLUMNS))
+            .select(*keys, *ind.PANEL_COLUMNS))
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
