@@ -1,9 +1,11 @@
 """Near-duplicate embeddings by iterative quantisation.
 
 Learned rotations turn vectors into balanced codes whose Hamming distance
-follows the angle.  The code is cut into short keys, and vectors that agree in
-one key are compared by cosine.  There are as many keys as it takes for pairs
-right at the limit to share one, which is measured when the rotations are learned.
+follows the angle.  Short keys cut from such codes place vectors in buckets.
+Inside a bucket, signatures of a few bytes tell which vectors have a near
+one, and only these are fetched and compared by cosine.  There are as many keys
+as it takes for pairs right at the limit to share one, which is measured when
+the rotations are learned.
 """
 
 from __future__ import annotations
@@ -33,8 +35,10 @@ MOST_BITS = 16
 #: The share of pairs at the limit that may share no key, measured on so many pairs.
 MISSED = 0.001
 TRIED_PAIRS = 4_000
-#: Where so many keys are not enough, all vectors are compared.
+#: Where so many keys are not enough, keys get fewer bits.
 MOST_KEYS = 100
+#: Bits of the signature that stands for a vector until its bucket shows a near one; two longs hold them.
+SIGNATURE_BITS = 128
 #: Vectors compared in one task; a larger bucket is compared block against block.
 BLOCK_VECTORS = 2_000
 
@@ -62,47 +66,62 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
         "id IS NOT NULL AND size(v) > 0 AND forall(v, x -> x IS NOT NULL AND NOT isnan(x) "
         "AND abs(x) < double('Infinity')) AND exists(v, x -> x != 0)"))
     distinct = cut_lineage(usable.groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    planes = {}
+    learned = {}
     for size, count in distinct.groupBy(F.size("v")).count().collect():
         bits = min(max(int(np.log2(count / BUCKET_VECTORS)), 0), MOST_BITS)
         if bits:
             sample = hashed_sample(distinct.where(F.size("v") == size), "id", SAMPLE_VECTORS)
-            planes[size] = learn_keys(_matrix(sample.select("v").toArrow()["v"].combine_chunks()),
-                                      bits, min_cosine)
-    model = spark.sparkContext.broadcast(planes)
+            units = _matrix(sample.select("v").toArrow()["v"].combine_chunks())
+            learned[size] = (learn_keys(units, bits, min_cosine), *learn_signature(units, min_cosine))
+    model = spark.sparkContext.broadcast(learned)
 
     def encode(batches):
         for batch in batches:
             sizes = batch["v"].value_lengths().to_numpy()
             for size in np.unique(sizes):
                 part = batch.filter(pa.array(sizes == size))
-                codes = binary_codes(_matrix(part["v"]), model.value.get(int(size)))
+                keys, planes, _ = model.value.get(int(size), (None, None, 0))
+                units = _matrix(part["v"])
+                codes, marks = binary_codes(units, keys), signatures(units, planes)
                 yield pa.RecordBatch.from_arrays(
                     [*(part[c] for c in ("id", "copies", "v")), pa.FixedSizeListArray.from_arrays(
-                        pa.array(codes.ravel().astype(np.int32)), codes.shape[1]).cast(pa.list_(pa.int32()))],
-                    names=["id", "copies", "v", "code"])
+                        pa.array(codes.ravel().astype(np.int32)), codes.shape[1]).cast(pa.list_(pa.int32())),
+                     pa.array(marks[:, 0]), pa.array(marks[:, 1])],
+                    names=["id", "copies", "v", "code", "low", "high"])
 
-    coded = cut_lineage(distinct.mapInArrow(encode, f"id long, copies long, v {kind}, code array<int>"))
+    coded = cut_lineage(distinct.mapInArrow(
+        encode, f"id long, copies long, v {kind}, code array<int>, low long, high long"))
     bucket = ["size", "part", "value"]
-    placed = coded.select("id", F.size("v").alias("size"), F.posexplode("code").alias("part", "value"))
-    buckets = (placed.groupBy(*bucket).agg(F.count("*").alias("n")).where("n > 1")
-               .select(*bucket, F.ceil(F.col("n") / BLOCK_VECTORS).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    compared = (coded.select("id", "copies", "v", "code", F.size("v").alias("size"),
-                             F.posexplode("code").alias("part", "value"))
-                .join(buckets, bucket).withColumn("own", own)
-                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}))
+
+    def promising(table: pa.Table) -> pa.Table:
+        gap = model.value.get(table["size"][0].as_py(), (None, None, 0))[2]
+        return _close_signatures(table, gap)
+
+    placed = coded.select("id", "low", "high", F.size("v").alias("size"), F.posexplode("code").alias("part", "value"))
+    close = cut_lineage(_in_blocks(placed, bucket).groupBy(*bucket, "i", "j")
+                        .applyInArrow(promising, "id long, size int, part int").distinct())
+    fetched = (coded.withColumn("size", F.size("v")).join(close, ["id", "size"])
+               .select("id", "copies", "v", "code", "size", "part", F.get("code", "part").alias("value")))
 
     def link(table: pa.Table) -> pa.Table:
         return _link_bucket(table, min_cosine)
 
-    found = cut_lineage(compared.select("id", "copies", "v", "code", *bucket, "own", "i", "j")
-                        .groupBy(*bucket, "i", "j")
+    found = cut_lineage(_in_blocks(fetched, bucket).groupBy(*bucket, "i", "j")
                         .applyInArrow(link, "id long, root long, n long"))
     return _described(rows, distinct, found, id_col)
 
 
+def _in_blocks(placed: DataFrame, bucket: list[str]) -> DataFrame:
+    """The rows of buckets with company, once for each pair of blocks (`i`, `j`) that their own block is in."""
+    buckets = (placed.groupBy(*bucket).agg(F.count("*").alias("n")).where("n > 1")
+               .select(*bucket, F.ceil(F.col("n") / BLOCK_VECTORS).cast("int").alias("blocks")))
+    return (placed.join(buckets, bucket)
+            .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
+            .drop("blocks", "other"))
+
+
 def _described(rows: DataFrame, distinct: DataFrame, found: DataFrame, id_col: str) -> DataFrame:
     groups = connected_components(found.select("id", "root"))
     links = found.groupBy("id").agg(F.sum("n").alias("n"))
@@ -125,28 +144,48 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def learn_keys(units: np.ndarray, bits: int, min_cosine: float) -> np.ndarray | None:
-    """Planes (component, key, bit) whose sides give the keys; None if too many keys were needed.
+    """Planes (component, key, bit) whose sides give the keys.
+
+    Keys have `bits` bits, or as many fewer as it takes for `MOST_KEYS` of them
+    to find the pairs at the limit; None if even keys of one bit don't.
 
     Vectors are not centred: that would widen the angles between vectors that
     all lean one way, and near ones would part.
     """
     rng = np.random.default_rng(0)
+    some, others = _pairs_at_limit(units, min_cosine, rng)
+    for width in range(bits, 0, -1):
+        apart = np.ones(len(some), bool)
+        planes, keys = np.zeros((units.shape[1], 0)), []
+        while len(keys) < MOST_KEYS:
+            while planes.shape[1] < width:
+                planes = np.hstack([planes, learn_rotation(units, rng)])
+            key, planes = planes[:, :width], planes[:, width:]
+            keys.append(key)
+            apart &= ((some @ key >= 0) != (others @ key >= 0)).any(axis=1)
+            if apart.mean() <= MISSED:
+                return np.stack(keys, axis=1)
+    return None
+
+
+def learn_signature(units: np.ndarray, min_cosine: float) -> tuple[np.ndarray, int]:
+    """Planes (component, bit) of the signature, and the most bits in which pairs at the limit differed."""
+    rng = np.random.default_rng(1)
+    planes = np.zeros((units.shape[1], 0))
+    while planes.shape[1] < SIGNATURE_BITS:
+        planes = np.hstack([planes, learn_rotation(units, rng)])
+    planes = planes[:, :SIGNATURE_BITS]
+    some, others = _pairs_at_limit(units, min_cosine, rng)
+    return planes, int(((some @ planes >= 0) != (others @ planes >= 0)).sum(axis=1).max())
+
+
+def _pairs_at_limit(units: np.ndarray, min_cosine: float, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Some of the vectors, and for each a made one at exactly `min_cosine` from it."""
     some = units[::-(-len(units) // TRIED_PAIRS)]
     aside = rng.normal(size=some.shape)
     aside -= (aside * some).sum(axis=1, keepdims=True) * some
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
-    others = min_cosine * some + np.sqrt(max(1 - min_cosine**2, 0)) * aside
-    apart = np.ones(len(some), bool)
-    planes, keys = np.zeros((units.shape[1], 0)), []
-    while len(keys) < MOST_KEYS:
-        while planes.shape[1] < bits:
-            planes = np.hstack([planes, learn_rotation(units, rng)])
-        key, planes = planes[:, :bits], planes[:, bits:]
-        keys.append(key)
-        apart &= ((some @ key >= 0) != (others @ key >= 0)).any(axis=1)
-        if apart.mean() <= MISSED:
-            return np.stack(keys, axis=1)
-    return None
+    return some, min_cosine * some + np.sqrt(max(1 - min_cosine**2, 0)) * aside
 
 
 def learn_rotation(units: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -171,6 +210,29 @@ def binary_codes(units: np.ndarray, planes: np.ndarray | None) -> np.ndarray:
     return sides.reshape(len(units), keys, bits) @ (1 << np.arange(bits))
 
 
+def signatures(units: np.ndarray, planes: np.ndarray | None) -> np.ndarray:
+    """Each vector's signature as two longs; without planes, one that all share."""
+    if planes is None:
+        return np.zeros((len(units), 2), np.int64)
+    return np.packbits(units @ planes >= 0, axis=1).view(np.int64)
+
+
+def _close_signatures(table: pa.Table, gap: int) -> pa.Table:
+    """The vectors of a bucket that have another within `gap` bits."""
+    own = table["own"].to_numpy()
+    low, high = (table[c].to_numpy().view(np.uint64) for c in ("low", "high"))
+    apart = table["i"][0].as_py() != table["j"][0].as_py()
+    close = np.zeros(len(own), bool)
+    for begin in range(0, len(own), 500):
+        mine = slice(begin, begin + 500)
+        near = (np.bitwise_count(low[mine, None] ^ low) + np.bitwise_count(high[mine, None] ^ high)) <= gap
+        near[np.arange(near.shape[0]), np.arange(begin, begin + near.shape[0])] = False
+        if apart:
+            near &= own[mine, None] != own
+        close[mine] = near.any(axis=1)
+    return table.select(["id", "size", "part"]).filter(pa.array(close))
+
+
 def _link_bucket(table: pa.Table, min_cosine: float) -> pa.Table:
     """Links of each vector that this key counts, and a vector that stands for its group."""
     ids, copies, own = (table[c].to_numpy() for c in ("id", "copies", "own"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import sys
+from collections import defaultdict
 from hashlib import blake2b
 from html import unescape
 
@@ -27,7 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: article share its title, so they never make their own text a template.
 TEMPLATE_TITLES = 5
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>|<[!?][^>]*>""", re.S)
+_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>|<!--.*?(?:-->|(\Z))|<[!?][^>]*>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
 #: What an open element is: kept, in a form, or left out for another reason.
@@ -107,9 +108,12 @@ def _parse_batches(batches):
             names=["id", "url", "title", "blocks", "parts"])
 
 
+def _bytes(text: str) -> bytes:
+    return text.encode("utf-8", "replace")
+
+
 def _hash(text: str) -> int:
-    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(),
-                          "little", signed=True)
+    return int.from_bytes(blake2b(_bytes(text), digest_size=8).digest(), "little", signed=True)
 
 
 def parse_page(html: str) -> tuple[int, list[str], list[tuple[int, int, int]]]:
@@ -147,9 +151,18 @@ def _read_page(html: str, anywhere: bool) -> tuple[tuple, bool, bool]:
     inside: list[bool] = []
     parts: list[tuple[int, int, int]] = []
     pending: list[str] = []
-    # Each open element: tag, whether and why it is left out, whether it is main text, where it began.
-    stack: list[tuple[str, int, bool, int, int]] = [("", _KEPT, False, 0, 0)]
+    # Each open element: tag, whether and why it is left out, whether it is main text, the first block it may hold.
+    stack: list[tuple[str, int, bool, int]] = [("", _KEPT, False, 0)]
+    # The places in the stack of the open elements of each tag, and of those that end the search for a paragraph.
+    opened: defaultdict[str, list[int]] = defaultdict(list)
+    bounds = [0]
+    # The digest of each open container, which takes in those of the containers inside, and how far it has read.
+    digests: list[list] = []
     title, at, passed_over = "", 0, False
+    # No tag ends after the last bracket, so none is looked for there; a comment left open takes all that follows.
+    stop = html.rfind(">") + 1
+    if (start := html.find("<!--", stop)) >= 0:
+        html = html[:start]
 
     def end_block() -> None:
         if pending:
@@ -161,30 +174,39 @@ def _read_page(html: str, anywhere: bool) -> tuple[tuple, bool, bool]:
 
     def close(upto: int, end: int) -> None:
         while len(stack) > upto:
-            tag, left_out, _, start, first = stack[-1]
+            tag, left_out, _, first = stack[-1]
             if tag not in _INLINE and tag not in _SPACED:
                 end_block()
             stack.pop()
-            if tag in _CONTAINERS and not left_out and first < len(blocks):
-                parts.append((_hash(html[start:end]), first, len(blocks)))
+            opened[tag].pop()
+            if bounds[-1] == len(stack):
+                bounds.pop()
+            if tag in _CONTAINERS and not left_out:
+                digest, read = digests.pop()
+                digest.update(_bytes(html[read:end]))
+                found = digest.digest()
+                if digests:
+                    digests[-1][0].update(found)
+                    digests[-1][1] = end
+                if first < len(blocks):
+                    parts.append((int.from_bytes(found, "little", signed=True), first, len(blocks)))
 
     while True:
-        match = _TAG.search(html, at)
+        match = _TAG.search(html, at, stop)
         if not stack[-1][1]:
             pending.append(html[at:match.start() if match else len(html)])
         if not match:
             break
-        at = match.end()
+        at = match.end() if match[4] is None else len(html)
         if not match[2]:
             continue
         tag = match[2].lower()
         if match[1]:
-            upto = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
-            if upto:
-                close(upto, at)
+            if opened[tag]:
+                close(opened[tag][-1], at)
             continue
         if tag in _RAW:
-            end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
+            end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at, stop)
             if tag == "title" and not title:
                 title = html[at:end.start() if end else len(html)]
             at = end.end() if end else len(html)
@@ -193,17 +215,14 @@ def _read_page(html: str, anywhere: bool) -> tuple[tuple, bool, bool]:
             pending.append(" ")
         if tag not in _INLINE and tag not in _SPACED:
             # A new block ends an open paragraph, and a new item the one before it.
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k][0] == "p" or stack[k][0] == tag == "li":
-                    close(k, match.start())
-                    break
-                if stack[k][0] in _CONTAINERS or stack[k][0] in ("article", "main", "li"):
-                    break
+            last = max(opened["p"][-1:] + (opened["li"][-1:] if tag == "li" else []), default=0)
+            if last and last >= bounds[-1]:
+                close(last, match.start())
             end_block()
         if tag in _VOID or match[3].endswith("/") and tag in ("svg", "path"):
             continue
-        _, left_out, main, _, _ = stack[-1]
-        in_article = tag in ("form", "article") and any(s[0] == "article" for s in stack)
+        _, left_out, main, _ = stack[-1]
+        in_article = tag in ("form", "article") and bool(opened["article"])
         if tag == "main" or tag == "article" and not in_article and (anywhere or left_out == _FORM):
             left_out = _KEPT
         elif tag == "form" and left_out == _KEPT:
@@ -214,7 +233,14 @@ def _read_page(html: str, anywhere: bool) -> tuple[tuple, bool, bool]:
         if left_out != _OUT and (tag not in ("html", "body", "main", "article") or tag == "article" and main):
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(match[3])) if match[3] else ""
             left_out = _OUT if _named_gone(names) else left_out
-        stack.append((tag, left_out, main or tag in ("article", "main"), match.start(), len(blocks)))
+        opened[tag].append(len(stack))
+        if tag in _CONTAINERS or tag in ("article", "main", "li"):
+            bounds.append(len(stack))
+        if tag in _CONTAINERS and not left_out:
+            if digests:
+                digests[-1][0].update(_bytes(html[digests[-1][1]:match.start()]))
+            digests.append([blake2b(digest_size=8), match.start()])
+        stack.append((tag, left_out, main or tag in ("article", "main"), len(blocks)))
     close(1, len(html))
     end_block()
     if any(inside):

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
+import pyarrow as pa
 
 from barlake.llm import binary_codes, chat_format, page_text
 from barlake.llm.components import connected_components
@@ -51,6 +54,17 @@ def test_layout_around_an_article_stays():
         assert page_text.parse_page(page)[1] == ["The text of this page."], page
 
 
+def test_badly_closed_markup_takes_time_in_proportion_to_its_length():
+    """Broken pages made up for the test; a minute or more each if every tag looked at all the others."""
+    n = 40_000
+    for page, text in (("<span>a" * n + "</b>" * n, "a" * n), ("<div>a</p>" * n, "\n".join("a" * n)),
+                       ("a<b " * n, "a<b " * n), ("a<b x='" * n, "a<b x='" * n), ("a<! " * n, "a<! " * n),
+                       ("a<!-- " * n, "a"), ("<b>a</b>" * n + "<!-- x > y", "a" * n)):
+        begun = time.monotonic()
+        found = "\n".join(page_text.parse_page(page)[1])
+        assert time.monotonic() - begun < 15 and found.split() == text.split()
+
+
 def test_chat_round_trip(spark):
     # Made-up turns, some with the template's own marks in them.
     turns = [(1, 0, "system", "be <|end|> kind"), (1, 1, "user", "<~ <|turn|>assistant<|text|>no"),
@@ -118,6 +132,34 @@ def test_keys_for_large_tables_hold_pairs_at_the_limit():
         assert same.any(axis=1).mean() >= 0.995
 
 
+def test_keys_get_shorter_where_many_are_not_enough():
+    rng = np.random.default_rng(8)
+    one, aside = rng.normal(size=(2, 3000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    aside -= (aside * one).sum(axis=1, keepdims=True) * one
+    other = 0.8 * one + 0.6 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    planes = binary_codes.learn_keys(one, 16, 0.8)
+    assert 4 < planes.shape[2] < 16 and planes.shape[1] <= binary_codes.MOST_KEYS
+    same = binary_codes.binary_codes(one, planes) == binary_codes.binary_codes(other, planes)
+    assert same.any(axis=1).mean() >= 0.995
+
+
+def test_signatures_tell_which_vectors_have_a_near_one():
+    """All of those right at the limit, and hardly any other."""
+    rng = np.random.default_rng(9)
+    one, aside = rng.normal(size=(2, 3000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    aside -= (aside * one).sum(axis=1, keepdims=True) * one
+    other = 0.95 * one + np.sqrt(1 - 0.95**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    planes, gap = binary_codes.learn_signature(one, 0.95)
+    marks = binary_codes.signatures(np.vstack([one, other[:1000]]), planes)
+    n = len(marks)
+    table = pa.table({"id": np.arange(n), "size": np.full(n, 64), "part": np.zeros(n, int), "low": marks[:, 0],
+                      "high": marks[:, 1], "own": np.zeros(n, int), "i": np.zeros(n, int), "j": np.zeros(n, int)})
+    close = binary_codes._close_signatures(table, gap)["id"].to_numpy()
+    assert np.isin(np.r_[:1000, 3000:4000], close).mean() >= 0.998 and len(close) <= 2100
+
+
 def test_embedding_links_within_each_length(spark):
     rows = [(k, [1.0, float(k % 3), 0.0]) for k in range(9)] + [(k, [1.0, float(k % 2)]) for k in range(10, 14)]
     found = binary_codes.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
