@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.operators.history import reported_bars
 from barlake.operators.load import PRICE_COLUMNS
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def adjusted_history(raw: DataFrame, dim_stock: DataFrame, facts: DataFrame) -> DataFrame:
     """Every stock's bars at the price level of its last delivery: ticker, date and unrounded prices.
@@ -23,24 +17,35 @@ def adjusted_history(raw: DataFrame, dim_stock: DataFrame, facts: DataFrame) ->
     by the median of new close / held close over the dates that have both, each
     above 0 (by 1 if there are none).
 
-    Each factor rests on the prices that the runs before it left, so one task
-    follows a ticker through all runs.  It gets one bar for each run and date,
-    which the calendar bounds.
+    A ticker's level after a run is the product of its factors so far.  A bar
+    reported by one run and held until another has been multiplied by the ratio
+    of their levels, so only the levels are worked out run by run, and every bar
+    is scaled once.  A ticker's bars meet in one row, which the calendar bounds.
     """
     prices = [F.col(f"bar.{c}").cast("double").alias(c) for c in PRICE_COLUMNS]
-    return (reported_bars(raw, dim_stock, facts).select("ticker", "date", "run_date", *prices)
-            .groupBy("ticker").applyInPandas(_apply_runs, "ticker string, date date, open double, high double, "
-                                                          "low double, close double"))
-
-
-def _apply_runs(bars: pd.DataFrame) -> pd.DataFrame:
-    columns = ["open", "high", "low", "close"]
-    held = bars[bars["run_date"].isna()].set_index("date")[columns]
-    for _, run in bars.groupby("run_date"):
-        new = run.set_index("date")[columns]
-        both = new.index.intersection(held.index)
-        closes = pd.DataFrame({"new": new.loc[both, "close"], "old": held.loc[both, "close"]})
-        closes = closes[(closes > 0).all(axis=1)]
-        factor = (closes["new"] / closes["old"]).median() if len(closes) else 1.0
-        held = pd.concat([held.drop(both) * factor, new])
-    return held.reset_index().assign(ticker=bars["ticker"].iloc[0])[["ticker", "date", *columns]]
+    in_turn = Window.partitionBy("ticker").orderBy(F.asc_nulls_first("run_date"))
+    same_bar = Window.partitionBy("ticker", "date").orderBy("run")
+    bars = (reported_bars(raw, dim_stock, facts).select("ticker", "date", "run_date", *prices)
+            .withColumn("run", F.dense_rank().over(in_turn))
+            .withColumns({"held_since": F.lag("run").over(same_bar), "held_close": F.lag("close").over(same_bar),
+                          "is_last": F.lead("run").over(same_bar).isNull()}))
+    change = F.struct("held_since", (F.col("close") / F.col("held_close")).alias("ratio"))
+    runs = bars.groupBy("ticker", "run").agg(
+        F.collect_list(F.when((F.col("close") > 0) & (F.col("held_close") > 0), change)).alias("changes"),
+        F.collect_list(F.when(F.col("is_last"), F.struct("date", *PRICE_COLUMNS))).alias("bars"))
+    stocks = (runs.groupBy("ticker").agg(F.array_sort(F.collect_list(F.struct("run", "changes", "bars"))).alias("runs"))
+              .withColumn("levels", F.aggregate("runs", F.array().cast("array<double>"), _with_next_level)))
+    scaled = (stocks.select("ticker", "levels", F.explode("runs").alias("of"))
+              .select("ticker", (F.element_at("levels", -1) / F.element_at("levels", F.col("of.run"))).alias("factor"),
+                      F.inline("of.bars")))
+    return scaled.select("ticker", "date", *[(F.col(c) * F.col("factor")).alias(c) for c in PRICE_COLUMNS])
+
+
+def _with_next_level(levels: Column, run: Column) -> Column:
+    """`levels` and the one after `run`: the median, over its changed bars, of ratio times the level they were held since."""
+    n = F.size(run["changes"])
+    reached = F.array_sort(F.transform(run["changes"], lambda c: c["ratio"] * F.element_at(levels, c["held_since"])))
+    middle = F.slice(reached, F.floor((n + 1) / 2).cast("int"), 2 - n % 2)
+    median = F.aggregate(middle, F.lit(0.0), lambda total, level: total + level) / (2 - n % 2)
+    before = F.when(F.size(levels) > 0, F.element_at(levels, -1)).otherwise(1.0)
+    return F.concat(levels, F.array(F.when(n > 0, median).otherwise(before)))

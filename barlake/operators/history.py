@@ -87,8 +87,9 @@ def reported_bars(raw: DataFrame, dim_stock: DataFrame, facts: DataFrame) -> Dat
         "ticker", "date", F.lit(None).cast("date").alias("run_date"), (-F.col("stock_id")).alias("_last"), *BAR_VALUES)
     delivered = complete_deliveries(raw).select(
         "ticker", F.col("bar_date").alias("date"), "run_date", F.col("line_no").alias("_last"), *BAR_VALUES)
-    return stored.unionByName(delivered).groupBy("ticker", "date", "run_date").agg(
-        F.max_by(F.struct(*BAR_VALUES), "_last").alias("bar"))
+    last = stored.unionByName(delivered).groupBy("ticker", "date", "run_date").agg(
+        *[F.max_by(c, "_last").alias(c) for c in BAR_VALUES])
+    return last.select("ticker", "date", "run_date", F.struct(*BAR_VALUES).alias("bar"))
 
 
 def price_versions(raw: DataFrame, dim_stock: DataFrame, facts: DataFrame) -> DataFrame:

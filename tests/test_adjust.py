@@ -38,3 +38,17 @@ def test_prices_follow_the_level_of_the_last_deliveries(spark):
     plain, scaled = (_prices(adjusted_history(deliveries(level), stock, fact)) for level in (1, 4))
     assert len(plain) == 10
     assert scaled == {key: pytest.approx(4 * price) for key, price in plain.items()}
+
+
+def test_levels_carry_over_runs_that_leave_bars_out(spark):
+    """A split in each of two runs, made up; the bar of the 4th is held through the second only."""
+    fact, stock, _ = star(spark, [("AAA", f"2026-05-0{day}", 80.0, 1) for day in (1, 4, 5)])
+    raw = raw_rows(spark, [
+        ("2026-05-06", 1, "2026-05-04", "AAA", "Tech", 40.0, 1.0),
+        ("2026-05-07", 1, "2026-05-06", "AAA", "Tech", 44.0, 1.0),
+        ("2026-05-08", 1, "2026-05-05", "AAA", "Tech", 10.0, 1.0),        # a quarter of the 40 that 80 has become
+        ("2026-05-08", 2, "2026-05-06", "AAA", "Tech", 22.0, 1.0)])       # half: the median of both is 0.375
+    adjusted = adjusted_history(raw, stock, fact)
+    assert _prices(adjusted) == {("AAA", 1): 15.0, ("AAA", 4): 15.0, ("AAA", 5): 10.0, ("AAA", 6): 22.0}
+    # Work for each ticker in a Python call of its own takes hours for many tickers.
+    assert "Pandas" not in adjusted._jdf.queryExecution().executedPlan().toString()
