@@ -157,6 +157,12 @@ def offered_rows(raw: DataFrame) -> DataFrame:
     return typed.groupBy("ticker", "sector", day).agg(*_at(F.min_by, "_place"))
 
 
+def first_named(offered: DataFrame) -> DataFrame:
+    """The first run and line that carry each (ticker, sector): all that seeding needs of the offered rows."""
+    first = offered.groupBy("ticker", "sector").agg(F.min(F.struct("run_date", "line_no")).alias("f"))
+    return first.select("f.*", "ticker", "sector")
+
+
 def first_storable_rows(offered: DataFrame) -> DataFrame:
     """Per (ticker, bar_date), the first storable row in batch order.
 

@@ -70,9 +70,7 @@ def compact_warehouse(spark: SparkSession, data_dir: str, target: str | None = N
     compare with those taken before.
     """
     warehouse = Warehouse(spark, target or new_work_dir(spark, "compacted"), base_dir=data_dir)
-    raw, names = read_table(spark, data_dir, "raw_bars"), read_table(spark, data_dir, "company_names")
-    for run in sorted(r.run_date for r in raw.select("run_date").distinct().collect()):
-        Load(warehouse, raw.where(F.col("run_date") == F.lit(run)), names).run()
+    Load(warehouse, read_table(spark, data_dir, "raw_bars"), read_table(spark, data_dir, "company_names")).run_each()
     warehouse.compact()
     return monthly_figures(warehouse.table("fact_prices"))
 

@@ -28,6 +28,7 @@ Loads never change a stored bar.  Two other kinds of attempt do, or move it:
 
 from __future__ import annotations
 
+import copy
 import uuid
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -302,14 +303,16 @@ class Load:
 
         Bars of stocks that aren't seeded yet have no stock_id.
         """
-        wh, a = self.warehouse, self.attempt
-        stocks = self.dim_stock.unionByName(
-            wh.batches("dim_stock", [a]).select(*[f.name for f in SCHEMAS["dim_stock"].fields]))
-        return ld.new_rows(self.offered, stocks, self.fact)
+        return ld.new_rows(self.offered, self.seeded_stocks(), self.fact)
+
+    def seeded_stocks(self) -> DataFrame:
+        """The stored stocks and those that this attempt has added."""
+        added = self.warehouse.batches("dim_stock", [self.attempt])
+        return self.dim_stock.unionByName(added.select(*[f.name for f in SCHEMAS["dim_stock"].fields]))
 
-    def insert_facts(self) -> None:
-        """Append the new bars."""
-        rows = self.new_rows().select("stock_id", F.col("bar_date").alias("date"), "open", "high",
+    def insert_facts(self, new: DataFrame | None = None) -> None:
+        """Append the new bars: `new`, if the caller has them already."""
+        rows = (self.new_rows() if new is None else new).select("stock_id", F.col("bar_date").alias("date"), "open", "high",
                                "low", "close", "volume", F.col("run_date").alias("load_run"))
         self.warehouse.append("fact_prices", rows, self.attempt, sort_cols=("stock_id", "date"))
 
@@ -328,7 +331,7 @@ class Load:
 
     def commit(self) -> None:
         """Write the log rows, with the next free keys."""
-        sector, stock = self._next_keys()
+        self.sector_base, self.stock_base = sector, stock = self._next_keys()
         self.warehouse.commit(self.report().select(
             *REPORT_COLUMNS, F.lit(sector).cast("bigint").alias("next_sector_id"),
             F.lit(stock).cast("bigint").alias("next_stock_id")), self.attempt, self.source)
@@ -349,6 +352,30 @@ class Load:
         return (self.warehouse.log().where(F.col("attempt") == F.lit(self.attempt))
                 .select(*REPORT_COLUMNS))
 
+    def run_each(self) -> None:
+        """Load the pending runs one at a time in date order, each with seeds, bars and a commit of its own.
+
+        The batch and the stored bars are read once for all runs, not once for
+        each: that tells the run that first names each stock and sector, and
+        the one that inserts each bar.  A stop keeps the runs committed so far.
+        """
+        if not self.pending:
+            return
+        wh, staged = self.warehouse, f"{self.warehouse.root}/staged/{self.attempt}"
+        self.new_rows().drop("stock_id").hint("rebalance", "run_date").write.partitionBy("run_date").parquet(f"{staged}-bars")
+        ld.first_named(self.offered).write.parquet(f"{staged}-names")
+        bars, names = (wh.spark.read.parquet(f"{staged}-{part}") for part in ("bars", "names"))
+        for run in self.pending:
+            one, of_run = copy.copy(self), F.col("run_date") == F.lit(run)
+            one.attempt, one.pending = uuid.uuid4().hex[:16], [run]
+            one.counts, one.offered = self.counts.where(of_run), names.where(of_run)
+            done = wh.committed()
+            one.dim_sector, one.dim_stock = wh.table("dim_sector", done), wh.table("dim_stock", done)
+            one.seed_dimensions()
+            one.insert_facts(bars.where(of_run).join(one.seeded_stocks().select("ticker", "stock_id"), "ticker"))
+            one.commit()
+            self.sector_base, self.stock_base = one.sector_base, one.stock_base
+
 
 def load_runs(warehouse: Warehouse, raw: DataFrame, company_names: DataFrame) -> DataFrame:
     """Load every run of `raw` not committed yet; returns the load report of those runs.

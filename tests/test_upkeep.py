@@ -15,8 +15,9 @@ from barlake.operators.star import star_join
 from barlake.plans import upkeep
 from barlake.plans.indicator_store import IndicatorStore
 from barlake.plans.upkeep_sql import UPKEEP_SQL
-from barlake.plans.warehouse import Load, Warehouse
-from barlake.sources.tables import (COMPANY_NAMES, DIM_SECTOR, DIM_STOCK, FACT_PRICES, FEED_ROWS, UNIVERSE)
+from barlake.plans.warehouse import REPORT_COLUMNS, Load, Warehouse
+from barlake.sources.tables import (COMPANY_NAMES, DIM_SECTOR, DIM_STOCK, FACT_PRICES, FEED_ROWS, UNIVERSE,
+                                    WAREHOUSE_TABLES)
 from tests.fixtures import d, money, raw_rows, star, write_tables
 from tests.oracle import assert_same, duck
 
@@ -104,6 +105,22 @@ def test_compaction_keeps_rows_and_file_count(spark, folder, scratch_dir):
     assert _files(Warehouse(spark, target, base_dir=folder)) == 1
 
 
+def test_runs_loaded_in_turn_share_one_read_of_the_stored_bars(spark, folder, scratch_dir, monkeypatch):
+    raw, names = spark.read.parquet(f"{folder}/raw_bars.parquet"), spark.createDataFrame([], COMPANY_NAMES)
+    alone, shared = (Warehouse(spark, f"{scratch_dir}/{name}", base_dir=folder) for name in ("alone", "shared"))
+    for run in ("2026-05-04", "2026-05-05", "2026-05-06"):
+        Load(alone, raw.where(F.col("run_date") == run), names).run()
+    reads, in_reach = [], ld.facts_in_reach
+    monkeypatch.setattr(ld, "facts_in_reach", lambda *tables: reads.append(tables) or in_reach(*tables))
+    upkeep.compact_warehouse(spark, folder, shared.root)
+    assert len(reads) == 1
+    counts = [sorted(w.log().where("run_date IS NOT NULL").select(*REPORT_COLUMNS).collect()) for w in (alone, shared)]
+    assert len(counts[0]) == 3 and counts[0] == counts[1]
+    for name in WAREHOUSE_TABLES:
+        assert sorted(alone.table(name).collect(), key=str) == sorted(shared.table(name).collect(), key=str)
+    assert Load(shared, raw, names).pending == []
+
+
 def test_each_rule_has_an_offender(spark, scratch_dir):
     bar = lambda stock, day, o, h, low, c: (stock, d(day), money(o), money(h), money(low), money(c), 1)
     facts = spark.createDataFrame([
