@@ -16,6 +16,7 @@ from barlake.operators import history as hist
 from barlake.operators import load as ld
 from barlake.operators import reports as rep
 from barlake.operators.adjust import adjusted_history
+from barlake.operators.indicators import PANEL_COLUMNS, indicator_panel
 from barlake.operators.ingest import union_feeds
 from barlake.operators.star import star_join
 from barlake.operators.twins import merged_tables
@@ -154,13 +155,17 @@ def write_pages(joined: DataFrame, path: str, version: int) -> None:
     """Write the tables behind the dashboard pages, unless this version of the warehouse has them.
 
     Each set gets a folder of its own, named in the log when it is complete.
+    The indicators of all bars are worked out once; the other tables read them
+    from where they were written.
     """
     spark = joined.sparkSession
     newest = current_pages(spark, path)
     if newest and newest[0] == version:
         return
     folder = uuid.uuid4().hex[:16]
-    for name, table in page_tables(cut_lineage(joined)).items():
+    panel = f"{path}/{folder}/indicator_panel.parquet"
+    indicator_panel(joined).select(*PANEL_COLUMNS).write.parquet(panel)
+    for name, table in page_tables(joined, spark.read.parquet(panel)).items():
         table.write.parquet(f"{path}/{folder}/{name}.parquet")
     spark.createDataFrame([(version, folder)], "version long, folder string").coalesce(1) \
         .write.mode("append").parquet(f"{path}/log.parquet")

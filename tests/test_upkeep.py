@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from barlake.operators import history as hist
 from barlake.operators import load as ld
 from barlake.operators import sectors as sec
-from barlake.operators.reports import sector_drawdown
+from barlake.operators.indicators import PANEL_COLUMNS, indicator_panel, volume_anomaly
+from barlake.operators.reports import anomaly_timeline, sector_drawdown
 from barlake.operators.star import star_join
 from barlake.plans import upkeep
+from barlake.plans.dashboard import page_tables
 from barlake.plans.indicator_store import IndicatorStore
 from barlake.plans.upkeep_sql import UPKEEP_SQL
 from barlake.plans.warehouse import REPORT_COLUMNS, Load, Warehouse
@@ -98,6 +100,21 @@ def test_catch_up_takes_folders_and_loads_nothing_twice(spark, folder, scratch_d
     assert spark.read.parquet(f"{target}/pages/{pages}/indicator_panel.parquet").count() == 6
 
 
+def test_page_tables_share_the_written_indicators(spark, scratch_dir):
+    joined = star_join(*star(spark, [("AAA", f"2026-05-{day:02d}", 10.0 + day, 500 if day == 20 else 10) for day in range(1, 22)]))
+    upkeep.write_pages(joined, f"{scratch_dir}/pages", 1)
+    folder = f"{scratch_dir}/pages/{upkeep.current_pages(spark, f'{scratch_dir}/pages')[1]}"
+    panel = spark.read.parquet(f"{folder}/indicator_panel.parquet")
+    expected = indicator_panel(joined)
+    assert sorted(panel.collect()) == sorted(expected.select(*PANEL_COLUMNS).collect())
+    for name, table in (("sector_compare_report", sec.sector_comparison(expected)),
+                        ("anomaly_timeline", anomaly_timeline(volume_anomaly(expected), spikes_only=True))):
+        rows = spark.read.parquet(f"{folder}/{name}.parquet").collect()
+        assert rows and sorted(rows) == sorted(table.collect())
+    plan = page_tables(joined, panel)["sector_compare_report"]._jdf.queryExecution().optimizedPlan().toString()
+    assert "lag(" not in plan                                               # no second pass over each stock's bars
+
+
 def test_compaction_keeps_rows_and_file_count(spark, folder, scratch_dir):
     target = f"{scratch_dir}/small"
     got = upkeep.compact_warehouse(spark, folder, target).toPandas()
